@@ -26,9 +26,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "cairn", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings and no web UI."""
+                  app_name: str = "cairn", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
+    """Create (or reuse) a session with the recommended settings and no web UI.
+
+    In local mode all tasks run inside the driver JVM, so ``driver_memory``
+    is the memory of the whole engine.
+    """
     builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
