@@ -24,13 +24,23 @@ def _single_object(text: Column) -> Column:
     return F.when(one & is_object & ends_in_brace, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def json_object(line: Column) -> Column:
-    """VARIANT of a line that is exactly one JSON object, else null."""
+def json_object(line: Column, unquoted_names: bool = True) -> Column:
+    """VARIANT of a line that is exactly one JSON object, else null.
+
+    With ``unquoted_names=False`` only standard JSON is accepted.
+    """
     strict = _single_object(line)
+    if not unquoted_names:
+        return strict
     lenient = _single_object(F.regexp_replace(line, _UNQUOTED_NAME, '$1"$2"$3'))
     return F.coalesce(strict, lenient)
 
 
+def json_type(obj: Column, path: str) -> Column:
+    """JSON type name of the field at ``path`` (``STRING``, ``BIGINT``, ``OBJECT<...>``...), null when absent."""
+    return F.schema_of_variant(F.try_variant_get(obj, path, "variant"))
+
+
 def field(obj: Column, path: str, type_name: str) -> Column:
     """Field at JSON ``path`` of a VARIANT, cast to ``type_name``; null when absent or not castable."""
     return F.try_variant_get(obj, path, type_name)
