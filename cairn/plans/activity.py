@@ -151,6 +151,21 @@ FROM w GROUP BY ws
 OFF_TOPIC_BY_WINDOW_SQL = _window_sql(300)
 OFF_TOPIC_BY_DAY_SQL = _window_sql(86400)
 OFF_TOPIC_BY_ARRIVAL_BATCH_SQL = _window_sql(300, "received_at", "batch_start", "batch_end")
+OFF_TOPIC_STREAM_SQL = f"SELECT window_start, window_end, off_topic_pairs FROM ({OFF_TOPIC_BY_WINDOW_SQL})"
+
+OFF_TOPIC_FIRST_SEEN_SQL = f"""
+WITH {_OFF_TOPIC_ROWS_SQL}
+SELECT user_id, topic, min(ts) AS first_ts, arg_min(visit_id, (ts, visit_id)) AS first_visit_id
+FROM off GROUP BY user_id, topic
+"""
+
+VISITS_PER_TOPIC_WINDOW_SQL = """
+WITH d AS (SELECT DISTINCT visit_id, user_id, topic, ts FROM visits WHERE topic IS NOT NULL),
+w AS (SELECT *, to_timestamp(floor(epoch_us(ts) / 300000000) * 300) AS ws FROM d)
+SELECT ws AS window_start, ws + INTERVAL 300 SECOND AS window_end, topic,
+       count(*) AS visits, count(DISTINCT user_id) AS users
+FROM w GROUP BY ws, topic
+"""
 
 
 # ------------------------------------------------------------ arrival batches
