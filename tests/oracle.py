@@ -21,7 +21,7 @@ def _canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
@@ -40,9 +40,26 @@ def _canon(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return f"{v:.6g}"
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x) for x in v)
+    return repr(v)
+
+
 def canonical_rows(rows) -> list[tuple]:
     out = [tuple(_canon(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _sort_key(x)) for x in r))
+
+
+def close(a, b) -> bool:
+    """Equal, with floats compared to a relative tolerance of 1e-9."""
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def duckdb_rows(sql: str, folder: str, tables: list[str]) -> tuple[list[str], list[tuple]]:
@@ -62,5 +79,5 @@ def assert_same(df, sql: str, folder: str, tables: list[str]) -> int:
     want = canonical_rows(expected)
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
-        assert a == b, (a, b)
+        assert close(a, b), (a, b)
     return len(got)
