@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cairn.operators.activity import (is_off_topic, off_topic_counts, tumbling_window,
                                       with_subscription)
+from cairn.operators.affinity import affinity_features, score, train_affinity
 from cairn.operators.aggregates import finish_mean_state, mean_state
-from cairn.session import path_exists, scratch_path
+from cairn.session import materialize, path_exists, scratch_path
 from cairn.sources.tables import read_table
 
 VISIT_COLUMNS = ["visit_id", "user_id", "topic", "url", "ts", "received_at", "dwell_ms"]
@@ -307,3 +308,16 @@ def approx_off_topic_pairs_by_window(spark: SparkSession, data_dir: str, lg_k: i
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          "off_topic_pairs_est")
 
+
+
+def topic_affinity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each visited but unsubscribed topic of each profiled user by modelled subscription likelihood.
+
+    The model is trained on all profiled users' current subscriptions; the
+    result holds ``user_id, topic, visits, score`` for the unsubscribed pairs.
+    """
+    visits, profiles = _inputs(spark, data_dir)
+    features = materialize(affinity_features(visits, profiles), "affinity-features")
+    model = train_affinity(features)
+    candidates = features.filter((F.col("label") == 0.0) & (F.col("visits") > 0))
+    return score(model, candidates).select("user_id", "topic", "visits", "score")

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cairn.operators.activity import is_off_topic, off_topic_counts, with_subscription
+from cairn.operators.affinity import affinity_features, held_out_auc
 from cairn.operators.cells import cell_rows, latest_cells
 from cairn.plans import activity, records
 from cairn.sources.hadoop import read_sequence_file, write_sequence_file
@@ -116,3 +117,16 @@ def test_arrival_batches_resume(spark, tmp_path):
     got = sorted(tuple(r) for r in final.collect())
     assert got == sorted(tuple(r) for r in full.collect())
     assert len({r[0] for r in got}) == len(got)
+
+
+def test_affinity_model_held_out_accuracy(spark):
+    folder = data_dir("sf0.01")
+    features = affinity_features(spark.read.parquet(f"{folder}/visits.parquet"),
+                                 spark.read.parquet(f"{folder}/profiles.parquet")).cache()
+    assert held_out_auc(features) > 0.75
+    scored = activity.topic_affinity_model(spark, folder)
+    rows = scored.collect()
+    assert rows and all(0.0 <= r.score <= 1.0 and r.visits > 0 for r in rows)
+    off = {(r.user_id, r.topic) for r in activity.off_topic_pairs(spark, folder).collect()}
+    assert {(r.user_id, r.topic) for r in rows} == off
+    features.unpersist()
