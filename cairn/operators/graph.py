@@ -35,6 +35,16 @@ def distinct_edges(links: DataFrame, src: str, dst: str) -> DataFrame:
     return links.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
 
 
+def out_degrees(edges: DataFrame) -> DataFrame:
+    """Distinct out-links per page as rows: ``src, dst, deg`` (adjacency without collecting arrays).
+
+    A page's links stay separate rows, so a page with millions of links never
+    becomes one huge value in one task.
+    """
+    degree = edges.groupBy("src").agg(F.count("*").alias("deg"))
+    return edges.join(degree, "src")
+
+
 class _Graph:
     def __init__(self, edges: DataFrame, num_partitions: int):
         spark = edges.sparkSession

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from cairn.operators.text import frequent_words, tokens, word_counts
 from cairn.plans import people, words
 from cairn.sources.json_lines import classify_people, parse_statuses
+from cairn.sources.text import scan_text_lines, scan_whole_files
 from oracle import data_dir
 
 
@@ -124,3 +125,11 @@ def test_status_parsing(spark):
     assert r.created_at.isoformat() == "2026-03-04T16:56:59" and r.user_created_at is None
     assert r.text == "hi <b>" and r.retweet_count is None and r.user_id == 3
     assert df.sparkSession.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
+def test_text_scans(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("x\n\ny\n")
+    (tmp_path / "b.txt").write_text("q")
+    assert sorted(r.value for r in scan_text_lines(spark, str(tmp_path)).collect()) == ["", "q", "x", "y"]
+    files = {r.path.rsplit("/", 1)[1]: r.content for r in scan_whole_files(spark, str(tmp_path)).collect()}
+    assert files == {"a.txt": "x\n\ny\n", "b.txt": "q"}
