@@ -7,38 +7,55 @@ accepted (a lenient reader's habit), string values without quotes are not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A field name written without quotes right after '{' or ',' (JavaScript identifier rules).
 _UNQUOTED_NAME = r"([{,]\s*)([A-Za-z_$][A-Za-z0-9_$]*)(\s*:)"
 
 
-def _single_object(text: Column) -> Column:
+def _wrapped(text: Column) -> Column:
     # Wrapping in brackets makes trailing text a syntax error (or a second array
     # element), which a bare parse would silently ignore.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _single(wrapped: Column, text: Column) -> Column:
     one = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
     is_object = F.schema_of_variant(wrapped).startswith("ARRAY<OBJECT")
-    ends_in_brace = text.rlike(r"\}\s*$")
-    return F.when(one & is_object & ends_in_brace, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when(one & is_object & text.rlike(r"\}\s*$"), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_object(line: Column, unquoted_names: bool = True) -> Column:
-    """VARIANT of a line that is exactly one JSON object, else null.
+    """VARIANT of a line that is exactly one JSON object, else null (a single expression).
 
-    With ``unquoted_names=False`` only standard JSON is accepted.
+    With ``unquoted_names=False`` only standard JSON is accepted.  For wide
+    tables prefer :func:`with_json_object`, which parses each line only once.
     """
-    strict = _single_object(line)
+    strict = _single(_wrapped(line), line)
     if not unquoted_names:
         return strict
-    lenient = _single_object(F.regexp_replace(line, _UNQUOTED_NAME, '$1"$2"$3'))
-    return F.coalesce(strict, lenient)
+    quoted = F.regexp_replace(line, _UNQUOTED_NAME, '$1"$2"$3')
+    return F.coalesce(strict, _single(_wrapped(quoted), quoted))
 
 
-def json_type(obj: Column, path: str) -> Column:
-    """JSON type name of the field at ``path`` (``STRING``, ``BIGINT``, ``OBJECT<...>``...), null when absent."""
-    return F.schema_of_variant(F.try_variant_get(obj, path, "variant"))
+def with_json_object(df: DataFrame, line_col: str, out_col: str, unquoted_names: bool = True) -> DataFrame:
+    """Add ``out_col``: the VARIANT of ``line_col`` when it is exactly one JSON object, else null.
+
+    The parse result is a column of its own, so it is computed once per line
+    and then tested; the second, name-quoting parse runs only for lines the
+    standard parse rejected.
+    """
+    line = F.col(line_col)
+    df = df.withColumn("_jw", _wrapped(line))
+    df = df.withColumn(out_col, _single(F.col("_jw"), line)).drop("_jw")
+    if not unquoted_names:
+        return df
+    quoted = F.regexp_replace(line, _UNQUOTED_NAME, '$1"$2"$3')
+    df = df.withColumn("_jq", F.when(F.col(out_col).isNull(), quoted))
+    df = df.withColumn("_jw", _wrapped(F.col("_jq")))
+    return (df.withColumn(out_col, F.coalesce(F.col(out_col), _single(F.col("_jw"), F.col("_jq"))))
+            .drop("_jw", "_jq"))
 
 
 def field(obj: Column, path: str, type_name: str) -> Column:
@@ -46,6 +63,11 @@ def field(obj: Column, path: str, type_name: str) -> Column:
     return F.try_variant_get(obj, path, type_name)
 
 
+def json_type(obj: Column, path: str) -> Column:
+    """JSON type name of the field at ``path`` (``STRING``, ``BIGINT``, ``OBJECT<...>``...), null when absent."""
+    return F.schema_of_variant(F.try_variant_get(obj, path, "variant"))
+
+
 def is_blank_json(line: Column) -> Column:
     """Empty, white-space-only, or the literal ``null``."""
     return line.rlike(r"^\s*$") | (F.trim(line, F.lit(" \t\r\n")) == "null")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.operators.activity import subscription_sets
+from cairn.session import scratch_path
 
 FEATURES = ["log_visits", "visit_share", "log_dwell", "days", "log_user_visits", "topic_popularity"]
 
@@ -55,11 +56,19 @@ def affinity_features(visits: DataFrame, profiles: DataFrame) -> DataFrame:
         F.coalesce(F.col("topic_popularity"), F.lit(0.0)).alias("topic_popularity"))
 
 
-def train_affinity(features: DataFrame, max_iter: int = 50) -> PipelineModel:
-    """Fit the logistic-regression pipeline on labelled candidates."""
+def train_affinity(features: DataFrame, max_iter: int = 50, model_dir: str | None = None) -> PipelineModel:
+    """Fit the logistic-regression pipeline on labelled candidates.
+
+    The fitted pipeline is saved to ``model_dir`` (a new scratch folder by
+    default) and loaded back: the stored model is the artifact to reuse, and
+    the loaded copy carries no training summary into later tasks.
+    """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01)
-    return Pipeline(stages=[assembler, model]).fit(features)
+    fitted = Pipeline(stages=[assembler, model]).fit(features)
+    path = model_dir or scratch_path(features.sparkSession, "affinity-model")
+    fitted.write().save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

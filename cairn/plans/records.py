@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.functions.json import field, json_object, json_type
+from cairn.functions.json import field, json_type, with_json_object
 from cairn.functions.text import split_first_tab
 from cairn.operators.cells import cell_rows, latest_cells
 from cairn.sources.tables import read_table
@@ -24,8 +24,7 @@ def scan_key_value_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scores(values: DataFrame, value_col: str = "value") -> DataFrame:
     """``name, face_value`` of values that are one JSON object with a string name and an integer faceValue."""
-    obj = json_object(F.col(value_col), unquoted_names=False)
-    parsed = values.select(obj.alias("o"))
+    parsed = with_json_object(values.select(F.col(value_col).alias("_v")), "_v", "o", unquoted_names=False)
     ok = (json_type(F.col("o"), "$.name") == "STRING") & (json_type(F.col("o"), "$.faceValue") == "BIGINT")
     return parsed.filter(ok).select(field(F.col("o"), "$.name", "string").alias("name"),
                                     field(F.col("o"), "$.faceValue", "bigint").alias("face_value"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.functions.json import field, is_blank_json, json_object
+from cairn.functions.json import field, is_blank_json, with_json_object
 
 PEOPLE_STATUSES = ["valid", "missing_required", "blank", "malformed"]
 
@@ -19,9 +19,8 @@ def classify_people(lines: DataFrame, id_col: str = "line_id", line_col: str = "
     ``loves_pandas`` is true for JSON ``true`` or the string ``true`` in any
     case, otherwise false.  Nothing here can fail the job.
     """
-    line = F.col(line_col)
-    obj = json_object(line)
-    parsed = lines.select(F.col(id_col).alias("line_id"), line.alias("_line"), obj.alias("_obj"))
+    base = lines.select(F.col(id_col).alias("line_id"), F.col(line_col).alias("_line"))
+    parsed = with_json_object(base, "_line", "_obj")
     name = field(F.col("_obj"), "$.name", "string")
     flag = F.coalesce(F.lower(field(F.col("_obj"), "$.lovesPandas", "string")) == "true", F.lit(False))
     status = (F.when(is_blank_json(F.col("_line")), "blank")
@@ -47,8 +46,8 @@ def status_time(text) -> F.Column:
 
 def parse_statuses(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
     """Flatten nested JSON status messages; lines that are not one JSON object are dropped."""
-    obj = json_object(F.col(line_col))
-    parsed = lines.select(F.col(id_col).alias("line_id"), obj.alias("o")).filter(F.col("o").isNotNull())
+    base = lines.select(F.col(id_col).alias("line_id"), F.col(line_col).alias("_line"))
+    parsed = with_json_object(base, "_line", "o").filter(F.col("o").isNotNull())
     o = F.col("o")
     tags = field(o, "$.hashtagEntities", "array<struct<text:string>>")
     return parsed.select(
