@@ -9,9 +9,9 @@ new rank is ``(1 - damping) + damping * (sum received)``.  Two variants:
 * ``keep_all=True``: every page (source or target) starts at 1.0 and always
   keeps a rank, ``1 - damping`` when it receives nothing.
 
-Execution: the weighted edge table is built once, hash-partitioned by source
-and cached, so each round shuffles only the (much smaller) rank table to meet
-it.  A source with very many out-links would put most edges in one task, so
+Execution: the weighted edge table is built once, hash-partitioned and
+sorted by source and checkpointed with that layout, so each round shuffles
+only the (much smaller) rank table to meet it.  A source with very many out-links would put most edges in one task, so
 sources whose out-degree exceeds an average partition are *salted*: their
 edges are spread over ``salt_buckets`` sub-keys and their rank row is
 replicated to each sub-key.  At most ``num_partitions`` sources can qualify,
@@ -27,6 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cairn.operators.layout import partition_by_key
 from cairn.session import materialize
 
 
@@ -47,42 +48,39 @@ def out_degrees(edges: DataFrame) -> DataFrame:
 
 class _Graph:
     def __init__(self, edges: DataFrame, num_partitions: int):
-        spark = edges.sparkSession
         self.n = num_partitions
-        degree = edges.groupBy("src").agg(F.count("*").alias("deg"))
-        total = edges.count()
+        # Held only while the layout is built: degrees and weights both read it.
+        edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+        degree = materialize(edges.groupBy("src").agg(F.count("*").alias("deg")), "out-degrees")
+        total = degree.agg(F.sum("deg")).first()[0] or 0
         limit = max(1, total // num_partitions)
-        # Sources heavier than an average partition; bounded by num_partitions rows.
+        # Sources heavier than an average partition; at most num_partitions of them.
         self.hot = [r["src"] for r in degree.filter(F.col("deg") > limit).select("src").collect()]
-        self.salts = num_partitions if self.hot else 1
-        salt = (F.when(F.col("src").isin(self.hot), F.pmod(F.xxhash64("dst"), F.lit(self.salts)))
-                .otherwise(F.lit(0))) if self.hot else F.lit(0)
-        weighted = (edges.join(degree, "src")
-                    .select("src", salt.alias("salt"), "dst", (F.lit(1.0) / F.col("deg")).alias("share")))
-        self.edges = (weighted.repartition(num_partitions, "src", "salt").sortWithinPartitions("src", "salt")
-                      .persist(StorageLevel.MEMORY_AND_DISK))
-        self.spark = spark
+        self.keys = ["src", "salt"] if self.hot else ["src"]
+        weighted = edges.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("share"))
+        if self.hot:
+            salt = F.when(F.col("src").isin(self.hot), F.pmod(F.xxhash64("dst"), F.lit(num_partitions)))
+            weighted = weighted.withColumn("salt", salt.otherwise(F.lit(0)))
+        self.edges = partition_by_key(weighted, num_partitions, *self.keys)
+        edges.unpersist()
 
     def sources(self) -> DataFrame:
         return self.edges.select(F.col("src").alias("page")).distinct()
 
-    def _salted(self, ranks: DataFrame) -> DataFrame:
-        if not self.hot:
-            return ranks.withColumn("salt", F.lit(0))
-        fan = F.when(F.col("page").isin(self.hot), F.sequence(F.lit(0), F.lit(self.salts - 1))) \
-            .otherwise(F.array(F.lit(0)))
-        return ranks.withColumn("salt", F.explode(fan))
-
     def received(self, ranks: DataFrame) -> DataFrame:
         """Sum of contributions per receiving page: ``page, received``."""
-        r = self._salted(ranks).withColumnRenamed("page", "src")
+        r = ranks.withColumnRenamed("page", "src")
+        if self.hot:
+            fan = (F.when(F.col("src").isin(self.hot), F.sequence(F.lit(0), F.lit(self.n - 1)))
+                   .otherwise(F.array(F.lit(0))))
+            r = r.withColumn("salt", F.explode(fan))
         # A merge join against the cached, partitioned and sorted edges: only the
         # rank table moves, and the large edge table is never broadcast.
-        contrib = self.edges.hint("merge").join(r, ["src", "salt"]).select("dst", (F.col("rank") * F.col("share")).alias("c"))
+        contrib = self.edges.hint("merge").join(r, self.keys).select("dst", (F.col("rank") * F.col("share")).alias("c"))
         return contrib.groupBy("dst").agg(F.sum("c").alias("received")).withColumnRenamed("dst", "page")
 
     def release(self) -> None:
-        self.edges.unpersist()
+        """Nothing is cached in memory; checkpoint files follow the context's cleanup policy."""
 
 
 def _next(graph: _Graph, ranks: DataFrame, pages: DataFrame | None, damping: float) -> DataFrame:
@@ -90,7 +88,7 @@ def _next(graph: _Graph, ranks: DataFrame, pages: DataFrame | None, damping: flo
     base = 1.0 - damping
     if pages is None:
         return got.select("page", (F.lit(base) + F.lit(damping) * F.col("received")).alias("rank"))
-    return (pages.join(got, "page", "left")
+    return (pages.hint("merge").join(got, "page", "left")
             .select("page", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("received"), F.lit(0.0))).alias("rank")))
 
 
@@ -99,9 +97,8 @@ def _setup(edges: DataFrame, keep_all: bool, num_partitions: int | None):
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     graph = _Graph(edges, n)
     if keep_all:
-        pages = (edges.select(F.col("src").alias("page"))
-                 .union(edges.select(F.col("dst").alias("page"))).distinct()
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+        pages = partition_by_key(edges.select(F.col("src").alias("page"))
+                                 .union(edges.select(F.col("dst").alias("page"))).distinct(), n, "page")
         start = pages
     else:
         pages = None
@@ -111,15 +108,17 @@ def _setup(edges: DataFrame, keep_all: bool, num_partitions: int | None):
 
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, keep_all: bool = False,
               num_partitions: int | None = None, rounds_per_write: int = 5) -> DataFrame:
-    """Ranks after ``iterations`` rounds over distinct ``src, dst`` edges: ``page, rank``."""
+    """Ranks after ``iterations`` rounds over distinct ``src, dst`` edges: ``page, rank``.
+
+    ``num_partitions`` defaults to ``spark.sql.shuffle.partitions``; keeping
+    the two equal lets every round reuse the edge and page layouts.
+    """
     graph, pages, ranks = _setup(edges, keep_all, num_partitions)
     for k in range(1, iterations + 1):
         ranks = _next(graph, ranks, pages, damping)
         if k % rounds_per_write == 0 or k == iterations:
             ranks = materialize(ranks, "ranks")
     graph.release()
-    if pages is not None:
-        pages.unpersist()
     return ranks
 
 
@@ -152,5 +151,4 @@ def page_rank_converged(edges: DataFrame, damping: float = 0.85, tolerance: floa
         if d * damping / base / base <= tolerance:
             break
     graph.release()
-    pages.unpersist()
     return ranks

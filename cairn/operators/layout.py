@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.session import scratch_root
 
-def partition_by_key(df: DataFrame, key: str, num_partitions: int) -> DataFrame:
-    """Hash-partition by ``key`` and cache, so later joins and aggregations on it skip a shuffle."""
-    return df.repartition(num_partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+def partition_by_key(df: DataFrame, num_partitions: int, *keys: str) -> DataFrame:
+    """Hash-partition and sort by ``keys`` once, keeping that layout for later joins and aggregations.
+
+    The table is checkpointed to the shared checkpoint folder.  Adaptive
+    execution is switched off only while that checkpoint is planned: a plan
+    built adaptively reports no partitioning, and Spark would then shuffle the
+    table again for every join.  Planned statically, the checkpoint carries
+    its hash partitioning and sort order, so a later sort-merge join on the
+    same keys (with ``num_partitions`` partitions) moves only the other side.
+    Being on shared storage, the table also survives the loss of executors.
+    """
+    spark = df.sparkSession
+    scratch_root(spark)
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return df.repartition(num_partitions, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def write_by_bucket(df: DataFrame, bucket: str, buckets: int, path: str) -> None:
