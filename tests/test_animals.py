@@ -46,6 +46,7 @@ def test_repair_matches_rules_on_table(spark, scale):
 
 
 def test_repair_small_cases(spark):
+    # Made-up CSV files with records broken across lines.
     files = [("f1", "ann, cat\ndog\n\nbob,\nowl\n"),
              ("f2", "cy,elk,extra\ndi,fox\n"),
              ("f3", 'ed,"cat\nand dog"\r\nfay,"say ""hi"""\r\n'),

@@ -16,6 +16,7 @@ CELLS = "row_key binary, family string, qualifier string, version bigint, value
 
 
 def test_wide_column_rows(spark):
+    # Made-up cells, including deliberately invalid UTF-8 bytes.
     cells = spark.createDataFrame([(b"r1", "user", "name", 1, b"old"), (b"r1", "user", "name", 2, b"new"),
                                    (b"r1", "user", "age", 5, b"30"), (b"r2", "misc", "x", 1, b"?"),
                                    (b"r\xff3", "user", "name", 1, b"\xe2\x28\xa1"), (b"r4", "user", "age", 1, b"")],
