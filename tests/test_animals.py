@@ -37,7 +37,7 @@ def table_files(scale):
     return [(r["path"], r["content"]) for r in t]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_repair_matches_rules_on_table(spark, scale):
     files = table_files(scale)
     got = {(r.path, r.record_no): (r.name, r.favorite_animal)
@@ -74,8 +74,8 @@ def test_scan_csv_lines(spark):
     assert got == [(0, ["a", "b,c"]), (2, ["x", "un closed"]), (3, ['q"w', "z"])]
 
 
-def test_concat_by_key_orders_by_file_and_record(spark):
-    scale = "sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_concat_by_key_orders_by_file_and_record(spark, scale):
     rows = brute_repair(table_files(scale))
     by_name = {}
     for (path, no), (name, animal) in sorted(rows.items()):

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cairn.operators.activity import is_off_topic, off_topic_counts, with_subscription
@@ -28,8 +29,9 @@ def test_wide_column_rows(spark):
     assert latest[(b"r1", "name")] == (2, b"new", 2)
 
 
-def test_wide_column_table_matches_python(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_wide_column_table_matches_python(spark, scale):
+    folder = data_dir(scale)
     rows = pq.read_table(f"{folder}/user_cells.parquet").to_pylist()
     best = {}
     for r in rows:

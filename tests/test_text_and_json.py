@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from cairn.operators.text import frequent_words, tokens, word_counts
 from cairn.plans import people, words
@@ -92,8 +93,9 @@ def test_people_small_cases(spark):
     assert got[0] == ("valid", "a", True) and got[6] == ("valid", "c", True) and got[1][2] is False
 
 
-def test_people_table_matches_python_rules(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_people_table_matches_python_rules(spark, scale):
+    folder = data_dir(scale)
     rows = pq.read_table(f"{folder}/people_lines.parquet").to_pylist()
     lines = spark.read.parquet(f"{folder}/people_lines.parquet")
     got = {r.line_id: (r.status, r.name, r.loves_pandas) for r in classify_people(lines).collect()}
