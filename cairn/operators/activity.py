@@ -43,19 +43,32 @@ def is_off_topic() -> Column:
     return F.coalesce(~F.col("subscribed"), F.lit(False))
 
 
-def off_topic_counts(flagged: DataFrame, *group_cols: Column | str) -> DataFrame:
-    """Distinct off-topic ``(user, topic)`` pairs and visit ids per group.
+def visit_summary(visits: DataFrame, *group_cols: Column | str, times: bool = False) -> DataFrame:
+    """Distinct visits per ``(group..., user_id, topic)``; with ``times``, also first and last ``ts``.
 
-    Every group that holds any row gets a result row; groups without an
-    off-topic row report 0.  Distinct counts ignore the nulls produced for
-    rows that are not off-topic, and redelivered copies (same visit id) count
-    once.
+    Summarising before the profile join is what keeps a very active user from
+    becoming one huge join partition: their rows collapse to one row per
+    topic (and window) first.  The distinct count shuffles on the visit id as
+    well, which spreads even the busiest (user, topic) evenly.  Redelivered
+    copies share a visit id and count once.
+    """
+    aggs = [F.count_distinct("visit_id").alias("visits")]
+    if times:
+        aggs += [F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
+    return visits.groupBy(*group_cols, "user_id", "topic").agg(*aggs)
+
+
+def off_topic_totals(flagged_summary: DataFrame, *group_cols: Column | str) -> DataFrame:
+    """Off-topic pairs and visits per group from a flagged :func:`visit_summary`.
+
+    Every group holding any summary row gets a result row (0 when nothing is
+    off-topic); each summary row is one (user, topic) pair, and its visits are
+    distinct from every other row's.
     """
     off = is_off_topic()
-    return flagged.groupBy(*group_cols).agg(
-        F.count_distinct(F.when(off, F.col("user_id")), F.when(off, F.col("topic"))).alias("off_topic_pairs"),
-        F.count_distinct(F.when(off, F.col("visit_id"))).alias("off_topic_visits"),
-    )
+    return flagged_summary.groupBy(*group_cols).agg(
+        F.count_if(off).alias("off_topic_pairs"),
+        F.coalesce(F.sum(F.when(off, F.col("visits"))), F.lit(0)).cast("bigint").alias("off_topic_visits"))
 
 
 def tumbling_window(ts: str, length: str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators.activity import (is_off_topic, off_topic_counts, tumbling_window,
+from cairn.operators.activity import (is_off_topic, off_topic_totals, tumbling_window, visit_summary,
                                       with_subscription)
 from cairn.operators.affinity import affinity_features, score, train_affinity
 from cairn.operators.aggregates import finish_mean_state, mean_state
@@ -39,8 +39,8 @@ off AS (
 def off_topic_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: distinct off-topic (user, topic) pairs and distinct off-topic visits."""
     visits, profiles = _inputs(spark, data_dir)
-    flagged = with_subscription(visits.select("visit_id", "user_id", "topic"), profiles, how="inner")
-    return off_topic_counts(flagged)
+    flagged = with_subscription(visit_summary(visits), profiles, how="inner")
+    return off_topic_totals(flagged)
 
 
 OFF_TOPIC_VISITS_SQL = f"""
@@ -53,11 +53,8 @@ SELECT (SELECT count(*) FROM (SELECT DISTINCT user_id, topic FROM off)) AS off_t
 def off_topic_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every off-topic (user, topic) pair with its distinct visits and first / last visit time."""
     visits, profiles = _inputs(spark, data_dir)
-    flagged = with_subscription(visits.select("visit_id", "user_id", "topic", "ts"), profiles, how="inner")
-    return (flagged.filter(is_off_topic())
-            .groupBy("user_id", "topic")
-            .agg(F.count_distinct("visit_id").alias("visits"),
-                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    flagged = with_subscription(visit_summary(visits, times=True), profiles, how="inner")
+    return flagged.filter(is_off_topic()).select("user_id", "topic", "visits", "first_ts", "last_ts")
 
 
 OFF_TOPIC_PAIRS_SQL = f"""
@@ -70,13 +67,13 @@ FROM off GROUP BY user_id, topic
 def off_topic_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user with an off-topic visit: off-topic topics, off-topic visits and all visits."""
     visits, profiles = _inputs(spark, data_dir)
-    flagged = with_subscription(visits.select("visit_id", "user_id", "topic")
-                                .filter(F.col("user_id").isNotNull()), profiles, how="left")
+    summary = visit_summary(visits.filter(F.col("user_id").isNotNull()))
+    flagged = with_subscription(summary, profiles, how="left")
     off = is_off_topic()
     report = flagged.groupBy("user_id").agg(
-        F.count_distinct(F.when(off, F.col("topic"))).alias("off_topic_topics"),
-        F.count_distinct(F.when(off, F.col("visit_id"))).alias("off_topic_visits"),
-        F.count_distinct("visit_id").alias("visits"))
+        F.count_if(off).alias("off_topic_topics"),
+        F.coalesce(F.sum(F.when(off, F.col("visits"))), F.lit(0)).cast("bigint").alias("off_topic_visits"),
+        F.sum("visits").alias("visits"))
     return report.filter(F.col("off_topic_visits") > 0)
 
 
@@ -95,9 +92,9 @@ FROM per_user u
 def off_topic_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic string: users who visited it without subscribing, and such visits."""
     visits, profiles = _inputs(spark, data_dir)
-    flagged = with_subscription(visits.select("visit_id", "user_id", "topic"), profiles, how="inner")
+    flagged = with_subscription(visit_summary(visits), profiles, how="inner")
     return (flagged.filter(is_off_topic()).groupBy("topic")
-            .agg(F.count_distinct("user_id").alias("users"), F.count_distinct("visit_id").alias("visits")))
+            .agg(F.count("*").alias("users"), F.sum("visits").alias("visits")))
 
 
 OFF_TOPIC_BY_TOPIC_SQL = f"""
@@ -112,11 +109,13 @@ def off_topic_by_window_length(visits: DataFrame, profiles: DataFrame, length: s
                                time_col: str = "ts") -> DataFrame:
     """Off-topic pairs and visits per tumbling window of ``length`` on ``time_col``.
 
-    All visits take part in the join (left join), so every window holding any
-    visit has a row, with zeros where nothing is off-topic.
+    Visits are first summarised per (window, user, topic); every summary row
+    takes part in the (left) profile join, so every window holding any visit
+    has a row, with zeros where nothing is off-topic.
     """
-    flagged = with_subscription(visits.select("visit_id", "user_id", "topic", time_col), profiles, how="left")
-    counts = off_topic_counts(flagged, tumbling_window(time_col, length).alias("w"))
+    summary = visit_summary(visits, tumbling_window(time_col, length).alias("w"))
+    flagged = with_subscription(summary, profiles, how="left")
+    counts = off_topic_totals(flagged, "w")
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          "off_topic_pairs", "off_topic_visits")
 
@@ -301,9 +300,11 @@ def approx_distinct_visitors_by_topic(spark: SparkSession, data_dir: str, lg_k:
 def approx_off_topic_pairs_by_window(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Estimated off-topic pairs per five-minute window from per-window HLL sketches."""
     visits, profiles = _inputs(spark, data_dir)
-    flagged = with_subscription(visits.select("visit_id", "user_id", "topic", "ts"), profiles, how="left")
+    summary = (visits.groupBy(tumbling_window("ts", "5 minutes").alias("w"), "user_id", "topic")
+               .agg(F.count("*").alias("rows")))
+    flagged = with_subscription(summary, profiles, how="left")
     pair = F.when(is_off_topic(), F.xxhash64("user_id", "topic"))
-    counts = flagged.groupBy(tumbling_window("ts", "5 minutes").alias("w")).agg(
+    counts = flagged.groupBy("w").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_k)).alias("off_topic_pairs_est"))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          "off_topic_pairs_est")

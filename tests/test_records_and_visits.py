@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cairn.operators.activity import is_off_topic, off_topic_counts, with_subscription
+from cairn.operators.activity import is_off_topic, off_topic_totals, visit_summary, with_subscription
 from cairn.operators.affinity import affinity_features, held_out_auc
 from cairn.operators.cells import cell_rows, latest_cells
 from cairn.plans import activity, records
@@ -89,7 +89,7 @@ def test_off_topic_rules(spark):
     flags = {r.visit_id: r.subscribed for r in flagged.collect()}
     assert flags == {1: True, 2: False, 3: False, 4: False, 5: None, 6: None, 7: None, 8: False, 9: False,
                      10: False}
-    row = off_topic_counts(flagged).first()
+    row = off_topic_totals(with_subscription(visit_summary(visits), profiles(spark))).first()
     assert (row.off_topic_pairs, row.off_topic_visits) == (5, 6)
     assert flagged.filter(is_off_topic()).select("visit_id").distinct().count() == 6
 
