@@ -9,7 +9,7 @@ from cairn.operators.aggregates import concat_by_key, concat_distinct_tokens_by_
 from cairn.session import materialize, scratch_path
 from cairn.sinks.files import write_quoted_csv
 from cairn.sources.csv_files import csv_line_records, csv_records, repair_records
-from cairn.sources.tables import read_table
+from cairn.sources.tables import read_table, spread
 
 
 def repaired(files: DataFrame) -> DataFrame:
@@ -25,17 +25,17 @@ def repair_and_write(files: DataFrame, output_dir: str) -> DataFrame:
 
 
 def csv_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = read_table(spark, data_dir, "animal_files")
+    files = spread(read_table(spark, data_dir, "animal_files"))
     return repair_and_write(files, scratch_path(spark, "animals-csv"))
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-empty line as one CSV record, with no repair."""
-    return csv_line_records(read_table(spark, data_dir, "animal_files"))
+    return csv_line_records(spread(read_table(spark, data_dir, "animal_files")))
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repaired(read_table(spark, data_dir, "animal_files"))
+    return repaired(spread(read_table(spark, data_dir, "animal_files")))
 
 
 def concat_animals_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ from cairn.functions.urls import host_bucket, url_host
 from cairn.operators.graph import distinct_edges, page_rank, page_rank_converged
 from cairn.operators.layout import write_by_bucket
 from cairn.session import scratch_path
-from cairn.sources.tables import read_table
+from cairn.sources.tables import read_table, spread
 
 HOST_BUCKETS = 100
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "page_links")
+    # URL host extraction and hashing are per-row work: use every core.
+    return spread(read_table(spark, data_dir, "page_links"))
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cairn.functions.json import field, json_type, with_json_object
 from cairn.functions.text import split_first_tab
 from cairn.operators.cells import cell_rows, latest_cells
-from cairn.sources.tables import read_table
+from cairn.sources.tables import read_table, spread
 
 
 # ------------------------------------------------------------- key/value text
@@ -32,13 +32,13 @@ def scores(values: DataFrame, value_col: str = "value") -> DataFrame:
 
 def score_mean_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name: number of readable scores and their mean face value."""
-    s = scores(key_values(read_table(spark, data_dir, "score_lines")))
+    s = scores(key_values(spread(read_table(spark, data_dir, "score_lines"))))
     return s.groupBy("name").agg(F.count("*").alias("n"), F.avg("face_value").alias("mean_face_value"))
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """``key, value`` pairs (name, 32-bit face value) of the readable scores."""
-    s = scores(key_values(read_table(spark, data_dir, "score_lines")))
+    s = scores(key_values(spread(read_table(spark, data_dir, "score_lines"))))
     fits = F.col("face_value").between(-(1 << 31), (1 << 31) - 1)
     return s.filter(fits).select(F.col("name").alias("key"), F.col("face_value").cast("int").alias("value"))
 

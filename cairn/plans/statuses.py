@@ -9,12 +9,12 @@ from cairn.operators.text import word_counts
 from cairn.plans.words import _TOKENS_SQL
 from cairn.session import scratch_path
 from cairn.sources.json_lines import parse_statuses
-from cairn.sources.tables import read_table
+from cairn.sources.tables import read_table, spread
 
 
 def statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed status messages (lines that are one JSON object)."""
-    return parse_statuses(read_table(spark, data_dir, "status_lines"))
+    return parse_statuses(spread(read_table(spark, data_dir, "status_lines")))
 
 
 def scan_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
