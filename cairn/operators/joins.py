@@ -34,12 +34,15 @@ def parse_lookup_lines(lines: DataFrame, order_col: str = "line_no", line_col: s
     return fields.groupBy("key").agg(F.min_by("label", "_ord").alias("label"))
 
 
-def exact_lookup(facts: DataFrame, fact_key: str, dim: DataFrame, out: str, miss: str = "") -> DataFrame:
+def exact_lookup(facts: DataFrame, fact_key: str, dim: DataFrame, out: str, miss: str = "",
+                 broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Add column ``out``: the label whose key equals ``fact_key`` exactly, else ``miss``.
 
-    ``dim`` must have unique keys, so every fact row stays exactly once.
+    ``dim`` must have unique keys, so every fact row stays exactly once.  A
+    dimension above ``broadcast_max_rows`` rows is joined with a shuffle.
     """
-    table, _ = bounded_broadcast(dim.select(F.col("key").alias("_key"), F.col("label").alias("_label")))
+    table, _ = bounded_broadcast(dim.select(F.col("key").alias("_key"), F.col("label").alias("_label")),
+                                 broadcast_max_rows)
     joined = facts.join(table, F.col(fact_key) == F.col("_key"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_label"), F.lit(miss))).drop("_key", "_label")
 
@@ -57,7 +60,7 @@ def range_blocks(dim: DataFrame) -> DataFrame:
 
 
 def range_lookup(facts: DataFrame, sign_col: str, dim: DataFrame, out: str,
-                 prefix_len: int = 3, miss: str = "") -> DataFrame:
+                 prefix_len: int = 3, miss: str = "", broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Add column ``out``: the label of the block holding the first ``prefix_len`` characters of the sign.
 
     The block is the smallest key at least the prefix with the same first
@@ -70,7 +73,7 @@ def range_lookup(facts: DataFrame, sign_col: str, dim: DataFrame, out: str,
     (a small table), and the facts join that mapping on the exact prefix.
     """
     prefix = F.substring(F.col(sign_col), 1, prefix_len)
-    blocks, small = bounded_broadcast(range_blocks(dim))
+    blocks, small = bounded_broadcast(range_blocks(dim), broadcast_max_rows)
 
     def resolve(rows: DataFrame, p: str) -> DataFrame:
         cond = ((F.substring(F.col(p), 1, 1) == F.col("_first"))

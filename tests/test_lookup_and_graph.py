@@ -38,12 +38,25 @@ def test_exact_lookup_totals(spark):
     assert got == {"North": (2, 1), "": (7, 3)}
 
 
-def test_range_lookup(spark):
+@pytest.mark.parametrize("limit", [1000, 0])
+def test_range_lookup(spark, limit):
     dim = lookup(spark, [("AFZ", "North"), ("AMZ", "South"), ("CZZ", "East")])
-    facts = spark.createDataFrame([(1, "AB1X"), (2, "AFZ"), (3, "AG2"), (4, "B1A"), (5, None), (6, ""), (7, "A")],
-                                  "contact_id long, sign string")
-    got = {r.contact_id: r.country for r in range_lookup(facts, "sign", dim, "country").collect()}
-    assert got == {1: "North", 2: "North", 3: "South", 4: "", 5: "", 6: "", 7: "North"}
+    facts = spark.createDataFrame([(1, "AB1X"), (2, "AFZ"), (3, "AG2"), (4, "B1A"), (5, None), (6, ""), (7, "A"),
+                                   (8, "AB1X")], "contact_id long, sign string")
+    got = {r.contact_id: r.country
+           for r in range_lookup(facts, "sign", dim, "country", broadcast_max_rows=limit).collect()}
+    assert got == {1: "North", 2: "North", 3: "South", 4: "", 5: "", 6: "", 7: "North", 8: "North"}
+
+
+def test_lookups_without_broadcast_match_table_results(spark):
+    folder = data_dir("sf0.01")
+    contacts_df = spark.read.parquet(f"{folder}/contacts.parquet").select("contact_id", "sign")
+    dim = parse_lookup_lines(spark.read.parquet(f"{folder}/callsign_lines.parquet"))
+    for op in (exact_lookup, range_lookup):
+        small = {r.contact_id: r.country for r in op(contacts_df, "sign", dim, "country").collect()}
+        large = {r.contact_id: r.country
+                 for r in op(contacts_df, "sign", dim, "country", broadcast_max_rows=0).collect()}
+        assert small == large and len(small) == contacts_df.count()
 
 
 def test_contact_export_line(spark):
