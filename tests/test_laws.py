@@ -71,3 +71,23 @@ def test_link_laws(spark):
 def test_hashtag_law(spark):
     rows = statuses.hashtag_counts(spark, data_dir(SCALE)).collect()
     assert rows and all(r.uses >= r.statuses for r in rows)
+
+
+def test_approximate_counts_within_tolerance(spark):
+    folder = data_dir(SCALE)
+    visits = spark.read.parquet(f"{folder}/visits.parquet")
+    exact = {r.topic: r.users for r in visits.filter(F.col("topic").isNotNull()).groupBy("topic")
+             .agg(F.count_distinct("user_id").alias("users")).collect()}
+    est = {r.topic: r.users_est for r in activity.approx_distinct_visitors_by_topic(spark, folder).collect()}
+    assert set(est) == set(exact)
+    for topic, n in exact.items():
+        assert abs(est[topic] - n) <= (1 if n < 50 else 0.02 * n)
+    pairs = {r.window_start: r.off_topic_pairs for r in activity.off_topic_by_window(spark, folder).collect()}
+    approx = {r.window_start: r.off_topic_pairs_est
+              for r in activity.approx_off_topic_pairs_by_window(spark, folder).collect()}
+    assert set(approx) == set(pairs)
+    for w, n in pairs.items():
+        if n == 0:
+            assert approx[w] == 0
+        else:
+            assert abs(approx[w] - n) <= (1 if n < 20 else 0.05 * n)
