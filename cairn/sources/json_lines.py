@@ -45,9 +45,9 @@ def status_time(text) -> F.Column:
 
 
 def parse_statuses(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
-    """Flatten nested JSON status messages; lines that are not one JSON object are dropped."""
+    """Flatten nested JSON status messages; lines that are not exactly one standard JSON object are dropped."""
     base = lines.select(F.col(id_col).alias("line_id"), F.col(line_col).alias("_line"))
-    parsed = with_json_object(base, "_line", "o").filter(F.col("o").isNotNull())
+    parsed = with_json_object(base, "_line", "o", unquoted_names=False).filter(F.col("o").isNotNull())
     o = F.col("o")
     tags = field(o, "$.hashtagEntities", "array<struct<text:string>>")
     return parsed.select(
