@@ -127,12 +127,14 @@ def page_rank_converged(edges: DataFrame, damping: float = 0.85, tolerance: floa
                         rounds_per_write: int = 5) -> DataFrame:
     """Fixed point of the keep-all rule, each rank within relative error ``tolerance``.
 
-    After a round with total change ``d`` (sum of absolute rank changes), the
-    distance to the fixed point is at most ``d * damping / (1 - damping)`` in
-    the same norm, and every rank is at least ``1 - damping``; rounds repeat
-    until that bound, divided by ``1 - damping``, is below the tolerance.
-    The change of the last round of each block is observed while the block's
-    ranks are written, so the test costs no extra pass over the data.
+    Stopping rule: with ``A`` the (non-negative) rank-passing matrix and the
+    constant base ``b = (1 - damping)``, the error of an iterate is
+    ``e = sum_j A^j r`` where ``r`` is the change the next round makes.  So
+    ``|e| <= max|r| * (I - A)^-1 1 = max|r| * x* / (1 - damping)`` page by
+    page: once the largest change of a round is at most ``(1 - damping) *
+    tolerance``, every rank is within relative error ``tolerance``.  The change
+    of the last round of each block is observed while the block's ranks are
+    written, so the test costs no extra pass over the data.
     """
     graph, pages, ranks = _setup(edges, True, num_partitions)
     base = 1.0 - damping
@@ -143,12 +145,11 @@ def page_rank_converged(edges: DataFrame, damping: float = 0.85, tolerance: floa
         new = _next(graph, ranks, pages, damping)
         change = Observation()
         compared = (new.join(ranks.withColumnRenamed("rank", "_old"), "page")
-                    .observe(change, F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d"))
+                    .observe(change, F.max(F.abs(F.col("rank") - F.col("_old"))).alias("d"))
                     .drop("_old"))
         ranks = materialize(compared, "ranks")
         done += rounds_per_write
-        d = change.get["d"] or 0.0
-        if d * damping / base / base <= tolerance:
+        if (change.get["d"] or 0.0) <= base * tolerance:
             break
     graph.release()
     return ranks
