@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cairn.operators.layout import partition_by_key
-from cairn.session import materialize
+from cairn.session import materialize, session_settings
 
 
 def distinct_edges(links: DataFrame, src: str, dst: str) -> DataFrame:
@@ -46,13 +46,18 @@ def out_degrees(edges: DataFrame) -> DataFrame:
     return edges.join(degree, "src")
 
 
+# Edges per partition when the ranking sizes its own partition count.
+EDGES_PER_PARTITION = 1_000_000
+
+
 class _Graph:
-    def __init__(self, edges: DataFrame, num_partitions: int):
-        self.n = num_partitions
+    def __init__(self, edges: DataFrame, num_partitions: int | None):
         # Held only while the layout is built: degrees and weights both read it.
         edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
         degree = materialize(edges.groupBy("src").agg(F.count("*").alias("deg")), "out-degrees")
         total = degree.agg(F.sum("deg")).first()[0] or 0
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        self.n = num_partitions = num_partitions or max(cores, -(-total // EDGES_PER_PARTITION))
         limit = max(1, total // num_partitions)
         # Sources heavier than an average partition; at most num_partitions of them.
         self.hot = [r["src"] for r in degree.filter(F.col("deg") > limit).select("src").collect()]
@@ -93,12 +98,10 @@ def _next(graph: _Graph, ranks: DataFrame, pages: DataFrame | None, damping: flo
 
 
 def _setup(edges: DataFrame, keep_all: bool, num_partitions: int | None):
-    spark = edges.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    graph = _Graph(edges, n)
+    graph = _Graph(edges, num_partitions)
     if keep_all:
         pages = partition_by_key(edges.select(F.col("src").alias("page"))
-                                 .union(edges.select(F.col("dst").alias("page"))).distinct(), n, "page")
+                                 .union(edges.select(F.col("dst").alias("page"))).distinct(), graph.n, "page")
         start = pages
     else:
         pages = None
@@ -106,18 +109,25 @@ def _setup(edges: DataFrame, keep_all: bool, num_partitions: int | None):
     return graph, pages, start.withColumn("rank", F.lit(1.0))
 
 
+def _rounds_settings(graph: _Graph) -> dict:
+    # Every shuffle of the rounds uses the layout's partition count, so the
+    # rank and page tables meet the edge table without re-partitioning.
+    return {"spark.sql.shuffle.partitions": graph.n}
+
+
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, keep_all: bool = False,
               num_partitions: int | None = None, rounds_per_write: int = 5) -> DataFrame:
     """Ranks after ``iterations`` rounds over distinct ``src, dst`` edges: ``page, rank``.
 
-    ``num_partitions`` defaults to ``spark.sql.shuffle.partitions``; keeping
-    the two equal lets every round reuse the edge and page layouts.
+    ``num_partitions`` defaults to one partition per million edges, and at
+    least one per core; the rounds run with that shuffle partition count.
     """
     graph, pages, ranks = _setup(edges, keep_all, num_partitions)
-    for k in range(1, iterations + 1):
-        ranks = _next(graph, ranks, pages, damping)
-        if k % rounds_per_write == 0 or k == iterations:
-            ranks = materialize(ranks, "ranks")
+    with session_settings(edges.sparkSession, _rounds_settings(graph)):
+        for k in range(1, iterations + 1):
+            ranks = _next(graph, ranks, pages, damping)
+            if k % rounds_per_write == 0 or k == iterations:
+                ranks = materialize(ranks, "ranks")
     graph.release()
     return ranks
 
@@ -139,17 +149,18 @@ def page_rank_converged(edges: DataFrame, damping: float = 0.85, tolerance: floa
     graph, pages, ranks = _setup(edges, True, num_partitions)
     base = 1.0 - damping
     done = 0
-    while done < max_iterations:
-        for _ in range(rounds_per_write - 1):
-            ranks = _next(graph, ranks, pages, damping)
-        new = _next(graph, ranks, pages, damping)
-        change = Observation()
-        compared = (new.join(ranks.withColumnRenamed("rank", "_old"), "page")
-                    .observe(change, F.max(F.abs(F.col("rank") - F.col("_old"))).alias("d"))
-                    .drop("_old"))
-        ranks = materialize(compared, "ranks")
-        done += rounds_per_write
-        if (change.get["d"] or 0.0) <= base * tolerance:
-            break
+    with session_settings(edges.sparkSession, _rounds_settings(graph)):
+        while done < max_iterations:
+            for _ in range(rounds_per_write - 1):
+                ranks = _next(graph, ranks, pages, damping)
+            new = _next(graph, ranks, pages, damping)
+            change = Observation()
+            compared = (new.join(ranks.withColumnRenamed("rank", "_old"), "page")
+                        .observe(change, F.max(F.abs(F.col("rank") - F.col("_old"))).alias("d"))
+                        .drop("_old"))
+            ranks = materialize(compared, "ranks")
+            done += rounds_per_write
+            if (change.get["d"] or 0.0) <= base * tolerance:
+                break
     graph.release()
     return ranks

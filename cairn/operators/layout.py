@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.session import scratch_root
+from cairn.session import scratch_root, session_settings
 
 
 def partition_by_key(df: DataFrame, num_partitions: int, *keys: str) -> DataFrame:
@@ -21,13 +21,8 @@ def partition_by_key(df: DataFrame, num_partitions: int, *keys: str) -> DataFram
     """
     spark = df.sparkSession
     scratch_root(spark)
-    key = "spark.sql.adaptive.enabled"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         return df.repartition(num_partitions, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
-    finally:
-        spark.conf.set(key, previous)
 
 
 def write_by_bucket(df: DataFrame, bucket: str, buckets: int, path: str) -> None:
