@@ -208,7 +208,7 @@ def json_audit_stream_job(spark: SparkSession, lines_path: str, output_dir: str,
         write_counts(classified.groupBy("status").agg(F.count("*").alias("lines")), batch_id)
         classified.unpersist()
 
-    run_until_caught_up(lines.writeStream.foreachBatch(per_batch), checkpoint_dir)
+    run_until_caught_up(spark, lines.writeStream.foreachBatch(per_batch), checkpoint_dir)
     statuses = spark.createDataFrame([(s,) for s in PEOPLE_STATUSES], "status string")
     counts = spark.read.schema("status string, lines bigint").parquet(counts_dir).groupBy("status").agg(
         F.sum("lines").alias("lines"))
@@ -231,6 +231,7 @@ def csv_repair_stream_job(spark: SparkSession, landing_dir: str, output_dir: str
     """
     files = read_whole_file_stream(spark, landing_dir, max_files_per_trigger)
     write = batch_folder_writer(output_dir)
-    run_until_caught_up(files.writeStream.foreachBatch(lambda batch, i: write(repaired(batch), i)), checkpoint_dir)
+    run_until_caught_up(spark, files.writeStream.foreachBatch(lambda batch, i: write(repaired(batch), i)),
+                        checkpoint_dir)
     return (spark.read.schema("path string, record_no int, name string, favorite_animal string")
             .parquet(output_dir))

@@ -15,11 +15,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cairn.session import session_settings
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint_dir: str) -> None:
-    """Process everything available now, then stop; a later run resumes from the checkpoint."""
-    query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    query.awaitTermination()
+
+def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str,
+                        state_partitions: int | None = None) -> None:
+    """Process everything available now, then stop; a later run resumes from the checkpoint.
+
+    A new query keeps its state in ``state_partitions`` partitions (default:
+    one per core of the cluster); a restarted query keeps the number its
+    checkpoint recorded.
+    """
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def batch_folder_writer(output_dir: str, write: Callable[[DataFrame, str], None] | None = None):
@@ -36,7 +46,7 @@ def batch_folder_writer(output_dir: str, write: Callable[[DataFrame, str], None]
 def upsert_log(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
     """Run an update-mode aggregation into an upsert log until caught up."""
     writer = stream.writeStream.outputMode("update").foreachBatch(batch_folder_writer(output_dir))
-    run_until_caught_up(writer, checkpoint_dir)
+    run_until_caught_up(stream.sparkSession, writer, checkpoint_dir)
 
 
 def read_upsert_log(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
@@ -49,4 +59,4 @@ def read_upsert_log(spark: SparkSession, output_dir: str, keys: list[str]) -> Da
 def append_table(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
     """Append a stream to a parquet table with the file sink's exactly-once commit log."""
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", output_dir)
-    run_until_caught_up(writer, checkpoint_dir)
+    run_until_caught_up(stream.sparkSession, writer, checkpoint_dir)
