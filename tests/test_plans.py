@@ -43,3 +43,10 @@ def test_scan_prunes_columns(spark):
     visits_scan = [line for line in text.splitlines() if "visits.parquet" in line][0]
     assert "ReadSchema: struct<visit_id:bigint,user_id:string,topic:string>" in visits_scan
     assert "isnotnull(user_id" in visits_scan.replace("IsNotNull(user_id", "isnotnull(user_id")
+
+
+def test_reports_stay_on_the_jvm(spark):
+    folder = data_dir("sf0.001")
+    for fn in (activity.off_topic_by_window, activity.off_topic_pairs, activity.topic_visit_totals):
+        text = plan(fn(spark, folder))
+        assert "Python" not in text and "ArrowEval" not in text and "MapInPandas" not in text
