@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -168,3 +169,23 @@ def test_partition_by_host_layout(spark):
 
 def test_scratch_paths_are_unique(spark):
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
+
+
+def py_host(url):
+    m = re.match(r"(?i:https?)://([^/?#]*)", url)
+    if not m:
+        return None
+    return re.sub(r":[0-9]*$", "", re.sub(r"^.*@", "", m.group(1)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_url_host_buckets_table(spark, scale):
+    folder = data_dir(scale)
+    rows = pq.read_table(f"{folder}/page_links.parquet").to_pylist()
+    urls = {r["src_url"] for r in rows} | {r["dst_url"] for r in rows}
+    want = {}
+    for u in urls:
+        h = py_host(u)
+        want[u] = (h, 0 if h is None else jhash(h) % 100)
+    got = {r.url: (r.host, r.bucket) for r in links.url_host_buckets(spark, folder).collect()}
+    assert got == want
