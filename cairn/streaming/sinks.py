@@ -18,16 +18,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from cairn.session import session_settings
 
 
+# State store that keeps state in RocksDB on executor disks (snapshots go to the
+# checkpoint), so exact streams whose state grows with their keys do not need it in memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str,
-                        state_partitions: int | None = None) -> None:
+                        state_partitions: int | None = None, state_store: str = ROCKSDB_STATE_STORE) -> None:
     """Process everything available now, then stop; a later run resumes from the checkpoint.
 
     A new query keeps its state in ``state_partitions`` partitions (default:
-    one per core of the cluster); a restarted query keeps the number its
-    checkpoint recorded.
+    one per core of the cluster) using ``state_store``; a restarted query
+    keeps what its checkpoint recorded.
     """
     partitions = state_partitions or spark.sparkContext.defaultParallelism
-    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+    settings = {"spark.sql.shuffle.partitions": partitions,
+                "spark.sql.streaming.stateStore.providerClass": state_store}
+    with session_settings(spark, settings):
         query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
         query.awaitTermination()
 
