@@ -17,6 +17,11 @@ def call_signs(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lookup_lines(read_table(spark, data_dir, "callsign_lines"))
 
 
+def scan_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call-sign file as a ``key, label`` dimension (first line wins for a repeated key)."""
+    return call_signs(spark, data_dir)
+
+
 def totals_by_country(labelled: DataFrame) -> DataFrame:
     """Per country: 64-bit total of non-null counts (null when none) and number of contacts."""
     return labelled.groupBy("country").agg(F.sum(F.col("count").cast("bigint")).alias("total"),
@@ -73,6 +78,11 @@ dim AS (
   GROUP BY key
 )"""
 
+SCAN_LOOKUP_TABLE_SQL = f"""
+WITH {_LOOKUP_SQL}
+SELECT key, label FROM dim
+"""
+
 LOOKUP_TOTALS_SQL = f"""
 WITH {_LOOKUP_SQL}
 SELECT coalesce(d.label, '') AS country, CAST(sum(c.count) AS BIGINT) AS total, count(*) AS contacts

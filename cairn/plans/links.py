@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.urls import host_bucket, url_host
-from cairn.operators.graph import distinct_edges, page_rank, page_rank_converged
+from cairn.operators.graph import distinct_edges, out_degrees, page_rank, page_rank_converged
 from cairn.operators.layout import write_by_bucket
 from cairn.session import scratch_path
 from cairn.sources.tables import read_table, spread
@@ -38,6 +38,19 @@ def page_rank_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_rank_converged(_edges(spark, data_dir), tolerance=1e-6)
 
 
+def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per linking page: its number of distinct out-links (self-links included)."""
+    return (out_degrees(_edges(spark, data_dir)).select(F.col("src").alias("page"), F.col("deg").alias("out_links"))
+            .distinct())
+
+
+def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each page receives in the first ranking round: the sum over its in-links of 1 / out-degree."""
+    weighted = out_degrees(_edges(spark, data_dir))
+    return (weighted.groupBy(F.col("dst").alias("page"))
+            .agg(F.sum(F.lit(1.0) / F.col("deg")).alias("received")))
+
+
 def host_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-round ranking of the graph of links between hosts."""
     links = _links(spark, data_dir).select(url_host(F.col("src_url")).alias("s"),
@@ -90,6 +103,16 @@ SELECT coalesce(o.host, i.host) AS host, coalesce(pages, 0) AS pages, coalesce(o
 FROM o FULL JOIN i ON o.host = i.host
 """
 
+ADJACENCY_SQL = """
+SELECT src_url AS page, count(DISTINCT dst_url) AS out_links FROM page_links GROUP BY src_url
+"""
+
+RANK_CONTRIBUTIONS_SQL = """
+WITH e AS (SELECT DISTINCT src_url AS src, dst_url AS dst FROM page_links),
+deg AS (SELECT src, count(*) AS d FROM e GROUP BY src)
+SELECT e.dst AS page, sum(1.0 / deg.d) AS received FROM e JOIN deg USING (src) GROUP BY e.dst
+"""
+
 PARTITION_BY_HOST_ROWS_SQL = "SELECT src_url, dst_url, crawled_at FROM page_links"
 
 

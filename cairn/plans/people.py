@@ -54,3 +54,14 @@ def json_flag_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "pandas-lovers")
     write_json_lines(pandas_lovers(spread(read_table(spark, data_dir, "people_lines"))), out)
     return spark.read.schema(FLAG_SCHEMA).json(out)
+
+
+def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every people line with its status, name and pandas flag (blank and malformed lines included)."""
+    return classify_people(spread(read_table(spark, data_dir, "people_lines")))
+
+
+def invalid_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per status, with a flag for the statuses counted as invalid (all but ``valid``)."""
+    counts = validate_records(spark, data_dir).groupBy("status").agg(F.count("*").alias("lines"))
+    return counts.withColumn("invalid", F.col("status") != "valid")

@@ -46,6 +46,9 @@ CASES = {
     "visits_per_topic_stream": (streams.visits_per_topic_stream, activity.VISITS_PER_TOPIC_WINDOW_SQL),
     "word_count_stream": (streams.word_count_stream, words.WORD_COUNT_SQL),
     "lookup_totals_stream": (streams.lookup_totals_stream, contacts.LOOKUP_TOTALS_SQL),
+    "scan_lookup_table": (contacts.scan_lookup_table, contacts.SCAN_LOOKUP_TABLE_SQL),
+    "adjacency": (links.adjacency, links.ADJACENCY_SQL),
+    "rank_contributions": (links.rank_contributions, links.RANK_CONTRIBUTIONS_SQL),
 }
 
 

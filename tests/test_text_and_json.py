@@ -135,3 +135,12 @@ def test_text_scans(spark, tmp_path):
     assert sorted(r.value for r in scan_text_lines(spark, str(tmp_path)).collect()) == ["", "q", "x", "y"]
     files = {r.path.rsplit("/", 1)[1]: r.content for r in scan_whole_files(spark, str(tmp_path)).collect()}
     assert files == {"a.txt": "x\n\ny\n", "b.txt": "q"}
+
+
+def test_validate_and_count_records(spark):
+    folder = data_dir("odd")
+    rows = pq.read_table(f"{folder}/people_lines.parquet").to_pylist()
+    want = Counter(py_status(r["line"])[0] for r in rows)
+    got = {r.status: (r.lines, r.invalid) for r in people.invalid_record_count(spark, folder).collect()}
+    assert got == {s: (n, s != "valid") for s, n in want.items()}
+    assert people.validate_records(spark, folder).count() == len(rows)
