@@ -66,7 +66,9 @@ class _Graph:
         if self.hot:
             salt = F.when(F.col("src").isin(self.hot), F.pmod(F.xxhash64("dst"), F.lit(num_partitions)))
             weighted = weighted.withColumn("salt", salt.otherwise(F.lit(0)))
-        self.edges = partition_by_key(weighted, num_partitions, *self.keys)
+        # The degree join is written first, planned adaptively (a hot source's join
+        # partition can be split); the layout step below then only re-partitions.
+        self.edges = partition_by_key(materialize(weighted, "weighted-edges"), num_partitions, *self.keys)
         edges.unpersist()
 
     def sources(self) -> DataFrame:

@@ -39,9 +39,12 @@ def page_rank_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per linking page: its number of distinct out-links (self-links included)."""
-    return (out_degrees(_edges(spark, data_dir)).select(F.col("src").alias("page"), F.col("deg").alias("out_links"))
-            .distinct())
+    """Per linking page: its number of distinct out-links (self-links included).
+
+    A grouped count, combined map-side, so a page with a huge number of links
+    is never one task's work.
+    """
+    return _edges(spark, data_dir).groupBy(F.col("src").alias("page")).agg(F.count("*").alias("out_links"))
 
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
