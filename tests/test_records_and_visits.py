@@ -10,7 +10,7 @@ from cairn.operators.activity import is_off_topic, off_topic_totals, visit_summa
 from cairn.operators.affinity import affinity_features, held_out_auc
 from cairn.operators.cells import cell_rows, latest_cells
 from cairn.plans import activity, records
-from cairn.sources.hadoop import read_sequence_file, write_sequence_file
+from cairn.sources.hadoop import read_hadoop_input, read_sequence_file, write_sequence_file
 from oracle import data_dir
 
 CELLS = "row_key binary, family string, qualifier string, version bigint, value binary"
@@ -133,3 +133,11 @@ def test_affinity_model_held_out_accuracy(spark):
     off = {(r.user_id, r.topic) for r in activity.off_topic_pairs(spark, folder).collect()}
     assert {(r.user_id, r.topic) for r in rows} == off
     features.unpersist()
+
+
+def test_hadoop_input_format_reader(spark, tmp_path):
+    (tmp_path / "in.txt").write_text("first\n\nthird line\n")
+    df = read_hadoop_input(spark, str(tmp_path / "in.txt"), "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
+                           "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text",
+                           "offset bigint, line string")
+    assert sorted(tuple(r) for r in df.collect()) == [(0, "first"), (6, ""), (7, "third line")]
