@@ -116,6 +116,7 @@ def test_audit_counts_come_from_the_writing_pass(spark, tmp_path):
 
 
 def test_status_parsing(spark):
+    # A made-up status message, plus a cut-off copy and a blank line.
     line = json.dumps({"createdAt": "Mar 4, 2026 4:56:59 PM", "id": 7, "text": "hi <b>", "inReplyToStatusId": -1,
                        "hashtagEntities": [{"text": "A", "start": 0, "end": 1}, {"text": "b"}],
                        "user": {"id": 3, "name": "n", "createdAt": "bad date"}})
