@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cairn.operators.layout import partition_by_key
-from cairn.session import materialize, session_settings
+from cairn.session import materialize_at, remove_scratch, session_settings
 
 
 def distinct_edges(links: DataFrame, src: str, dst: str) -> DataFrame:
@@ -54,7 +54,7 @@ class _Graph:
     def __init__(self, edges: DataFrame, num_partitions: int | None):
         # Held only while the layout is built: degrees and weights both read it.
         edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-        degree = materialize(edges.groupBy("src").agg(F.count("*").alias("deg")), "out-degrees")
+        degree, degree_path = materialize_at(edges.groupBy("src").agg(F.count("*").alias("deg")), "out-degrees")
         total = degree.agg(F.sum("deg")).first()[0] or 0
         cores = edges.sparkSession.sparkContext.defaultParallelism
         self.n = num_partitions = num_partitions or max(cores, -(-total // EDGES_PER_PARTITION))
@@ -68,8 +68,12 @@ class _Graph:
             weighted = weighted.withColumn("salt", salt.otherwise(F.lit(0)))
         # The degree join is written first, planned adaptively (a hot source's join
         # partition can be split); the layout step below then only re-partitions.
-        self.edges = partition_by_key(materialize(weighted, "weighted-edges"), num_partitions, *self.keys)
+        weighted, weighted_path = materialize_at(weighted, "weighted-edges")
+        self.edges = partition_by_key(weighted, num_partitions, *self.keys)
         edges.unpersist()
+        # The checkpointed layout now holds the data; the two helper tables go.
+        for path in (degree_path, weighted_path):
+            remove_scratch(edges.sparkSession, path)
 
     def sources(self) -> DataFrame:
         return self.edges.select(F.col("src").alias("page")).distinct()
@@ -124,12 +128,17 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, kee
     ``num_partitions`` defaults to one partition per million edges, and at
     least one per core; the rounds run with that shuffle partition count.
     """
+    spark = edges.sparkSession
     graph, pages, ranks = _setup(edges, keep_all, num_partitions)
-    with session_settings(edges.sparkSession, _rounds_settings(graph)):
+    previous = None
+    with session_settings(spark, _rounds_settings(graph)):
         for k in range(1, iterations + 1):
             ranks = _next(graph, ranks, pages, damping)
             if k % rounds_per_write == 0 or k == iterations:
-                ranks = materialize(ranks, "ranks")
+                ranks, path = materialize_at(ranks, "ranks")
+                if previous:
+                    remove_scratch(spark, previous)
+                previous = path
     graph.release()
     return ranks
 
@@ -148,10 +157,12 @@ def page_rank_converged(edges: DataFrame, damping: float = 0.85, tolerance: floa
     of the last round of each block is observed while the block's ranks are
     written, so the test costs no extra pass over the data.
     """
+    spark = edges.sparkSession
     graph, pages, ranks = _setup(edges, True, num_partitions)
     base = 1.0 - damping
     done = 0
-    with session_settings(edges.sparkSession, _rounds_settings(graph)):
+    previous = None
+    with session_settings(spark, _rounds_settings(graph)):
         while done < max_iterations:
             for _ in range(rounds_per_write - 1):
                 ranks = _next(graph, ranks, pages, damping)
@@ -160,7 +171,10 @@ def page_rank_converged(edges: DataFrame, damping: float = 0.85, tolerance: floa
             compared = (new.join(ranks.withColumnRenamed("rank", "_old"), "page")
                         .observe(change, F.max(F.abs(F.col("rank") - F.col("_old"))).alias("d"))
                         .drop("_old"))
-            ranks = materialize(compared, "ranks")
+            ranks, path = materialize_at(compared, "ranks")
+            if previous:
+                remove_scratch(spark, previous)
+            previous = path
             done += rounds_per_write
             if (change.get["d"] or 0.0) <= base * tolerance:
                 break
