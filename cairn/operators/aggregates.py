@@ -77,5 +77,7 @@ def concat_distinct_tokens_by_key(df: DataFrame, key: str, value: str, order: li
              .agg(F.min(F.struct(*order, "_pos")).alias("_first")))
     joined = first.groupBy(key).agg(
         _join_sorted(F.collect_list(F.struct(F.col("_first").alias("o"), F.col("_tok").alias("v"))), sep).alias(value))
-    keys = df.select(key).distinct()
-    return keys.join(joined, key, "left").select(key, F.coalesce(F.col(value), F.lit("")).alias(value))
+    keys = df.select(F.col(key).alias("_k")).distinct()
+    # Null-safe, so a null key keeps its tokens like any other key.
+    matched = keys.join(joined, keys["_k"].eqNullSafe(joined[key]), "left")
+    return matched.select(F.col("_k").alias(key), F.coalesce(F.col(value), F.lit("")).alias(value))

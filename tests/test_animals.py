@@ -7,6 +7,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from cairn.operators.aggregates import concat_by_key, concat_distinct_tokens_by_key
 from cairn.plans import animals
 from cairn.sources.csv_files import csv_line_records, csv_records, repair_records
 from oracle import data_dir
@@ -104,3 +105,14 @@ def test_favorite_animal_counts(spark):
             people.setdefault(tok, set()).add(name)
     got = {r.animal: (r.records, r.people) for r in animals.favorite_animal_counts(spark, data_dir(scale)).collect()}
     assert got == {k: (recs[k], len(people[k])) for k in recs}
+
+
+def test_concat_operators_keep_null_and_empty_keys(spark):
+    df = spark.createDataFrame([(None, "f", 1, "cat\tcat"), ("", "f", 2, ""), ("a", "f", 3, "owl"), (None, "g", 0, "dog")],
+                               "name string, path string, record_no int, favorite_animal string")
+    plain = {r.name: r.favorite_animal for r in concat_by_key(df, "name", "favorite_animal", ["path", "record_no"],
+                                                               spread="path").collect()}
+    assert plain == {None: "cat\tcat\tdog", "": "", "a": "owl"}
+    distinct = {r.name: r.favorite_animal
+                for r in concat_distinct_tokens_by_key(df, "name", "favorite_animal", ["path", "record_no"]).collect()}
+    assert distinct == {None: "cat\tdog", "": "", "a": "owl"}
