@@ -58,7 +58,7 @@ STATUS_USER_ACTIVITY_SQL = f"""
 WITH {_STATUS_SQL},
 f AS (SELECT (j->>'$.user.id')::BIGINT AS user_id, (j->>'$.id')::BIGINT AS status_id,
              (j->>'$.inReplyToStatusId')::BIGINT AS reply_to,
-             strptime(j->>'$.createdAt', '%b %-d, %Y %-I:%M:%S %p')::TIMESTAMP AS created_at FROM s)
+             strptime((j->>'$.createdAt') || ' +0000', '%b %-d, %Y %-I:%M:%S %p %z') AS created_at FROM s)
 SELECT user_id, count(DISTINCT status_id) AS statuses,
        count(DISTINCT CASE WHEN reply_to IS NOT NULL AND reply_to <> -1 THEN status_id END) AS replies,
        max(created_at) AS last_created_at
