@@ -9,16 +9,20 @@ new rank is ``(1 - damping) + damping * (sum received)``.  Two variants:
 * ``keep_all=True``: every page (source or target) starts at 1.0 and always
   keeps a rank, ``1 - damping`` when it receives nothing.
 
-Execution: the weighted edge table is built once, hash-partitioned and
-sorted by source and checkpointed with that layout, so each round shuffles
-only the (much smaller) rank table to meet it.  A source with very many out-links would put most edges in one task, so
-sources whose out-degree exceeds an average partition are *salted*: their
-edges are spread over ``salt_buckets`` sub-keys and their rank row is
-replicated to each sub-key.  At most ``num_partitions`` sources can qualify,
-so the replicated rows stay bounded.  Every ``rounds_per_write`` rounds the
-ranks are written as a table in the shared scratch folder and read back,
-which keeps plans and lineage short (a lost executor never recomputes more
-than those rounds).
+Execution: the weighted edge table (and, for ``keep_all``, the page table)
+is built once, hash-partitioned and sorted by source and checkpointed with
+that layout.  Ranks produced by a round are already partitioned by page, so
+each round has a single shuffle: the contributions, combined map-side and
+aggregated by receiving page.  The partition count defaults to one per
+million edges (at least one per core) and the rounds use it as their shuffle
+partition count.  A source with very many out-links would put most edges in
+one task, so sources whose out-degree exceeds an average partition are
+*salted*: their edges are spread over one sub-key per partition and their
+rank row is replicated to each sub-key.  At most ``num_partitions`` sources
+can qualify, so the replicated rows stay bounded.  Every ``rounds_per_write``
+rounds the ranks are written as a table in the shared scratch folder and
+read back (the previous one is then removed), which keeps plans and lineage
+short: a lost executor never recomputes more than those rounds.
 """
 
 from __future__ import annotations
