@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from cairn.operators.joins import parse_lookup_lines
 from cairn.plans import activity, animals, contacts, words
+from cairn.session import session_settings
 from cairn.sources.json_lines import classify_people
 from cairn.streaming import jobs
+from cairn.streaming.sources import micro_batch_bytes
 from oracle import canonical_rows, close, data_dir
 
 SCALE = "sf0.001"
@@ -138,3 +140,17 @@ def test_csv_landing_stream(spark, tmp_path):
     got = got.select(strip.alias("path"), "record_no", "name", "favorite_animal")
     table = spark.createDataFrame(pa.Table.from_pylist(files).to_pandas())
     same(got, animals.repaired(table))
+
+
+def test_backlog_read_in_bounded_micro_batches(spark, tmp_path):
+    """Without a file count, a backlog larger than the byte budget spans several micro-batches, same result."""
+    inbox, deliver = staged(tmp_path, "visits", parts=6)
+    deliver(6)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    file_bytes = max(os.path.getsize(os.path.join(inbox, f)) for f in os.listdir(inbox))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert micro_batch_bytes(spark) < 2 * file_bytes
+        got = jobs.visit_ingest_stream_job(spark, inbox, out, ck)
+    batches = [f for f in os.listdir(os.path.join(ck, "commits")) if f.isdigit()]
+    assert len(batches) >= 3
+    same(got, activity.dedup_visits(spark.read.parquet(inbox)))
