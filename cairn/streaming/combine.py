@@ -1,0 +1,57 @@
+"""Map-side combining for streaming de-duplication.
+
+Spark's streaming ``dropDuplicates`` sends every row to the state partition of
+its key: unlike an aggregation it has no partial step before the shuffle, so a
+key carrying a large share of a micro-batch (a much-redelivered visit, or the
+single "not off-topic" key of a window) lands whole in one task.
+:func:`collapse_copies` drops repeated keys inside each Arrow batch of each
+input task first.  It is stateless and keeps the first row of each key, so the
+stateful ``dropDuplicates`` after it gives the same result while a hot key
+ships at most one row per Arrow batch through the shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+_ROW = "__row"
+
+
+def _key_columns(batch: pa.RecordBatch, keys: list[str]) -> list[tuple[str, pa.Array]]:
+    """Key columns as groupable arrays; struct keys (such as time windows) contribute validity and fields."""
+    columns = []
+    for key in keys:
+        array = batch.column(key)
+        if pa.types.is_struct(array.type):
+            columns.append((f"{key} is set", array.is_valid()))
+            columns += [(f"{key}.{field.name}", child)
+                        for field, child in zip(array.type, array.flatten())]
+        else:
+            columns.append((key, array))
+    return columns
+
+
+def first_row_per_key(batch: pa.RecordBatch, keys: list[str]) -> pa.RecordBatch:
+    """The rows of ``batch`` that are the first of their key, in batch order (null keys group together)."""
+    if batch.num_rows < 2:
+        return batch
+    columns = _key_columns(batch, keys)
+    table = pa.table({**{f"k{i}": array for i, (_, array) in enumerate(columns)},
+                      _ROW: pa.array(range(batch.num_rows), pa.int64())})
+    firsts = table.group_by([f"k{i}" for i in range(len(columns))], use_threads=False).aggregate([(_ROW, "min")])
+    rows = np.sort(firsts.column(f"{_ROW}_min").to_numpy())
+    if len(rows) == batch.num_rows:
+        return batch
+    return batch.take(rows)
+
+
+def collapse_copies(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop repeated ``keys`` within each Arrow batch before a stateful de-duplication on the same keys."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield first_row_per_key(batch, keys)
+    return df.mapInArrow(run, df.schema)

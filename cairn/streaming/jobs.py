@@ -21,6 +21,7 @@ from cairn.plans.contacts import totals_by_country
 from cairn.session import scratch_path
 from cairn.sources.json_lines import PEOPLE_STATUSES, classify_people
 from cairn.sources.tables import table_path
+from cairn.streaming.combine import collapse_copies
 from cairn.streaming.sinks import (append_table, batch_folder_writer, read_upsert_log, run_until_caught_up,
                                    upsert_log)
 from cairn.streaming.sources import (CONTACTS_SCHEMA, LINES_SCHEMA, VISITS_SCHEMA, read_parquet_stream,
@@ -46,7 +47,7 @@ def visit_ingest_stream_job(spark: SparkSession, visits_path: str, output_dir: s
     micro-batches and restarts.
     """
     visits = read_parquet_stream(spark, visits_path, VISITS_SCHEMA, max_files_per_trigger)
-    append_table(visits.dropDuplicates(["visit_id"]), output_dir, checkpoint_dir)
+    append_table(collapse_copies(visits, ["visit_id"]).dropDuplicates(["visit_id"]), output_dir, checkpoint_dir)
     return spark.read.parquet(output_dir).select(*VISIT_COLUMNS)
 
 
@@ -70,7 +71,7 @@ def off_topic_stream_job(spark: SparkSession, visits_path: str, profiles: DataFr
     off = is_off_topic()
     keyed = flagged.select(_five_minutes().alias("w"), F.when(off, F.col("user_id")).alias("u"),
                            F.when(off, F.col("topic")).alias("t"))
-    counts = (keyed.dropDuplicates(["w", "u", "t"]).groupBy("w")
+    counts = (collapse_copies(keyed, ["w", "u", "t"]).dropDuplicates(["w", "u", "t"]).groupBy("w")
               .agg(F.count("u").alias("off_topic_pairs"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "off_topic_pairs"))
     upsert_log(counts, output_dir, checkpoint_dir)
@@ -99,7 +100,7 @@ def off_topic_watermarked_stream_job(spark: SparkSession, visits_path: str, prof
     off = is_off_topic()
     keyed = flagged.select(_five_minutes().alias("w"), F.when(off, F.col("user_id")).alias("u"),
                            F.when(off, F.col("topic")).alias("t"))
-    counts = (keyed.dropDuplicates(["w", "u", "t"]).groupBy("w")
+    counts = (collapse_copies(keyed, ["w", "u", "t"]).dropDuplicates(["w", "u", "t"]).groupBy("w")
               .agg(F.count("u").alias("off_topic_pairs"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "off_topic_pairs"))
     append_table(counts, output_dir, checkpoint_dir)
@@ -141,7 +142,7 @@ def visits_per_topic_stream_job(spark: SparkSession, visits_path: str, output_di
     visits and counts non-null users over that log.
     """
     visits = read_parquet_stream(spark, visits_path, VISITS_SCHEMA, max_files_per_trigger)
-    per_user = (visits.dropDuplicates(["visit_id"]).filter(F.col("topic").isNotNull())
+    per_user = (collapse_copies(visits, ["visit_id"]).dropDuplicates(["visit_id"]).filter(F.col("topic").isNotNull())
                 .groupBy(_five_minutes().alias("w"), "topic", "user_id").agg(F.count("*").alias("visits"))
                 .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                         "topic", "user_id", "visits"))

@@ -32,8 +32,7 @@ def micro_batch_bytes(spark: SparkSession) -> int:
 
     A stream started on a large backlog then works it off in bounded
     micro-batches, each a unit of retry and of state commit, instead of one
-    batch holding the whole backlog; this also bounds how many rows of one hot
-    key a stateful operator meets in one task.
+    batch holding the whole backlog.
     """
     split = _size_in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
     return split * spark.sparkContext.defaultParallelism * SPLITS_PER_CORE_PER_BATCH

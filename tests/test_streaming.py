@@ -12,6 +12,7 @@ from cairn.plans import activity, animals, contacts, words
 from cairn.session import session_settings
 from cairn.sources.json_lines import classify_people
 from cairn.streaming import jobs
+from cairn.streaming.combine import first_row_per_key
 from cairn.streaming.sources import micro_batch_bytes
 from oracle import canonical_rows, close, data_dir
 
@@ -154,3 +155,23 @@ def test_backlog_read_in_bounded_micro_batches(spark, tmp_path):
     batches = [f for f in os.listdir(os.path.join(ck, "commits")) if f.isdigit()]
     assert len(batches) >= 3
     same(got, activity.dedup_visits(spark.read.parquet(inbox)))
+
+
+def test_first_row_per_key_keeps_first_of_each_key():
+    """Made-up rows: null keys group together, a null window differs from a set one, batch order is kept."""
+    window = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+    w = pa.array([{"start": 0, "end": 5}] * 4 + [None, None], window)
+    u = pa.array([None, "a", None, "a", None, "b"])
+    x = pa.array([1, 2, 3, 4, 5, 6])
+    got = first_row_per_key(pa.RecordBatch.from_arrays([w, u, x], names=["w", "u", "x"]), ["w", "u"])
+    assert got.column("x").to_pylist() == [1, 2, 5, 6]
+
+
+def test_hot_group_of_copies_ingested_once(spark, tmp_path):
+    """Made-up visit log in which one visit is redelivered many times across files."""
+    visits = spark.read.parquet(os.path.join(data_dir(SCALE), "visits.parquet"))
+    hot = visits.limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(30000)))).drop("n").repartition(3)
+    inbox = str(tmp_path / "inbox")
+    visits.unionByName(hot).write.parquet(inbox)
+    got = jobs.visit_ingest_stream_job(spark, inbox, str(tmp_path / "out"), str(tmp_path / "ck"))
+    same(got, activity.dedup_visits(visits))
