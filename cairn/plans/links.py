@@ -54,12 +54,25 @@ def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.sum(F.lit(1.0) / F.col("deg")).alias("received")))
 
 
-def host_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-round ranking of the graph of links between hosts."""
+def _host_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (source host, target host) links, self-links included; URLs without a host are left out."""
     links = _links(spark, data_dir).select(url_host(F.col("src_url")).alias("s"),
                                           url_host(F.col("dst_url")).alias("d"))
-    edges = distinct_edges(links.filter(F.col("s").isNotNull() & F.col("d").isNotNull()), "s", "d")
-    return page_rank(edges, iterations=10).withColumnRenamed("page", "host")
+    return distinct_edges(links.filter(F.col("s").isNotNull() & F.col("d").isNotNull()), "s", "d")
+
+
+def host_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-round ranking of the graph of links between hosts."""
+    return page_rank(_host_edges(spark, data_dir), iterations=10).withColumnRenamed("page", "host")
+
+
+def host_rank_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep-all ranking of the host graph iterated to its fixed point (relative error 1e-6).
+
+    Every host that links or is linked to keeps a rank; unlike ten rounds, the
+    result no longer depends on how many rounds were run.
+    """
+    return page_rank_converged(_host_edges(spark, data_dir), tolerance=1e-6).withColumnRenamed("page", "host")
 
 
 def url_host_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +153,10 @@ def _rank_sql(edges: str, rounds: int, keep_all: bool, node: str = "page") -> st
 
 
 _URL_EDGES = "e AS (SELECT DISTINCT src_url AS src, dst_url AS dst FROM page_links)"
-_HOST_EDGES = (f"e AS (SELECT DISTINCT * FROM (SELECT {_HOST_SQL.format(u='src_url')} AS src, "
-               f"{_HOST_SQL.format(u='dst_url')} AS dst FROM page_links) WHERE src IS NOT NULL AND dst IS NOT NULL)")
+# Distinct links between hosts, the graph that host ranking runs on.
+HOST_EDGES_SQL = (f"SELECT DISTINCT * FROM (SELECT {_HOST_SQL.format(u='src_url')} AS src, "
+                  f"{_HOST_SQL.format(u='dst_url')} AS dst FROM page_links) WHERE src IS NOT NULL AND dst IS NOT NULL")
+_HOST_EDGES = f"e AS ({HOST_EDGES_SQL})"
 
 PAGE_RANK_SQL = _rank_sql(_URL_EDGES, 10, keep_all=False)
 PAGE_RANK_KEEP_ALL_SQL = _rank_sql(_URL_EDGES, 10, keep_all=True)

@@ -15,7 +15,7 @@ from cairn.operators.graph import page_rank, page_rank_converged
 from cairn.operators.joins import exact_lookup, parse_lookup_lines, range_lookup
 from cairn.plans import contacts, links
 from cairn.session import scratch_path
-from oracle import data_dir
+from oracle import data_dir, duckdb_rows
 
 
 def lookup(spark, pairs):
@@ -189,3 +189,19 @@ def test_url_host_buckets_table(spark, scale):
         want[u] = (h, 0 if h is None else jhash(h) % 100)
     got = {r.url: (r.host, r.bucket) for r in links.url_host_buckets(spark, folder).collect()}
     assert got == want
+
+
+def test_converged_host_ranks_satisfy_rule(spark):
+    folder = data_dir("sf0.001")
+    _, host_edges = duckdb_rows(links.HOST_EDGES_SQL, folder, ["page_links"])
+    out = {}
+    for s, d in host_edges:
+        out.setdefault(s, []).append(d)
+    ranks = {r.host: r.rank for r in links.host_rank_until_converged(spark, folder).collect()}
+    assert set(ranks) == {h for e in host_edges for h in e}
+    received = {h: 0.0 for h in ranks}
+    for s, ds in out.items():
+        for d in ds:
+            received[d] += ranks[s] / len(ds)
+    for h, rank in ranks.items():
+        assert rank == pytest.approx(0.15 + 0.85 * received[h], rel=1e-6)
