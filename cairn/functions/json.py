@@ -7,6 +7,8 @@ accepted (a lenient reader's habit), string values without quotes are not.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,17 +47,23 @@ def with_json_object(df: DataFrame, line_col: str, out_col: str, unquoted_names:
     The parse result is a column of its own, so it is computed once per line
     and then tested; the second, name-quoting parse runs only for lines the
     standard parse rejected.
+
+    The result carries named metrics (``json_objects_*``: lines read, objects
+    parsed) for query listeners.  They also keep later filters above the
+    parse: Catalyst pushes a filter below plain projections by inlining them,
+    which would repeat the parse inside the filter for every line.
     """
     line = F.col(line_col)
     df = df.withColumn("_jw", _wrapped(line))
     df = df.withColumn(out_col, _single(F.col("_jw"), line)).drop("_jw")
-    if not unquoted_names:
-        return df
-    quoted = F.regexp_replace(line, _UNQUOTED_NAME, '$1"$2"$3')
-    df = df.withColumn("_jq", F.when(F.col(out_col).isNull(), quoted))
-    df = df.withColumn("_jw", _wrapped(F.col("_jq")))
-    return (df.withColumn(out_col, F.coalesce(F.col(out_col), _single(F.col("_jw"), F.col("_jq"))))
-            .drop("_jw", "_jq"))
+    if unquoted_names:
+        quoted = F.regexp_replace(line, _UNQUOTED_NAME, '$1"$2"$3')
+        df = df.withColumn("_jq", F.when(F.col(out_col).isNull(), quoted))
+        df = df.withColumn("_jw", _wrapped(F.col("_jq")))
+        df = (df.withColumn(out_col, F.coalesce(F.col(out_col), _single(F.col("_jw"), F.col("_jq"))))
+              .drop("_jw", "_jq"))
+    return df.observe(f"json_objects_{uuid.uuid4().hex[:12]}", F.count("*").alias("lines"),
+                      F.count(out_col).alias("objects"))
 
 
 def field(obj: Column, path: str, type_name: str) -> Column:

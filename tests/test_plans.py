@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from cairn.operators.graph import _Graph, _next
 from cairn.operators.joins import exact_lookup
 from cairn.operators.layout import partition_by_key
-from cairn.plans import activity
+from cairn.plans import activity, people
+from cairn.sources.json_lines import parse_statuses
+from cairn.sources.tables import read_table
 from oracle import data_dir
 
 
@@ -50,3 +52,12 @@ def test_reports_stay_on_the_jvm(spark):
     for fn in (activity.off_topic_by_window, activity.off_topic_pairs, activity.topic_visit_totals):
         text = plan(fn(spark, folder))
         assert "Python" not in text and "ArrowEval" not in text and "MapInPandas" not in text
+
+
+def test_json_filters_stay_above_the_parse(spark):
+    # A filter pushed below the parse would inline the parse into its condition and parse each line again.
+    folder = data_dir("sf0.001")
+    lovers = people.pandas_lovers(read_table(spark, folder, "people_lines"))
+    assert lovers._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2
+    status = parse_statuses(read_table(spark, folder, "status_lines"))
+    assert status._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
