@@ -20,6 +20,11 @@ def url_host(url: Column) -> Column:
     return F.when(url.rlike(_SCHEME), host)
 
 
+def has_host(url: Column) -> Column:
+    """True exactly where :func:`url_host` is not null: a cheap test on the URL itself, for filters."""
+    return url.rlike(_SCHEME)
+
+
 def java_string_hash(s: Column) -> Column:
     """The 32-bit string hash of the JVM: h = 31*h + c over UTF-16 code units, wrapping.
 

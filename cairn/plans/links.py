@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.functions.urls import host_bucket, url_host
+from cairn.functions.urls import has_host, host_bucket, url_host
 from cairn.operators.graph import distinct_edges, out_degrees, page_rank, page_rank_converged
 from cairn.operators.layout import write_by_bucket
 from cairn.session import scratch_path
@@ -56,9 +56,9 @@ def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _host_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (source host, target host) links, self-links included; URLs without a host are left out."""
-    links = _links(spark, data_dir).select(url_host(F.col("src_url")).alias("s"),
-                                          url_host(F.col("dst_url")).alias("d"))
-    return distinct_edges(links.filter(F.col("s").isNotNull() & F.col("d").isNotNull()), "s", "d")
+    links = (_links(spark, data_dir).filter(has_host(F.col("src_url")) & has_host(F.col("dst_url")))
+             .select(url_host(F.col("src_url")).alias("s"), url_host(F.col("dst_url")).alias("d")))
+    return distinct_edges(links, "s", "d")
 
 
 def host_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +96,9 @@ def links_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: crawled pages, distinct outgoing links and distinct incoming links."""
     edges = _edges(spark, data_dir).select("src", "dst", url_host(F.col("src")).alias("sh"),
                                           url_host(F.col("dst")).alias("dh"))
-    out = (edges.filter(F.col("sh").isNotNull()).groupBy(F.col("sh").alias("host"))
+    out = (edges.filter(has_host(F.col("src"))).groupBy(F.col("sh").alias("host"))
            .agg(F.count_distinct("src").alias("pages"), F.count("*").alias("out_links")))
-    into = edges.filter(F.col("dh").isNotNull()).groupBy(F.col("dh").alias("host")).agg(F.count("*").alias("in_links"))
+    into = edges.filter(has_host(F.col("dst"))).groupBy(F.col("dh").alias("host")).agg(F.count("*").alias("in_links"))
     return (out.join(into, "host", "full")
             .select("host", F.coalesce("pages", F.lit(0)).alias("pages"),
                     F.coalesce("out_links", F.lit(0)).alias("out_links"),

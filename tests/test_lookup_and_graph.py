@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cairn.functions.urls import host_bucket, java_string_hash, url_host
+from cairn.functions.urls import has_host, host_bucket, java_string_hash, url_host
 from cairn.operators.aggregates import finish_mean_state, mean_of, mean_state, merge_mean_states
 from cairn.operators.graph import page_rank, page_rank_converged
 from cairn.operators.joins import exact_lookup, parse_lookup_lines, range_lookup
@@ -205,3 +205,12 @@ def test_converged_host_ranks_satisfy_rule(spark):
             received[d] += ranks[s] / len(ds)
     for h, rank in ranks.items():
         assert rank == pytest.approx(0.15 + 0.85 * received[h], rel=1e-6)
+
+
+def test_has_host_matches_url_host(spark):
+    urls = [None, "", "http://a.com/x", "HTTPS://B.org", "https://", "ftp://c.net/", "http:/d.com", " http://e.com",
+            "http://user@f.com:80/p", "mailto:x@y.z", "https://g.io?q=1#h"]
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    rows = df.select((F.coalesce(has_host(F.col("u")), F.lit(False))
+                      == url_host(F.col("u")).isNotNull()).alias("same")).collect()
+    assert all(r.same for r in rows)
