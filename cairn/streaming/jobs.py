@@ -142,7 +142,9 @@ def visits_per_topic_stream_job(spark: SparkSession, visits_path: str, output_di
     visits and counts non-null users over that log.
     """
     visits = read_parquet_stream(spark, visits_path, VISITS_SCHEMA, max_files_per_trigger)
-    per_user = (collapse_copies(visits, ["visit_id"]).dropDuplicates(["visit_id"]).filter(F.col("topic").isNotNull())
+    # Only the columns the report needs go through the copy-collapsing step (it cannot prune columns itself).
+    needed = visits.select("visit_id", "ts", "topic", "user_id")
+    per_user = (collapse_copies(needed, ["visit_id"]).dropDuplicates(["visit_id"]).filter(F.col("topic").isNotNull())
                 .groupBy(_five_minutes().alias("w"), "topic", "user_id").agg(F.count("*").alias("visits"))
                 .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                         "topic", "user_id", "visits"))
