@@ -44,7 +44,9 @@ def visit_ingest_stream_job(spark: SparkSession, visits_path: str, output_dir: s
 
     The seen visit ids are kept in the streaming state (no watermark: no
     visit is dropped for arriving late), so copies are dropped across
-    micro-batches and restarts.
+    micro-batches and restarts.  Copies inside one Arrow batch are dropped
+    before the shuffle, so a much-redelivered visit does not land whole in
+    one task.
     """
     visits = read_parquet_stream(spark, visits_path, VISITS_SCHEMA, max_files_per_trigger)
     append_table(collapse_copies(visits, ["visit_id"]).dropDuplicates(["visit_id"]), output_dir, checkpoint_dir)
