@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm.components import connected_components
 from cairn.llm.words import label_occurrences, mix, text_shingles
-from cairn.session import materialize
+from cairn.llm.storage import settle
 from cairn.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -103,7 +103,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     left out; rows that share an id share a class.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
-    sketched = materialize(rows.mapInPandas(_sketch, "id bigint, key binary, sketches array<bigint>"), "sketches")
+    sketched = settle(rows.mapInPandas(_sketch, "id bigint, key binary, sketches array<bigint>"), "sketches")
     texts = (sketched.filter(F.size("sketches") > 0).groupBy("key")
              .agg(F.min("id").alias("first"), F.any_value("sketches").alias("sketches")))
     entries = texts.select("first", F.posexplode("sketches").alias("sketch", "value"))
@@ -112,7 +112,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     members = entries.join(centres, ["sketch", "value"])
     candidates = (members.select(F.col("low").alias("a"), F.col("first").alias("b"))
                   .unionByName(members.select(F.col("first").alias("a"), F.col("high").alias("b"))))
-    candidates = materialize(candidates.filter("a < b").distinct(), "candidates")
+    candidates = settle(candidates.filter("a < b").distinct(), "candidates")
     compared = (candidates.join(rows.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
                 .join(rows.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
     links = compared.mapInPandas(_verify, "a bigint, b bigint, similarity double")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.words import NON_SPACE_BYTES, shingle_hashes, span_hashes, word_spans
-from cairn.session import materialize
+from cairn.llm.storage import settle
 from cairn.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -145,7 +145,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     rows = rows.withColumn("key", F.when(F.col("id").isNotNull(), F.unhex(F.md5("text"))))
-    marked = materialize(rows.filter("key is not null").mapInPandas(_fingerprints, "id bigint, key binary, marks array<bigint>"), "marks")
+    marked = settle(rows.filter("key is not null").mapInPandas(_fingerprints, "id bigint, key binary, marks array<bigint>"), "marks")
 
     # Equal texts are settled at once: the first owner stands for all of them.
     owners = marked.select("id", "key").join(marked.groupBy("key").agg(F.min("id").alias("owner")), "key").distinct()
@@ -154,7 +154,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     wanted = marks.join(shared, "mark").groupBy("id").agg(
         F.collect_list("mark").alias("shared"), F.collect_list(F.when(F.col("crowded"), F.col("mark"))).alias("hot"))
     wanted = wanted.join(owners.filter("id = owner").select("id", "key"), "id")
-    segments = materialize(
+    segments = settle(
         rows.join(wanted, ["id", "key"]).select("id", "text", "shared", "hot")
         .mapInPandas(_segments, "id bigint, mark bigint, first_word int, segment string, crowded boolean")
         .withColumn("key", F.unhex(F.md5("segment"))), "segments")

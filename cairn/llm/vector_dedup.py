@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.components import connected_components
-from cairn.session import materialize
+from cairn.llm.storage import settle
 from cairn.sources.tables import read_table
 
 SIMILARITY = 0.98
@@ -204,11 +204,11 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
                           F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.filter(F.col("id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    distinct = materialize(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    members = materialize(_shards(distinct), "shards")
+    distinct = settle(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
+    members = settle(_shards(distinct), "shards")
     graph = (members.groupBy("shard").applyInPandas(_link, "id bigint, neighbours array<bigint>")
              .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")))
-    found = materialize(members.join(graph, "id").groupBy("shard").applyInPandas(
+    found = settle(members.join(graph, "id").groupBy("shard").applyInPandas(
         _search, "id bigint, links bigint, root bigint, home boolean"), "links")
     same = usable.join(distinct.filter("copies > 1").withColumnRenamed("id", "first"), ["label", "vector"]).select("id", "first", "copies")
     components = connected_components(found.select("id", "root").unionByName(same.select("id", F.col("first").alias("root"))), "id", "root")
