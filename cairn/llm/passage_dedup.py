@@ -148,12 +148,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     marked = settle(rows.filter("key is not null").mapInPandas(_fingerprints, "id bigint, key binary, marks array<bigint>"), "marks")
 
     # Equal texts are settled at once: the first owner stands for all of them.
-    owners = marked.select("id", "key").join(marked.groupBy("key").agg(F.min("id").alias("owner")), "key").distinct()
+    owners = settle(marked.select("id", "key").join(marked.groupBy("key").agg(F.min("id").alias("owner")), "key").distinct(), "owners")
     marks = marked.select("id", F.explode("marks").alias("mark"))
     shared = marks.groupBy("mark").count().filter("count > 1").select("mark", (F.col("count") > HOT_DOCUMENTS).alias("crowded"))
     wanted = marks.join(shared, "mark").groupBy("id").agg(
         F.collect_list("mark").alias("shared"), F.collect_list(F.when(F.col("crowded"), F.col("mark"))).alias("hot"))
-    wanted = wanted.join(owners.filter("id = owner").select("id", "key"), "id")
+    wanted = settle(wanted.join(owners.filter("id = owner").select("id", "key"), "id"), "wanted")
     segments = settle(
         rows.join(wanted, ["id", "key"]).select("id", "text", "shared", "hot")
         .mapInPandas(_segments, "id bigint, mark bigint, first_word int, segment string, crowded boolean")
@@ -162,7 +162,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     shards = segments.count() // SHARD_SEGMENTS + 1
     place = F.pmod(F.when(F.col("crowded"), F.xxhash64("key")).otherwise(F.xxhash64("mark")), F.lit(shards))
     distinct = segments.groupBy("key", "segment", place.alias("shard")).agg(F.min("id").alias("owner"))
-    firsts = distinct.groupBy("shard").applyInPandas(_locate, "key binary, firsts array<bigint>")
+    firsts = settle(distinct.groupBy("shard").applyInPandas(_locate, "key binary, firsts array<bigint>"), "firsts")
     starts = F.transform(F.col("firsts"), lambda first, i: F.when(first < F.col("id"), F.col("first_word") + i))
     covered = (segments.select("id", "first_word", "key").join(firsts, "key")
                .select("id", F.filter(starts, lambda s: s.isNotNull()).alias("starts")).filter(F.size("starts") > 0)
