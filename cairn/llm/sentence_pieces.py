@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.llm.storage import settle
 from cairn.sources.tables import read_table
 
 # Words in the lexicon that every task holds, and the longest word in it.
@@ -29,7 +31,10 @@ LEXICON_WORDS = 100_000
 LEXICON_WORD_CHARS = 40
 
 # Encodings of other words that a task remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
+
+# Texts whose tokens a task holds before handing them on.
+TEXTS_AT_ONCE = 100
 
 WORD = r"\n| *[^ \n]+| +"
 
@@ -72,23 +77,34 @@ class Pieces:
         worst = min(score for score, _ in table.values())
         return cls(table, byte_ids, id_bytes, max(map(len, table)), worst - _BYTES_PENALTY)
 
+    @cached_property
+    def beginnings(self) -> dict[str, tuple[float, int] | None]:
+        """The pieces, and null for every other beginning of a piece: no piece starts like a text that isn't here."""
+        starts = {piece[:end]: None for piece in self.table for end in range(1, len(piece))}
+        return starts | self.table
+
     def encode_word(self, word: str) -> list[int]:
         """Ids on the best path through one word; of equal paths, the one found first from the left."""
-        best: list[tuple[float, int, list[int]] | None] = [(0.0, 0, [])] + [None] * len(word)
-        for start in range(len(word)):
-            score = best[start][0]
-            for end in range(start + 1, min(start + self.longest, len(word)) + 1):
-                piece = self.table.get(word[start:end])
-                if piece and (best[end] is None or score + piece[0] > best[end][0]):
-                    best[end] = (score + piece[0], start, [piece[1]])
-            if best[start + 1] is None or score + self.bytes_score > best[start + 1][0]:
-                codes = [self.byte_ids[b] for b in word[start].encode("utf-8", "replace")]
-                best[start + 1] = (score + self.bytes_score, start, codes)
-        path, end = [], len(word)
+        lookup, size = self.beginnings.get, len(word)
+        scores, arrivals = [0.0] + [None] * size, [(0, 0)] * (size + 1)
+        for start in range(size):
+            score = scores[start]
+            for end in range(start + 1, size + 1):
+                piece = lookup(word[start:end], 0)
+                if piece:
+                    reached = score + piece[0]
+                    if scores[end] is None or reached > scores[end]:
+                        scores[end], arrivals[end] = reached, (start, piece[1])
+                elif piece == 0:
+                    break
+            if scores[start + 1] is None or score + self.bytes_score > scores[start + 1]:
+                scores[start + 1], arrivals[start + 1] = score + self.bytes_score, (start, -1)
+        path, end = [], size
         while end:
-            path.append(best[end][2])
-            end = best[end][1]
-        return [i for ids in reversed(path) for i in ids]
+            start, piece = arrivals[end]
+            path += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(word[start].encode("utf-8", "replace"))]
+            end = start
+        return path[::-1]
 
 
 def frequent_words(text: DataFrame, count: int = LEXICON_WORDS) -> DataFrame:
@@ -134,43 +150,45 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     return lattice.select("word", F.aggregate(ordered, begin, follow, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
 
 
-def encoder(docs: DataFrame, pieces: Pieces, text_col: str = "text"):
-    """A function from a text column to its token ids (null for a null text), with a lexicon fitted to ``docs``."""
-    spark = docs.sparkSession
-    words = encode_words(frequent_words(docs.select(text_col)), pieces).collect()
-    shared = spark.sparkContext.broadcast((pieces, {r["word"]: np.array(r["ids"], np.int32).tobytes() for r in words}))
+class Encoder:
+    """Encodes whole texts with a lexicon of ready-made words, and the best path for every other word."""
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces, lexicon = shared.value
-        split, remembered = re.compile(WORD).findall, {}
+    def __init__(self, pieces: Pieces, lexicon: dict[str, bytes]):
+        self.pieces, self.lexicon, self.remembered = pieces, lexicon, {}
+        self.split = re.compile(WORD).findall
 
-        def other(word: str) -> bytes:
-            ids = remembered.get(word)
-            if ids is None:
-                if len(remembered) >= REMEMBERED_WORDS:
-                    remembered.clear()
-                ids = remembered[word] = np.array(pieces.encode_word(word), np.int32).tobytes()
-            return ids
+    def _other(self, word: str) -> bytes:
+        ids = self.remembered.get(word)
+        if ids is None:
+            if len(self.remembered) >= REMEMBERED_WORDS:
+                self.remembered.clear()
+            ids = np.array(self.pieces.encode_word(word), np.int32).tobytes()
+            if len(word) <= LEXICON_WORD_CHARS:
+                self.remembered[word] = ids
+        return ids
 
-        for texts in batches:
-            yield pd.Series([None if text is None else np.frombuffer(b"".join(
-                [lexicon.get(word) or other(word) for word in split(" " + text)]), np.int32) for text in texts], dtype=object)
+    def encode(self, text: str | None) -> np.ndarray | None:
+        """Token ids of a text; null for a null text."""
+        if text is None:
+            return None
+        return np.frombuffer(b"".join([self.lexicon.get(word) or self._other(word) for word in self.split(" " + text)]), np.int32)
 
-    return encode
 
+def decode_ids(pieces: Pieces, ids: np.ndarray | None) -> str | None:
+    """The text of token ids, without the space that every encoding begins with."""
+    if ids is None:
+        return None
+    return b"".join([pieces.id_bytes[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
 
-def decoder(pieces: Pieces):
-    """A function from a token-id column to the text; exact for ids made by :func:`encoder`."""
-    id_bytes = pieces.id_bytes
 
+def decode_tokens(tokens: Column, pieces: Pieces) -> Column:
+    """The text of a token-id column."""
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for tokens in batches:
-            yield pd.Series([None if ids is None else b"".join([id_bytes[i] for i in ids.tolist()])[1:]
-                             .decode("utf-8", "replace") for ids in tokens], dtype=object)
+        for column in batches:
+            yield pd.Series([decode_ids(pieces, ids) for ids in column], dtype=object)
 
-    return decode
+    return decode(tokens)
 
 
 def default_model() -> str:
@@ -178,16 +196,31 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def tokenize(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+def tokenize(docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_tokens, tokens, exact)`` per document; ``exact`` says that decoding gives the text back.
 
     A null text has null tokens.  An empty text has one token, the space that
-    every encoding begins with.
+    every encoding begins with.  Tasks hand on a few texts at a time, as tokens
+    take several times the room of the text.
     """
     pieces = Pieces.load(model_path or default_model())
-    tokens = docs.select("doc_id", "text", encoder(docs, pieces)("text").alias("tokens"))
-    return tokens.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens",
-                         decoder(pieces)("tokens").eqNullSafe(F.col("text")).alias("exact"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    words = encode_words(settle(frequent_words(rows.select("text")), "words"), pieces).collect()
+    shared = docs.sparkSession.sparkContext.broadcast((pieces, {r["word"]: np.array(r["ids"], np.int32).tobytes() for r in words}))
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(*shared.value)
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[start:start + TEXTS_AT_ONCE]
+                tokens = [encoder.encode(text) for text in part["text"]]
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"], "n_tokens": pd.array([None if ids is None else len(ids) for ids in tokens], "Int32"),
+                    "tokens": pd.Series(tokens, part.index, object),
+                    "exact": [decode_ids(encoder.pieces, ids) == text for ids, text in zip(tokens, part["text"])]})
+
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInPandas(encode, f"doc_id {id_type}, n_tokens int, tokens array<int>, exact boolean")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
