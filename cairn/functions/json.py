@@ -1,8 +1,9 @@
-"""Strict JSON-object parsing into VARIANT values.
+"""Strict parsing of lines that hold one JSON object.
 
 A line is accepted when it is exactly one JSON object: surrounding white
 space is allowed, trailing text is not.  Field names without quotes are
 accepted (a lenient reader's habit), string values without quotes are not.
+Of a repeated field, the last value counts.
 """
 
 from __future__ import annotations
@@ -12,68 +13,36 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A field name written without quotes right after '{' or ',' (JavaScript identifier rules).
-_UNQUOTED_NAME = r"([{,]\s*)([A-Za-z_$][A-Za-z0-9_$]*)(\s*:)"
 
+def with_json_object(df: DataFrame, line_col: str, out_col: str, fields: str, unquoted_names: bool = True) -> DataFrame:
+    """Add ``out_col``: a struct of ``fields`` when ``line_col`` is exactly one JSON object, else null.
 
-def _wrapped(text: Column) -> Column:
-    # Wrapping in brackets makes trailing text a syntax error (or a second array
-    # element), which a bare parse would silently ignore.
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-
-
-def _single(wrapped: Column, text: Column) -> Column:
-    one = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    is_object = F.schema_of_variant(wrapped).startswith("ARRAY<OBJECT")
-    return F.when(one & is_object & text.rlike(r"\}\s*$"), F.try_variant_get(wrapped, "$[0]", "variant"))
-
-
-def json_object(line: Column, unquoted_names: bool = True) -> Column:
-    """VARIANT of a line that is exactly one JSON object, else null (a single expression).
-
-    With ``unquoted_names=False`` only standard JSON is accepted.  For wide
-    tables prefer :func:`with_json_object`, which parses each line only once.
-    """
-    strict = _single(_wrapped(line), line)
-    if not unquoted_names:
-        return strict
-    quoted = F.regexp_replace(line, _UNQUOTED_NAME, '$1"$2"$3')
-    return F.coalesce(strict, _single(_wrapped(quoted), quoted))
-
-
-def with_json_object(df: DataFrame, line_col: str, out_col: str, unquoted_names: bool = True) -> DataFrame:
-    """Add ``out_col``: the VARIANT of ``line_col`` when it is exactly one JSON object, else null.
-
-    The parse result is a column of its own, so it is computed once per line
-    and then tested; the second, name-quoting parse runs only for lines the
-    standard parse rejected.
+    ``fields`` is a schema such as ``name string, age variant``; other fields
+    are ignored.  Within brackets, text after the object is a syntax error or a
+    second element, where a bare parse would skip it.  Only a line that closes
+    the added bracket itself gets past that, so lines with a ``]`` after a
+    ``}`` must also parse as the value of a field.
 
     The result carries named metrics (``json_objects_*``: lines read, objects
     parsed) for query listeners.  They also keep later filters above the
     parse: Catalyst pushes a filter below plain projections by inlining them,
     which would repeat the parse inside the filter for every line.
     """
-    line = F.col(line_col)
-    df = df.withColumn("_jw", _wrapped(line))
-    df = df.withColumn(out_col, _single(F.col("_jw"), line)).drop("_jw")
-    if unquoted_names:
-        quoted = F.regexp_replace(line, _UNQUOTED_NAME, '$1"$2"$3')
-        df = df.withColumn("_jq", F.when(F.col(out_col).isNull(), quoted))
-        df = df.withColumn("_jw", _wrapped(F.col("_jq")))
-        df = (df.withColumn(out_col, F.coalesce(F.col(out_col), _single(F.col("_jw"), F.col("_jq"))))
-              .drop("_jw", "_jq"))
+    options = {"allowUnquotedFieldNames": str(unquoted_names).lower(), "allowSingleQuotes": "false",
+               "allowNonNumericNumbers": "false"}
+    line, parsed = F.col(line_col), F.col("_listed")
+    listed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<{fields}>>", options)
+    as_value = F.from_json(F.concat(F.lit('{"value":'), line, F.lit("}")), f"value struct<{fields}>", options)
+    closes_bracket = line.rlike(r"\}\s*\]")
+    df = df.withColumn("_listed", listed).withColumn(
+        out_col, F.when((F.size(parsed) == 1) & (~closes_bracket | as_value["value"].isNotNull()), parsed[0])).drop("_listed")
     return df.observe(f"json_objects_{uuid.uuid4().hex[:12]}", F.count("*").alias("lines"),
                       F.count(out_col).alias("objects"))
 
 
-def field(obj: Column, path: str, type_name: str) -> Column:
-    """Field at JSON ``path`` of a VARIANT, cast to ``type_name``; null when absent or not castable."""
-    return F.try_variant_get(obj, path, type_name)
-
-
-def json_type(obj: Column, path: str) -> Column:
-    """JSON type name of the field at ``path`` (``STRING``, ``BIGINT``, ``OBJECT<...>``...), null when absent."""
-    return F.schema_of_variant(F.try_variant_get(obj, path, "variant"))
+def value(variant: Column, type_name: str) -> Column:
+    """A VARIANT cast to ``type_name``; null when absent or not castable."""
+    return F.try_variant_get(variant, "$", type_name)
 
 
 def is_blank_json(line: Column) -> Column:

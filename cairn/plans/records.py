@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.functions.json import field, json_type, with_json_object
+from cairn.functions.json import value, with_json_object
 from cairn.functions.text import split_first_tab
 from cairn.operators.cells import cell_rows, latest_cells
-from cairn.sources.tables import read_table, spread
+from cairn.sources.tables import read_table
 
 
 # ------------------------------------------------------------- key/value text
@@ -24,21 +24,22 @@ def scan_key_value_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scores(values: DataFrame, value_col: str = "value") -> DataFrame:
     """``name, face_value`` of values that are one JSON object with a string name and an integer faceValue."""
-    parsed = with_json_object(values.select(F.col(value_col).alias("_v")), "_v", "o", unquoted_names=False)
-    ok = (json_type(F.col("o"), "$.name") == "STRING") & (json_type(F.col("o"), "$.faceValue") == "BIGINT")
-    return parsed.filter(ok).select(field(F.col("o"), "$.name", "string").alias("name"),
-                                    field(F.col("o"), "$.faceValue", "bigint").alias("face_value"))
+    parsed = with_json_object(values.select(F.col(value_col).alias("_v")), "_v", "o",
+                              "name variant, faceValue variant", unquoted_names=False)
+    ok = (F.schema_of_variant("o.name") == "STRING") & (F.schema_of_variant("o.faceValue") == "BIGINT")
+    return parsed.filter(ok).select(value(F.col("o.name"), "string").alias("name"),
+                                    value(F.col("o.faceValue"), "bigint").alias("face_value"))
 
 
 def score_mean_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name: number of readable scores and their mean face value."""
-    s = scores(key_values(spread(read_table(spark, data_dir, "score_lines"))))
+    s = scores(key_values(read_table(spark, data_dir, "score_lines")))
     return s.groupBy("name").agg(F.count("*").alias("n"), F.avg("face_value").alias("mean_face_value"))
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """``key, value`` pairs (name, 32-bit face value) of the readable scores."""
-    s = scores(key_values(spread(read_table(spark, data_dir, "score_lines"))))
+    s = scores(key_values(read_table(spark, data_dir, "score_lines")))
     fits = F.col("face_value").between(-(1 << 31), (1 << 31) - 1)
     return s.filter(fits).select(F.col("name").alias("key"), F.col("face_value").cast("int").alias("value"))
 

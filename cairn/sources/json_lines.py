@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.functions.json import field, is_blank_json, with_json_object
+from cairn.functions.json import is_blank_json, value, with_json_object
 
 PEOPLE_STATUSES = ["valid", "missing_required", "blank", "malformed"]
 
@@ -20,9 +20,9 @@ def classify_people(lines: DataFrame, id_col: str = "line_id", line_col: str = "
     case, otherwise false.  Nothing here can fail the job.
     """
     base = lines.select(F.col(id_col).alias("line_id"), F.col(line_col).alias("_line"))
-    parsed = with_json_object(base, "_line", "_obj")
-    name = field(F.col("_obj"), "$.name", "string")
-    flag = F.coalesce(F.lower(field(F.col("_obj"), "$.lovesPandas", "string")) == "true", F.lit(False))
+    parsed = with_json_object(base, "_line", "_obj", "name string, lovesPandas string")
+    name = F.col("_obj.name")
+    flag = F.coalesce(F.lower("_obj.lovesPandas") == "true", F.lit(False))
     status = (F.when(is_blank_json(F.col("_line")), "blank")
               .when(F.col("_obj").isNull(), "malformed")
               .when(name.isNull(), "missing_required")
@@ -44,27 +44,32 @@ def status_time(text) -> F.Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(STATUS_TIME_PATTERN))
 
 
+# The fields read from a status message; single values are cast leniently afterwards.
+_STATUS_FIELDS = (
+    "id variant, createdAt variant, text variant, source variant, inReplyToStatusId variant, retweetCount variant, "
+    "isFavorited variant, hashtagEntities array<struct<text:string>>, user struct<id:variant, name:variant, "
+    "screenName:variant, location:variant, lang:variant, followersCount:variant, createdAt:variant>")
+
+
 def parse_statuses(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
     """Flatten nested JSON status messages; lines that are not exactly one standard JSON object are dropped."""
     base = lines.select(F.col(id_col).alias("line_id"), F.col(line_col).alias("_line"))
-    parsed = with_json_object(base, "_line", "o", unquoted_names=False).filter(F.col("o").isNotNull())
-    o = F.col("o")
-    tags = field(o, "$.hashtagEntities", "array<struct<text:string>>")
+    parsed = with_json_object(base, "_line", "o", _STATUS_FIELDS, unquoted_names=False).filter(F.col("o").isNotNull())
     return parsed.select(
         "line_id",
-        field(o, "$.id", "bigint").alias("status_id"),
-        status_time(field(o, "$.createdAt", "string")).alias("created_at"),
-        field(o, "$.text", "string").alias("text"),
-        field(o, "$.source", "string").alias("source"),
-        field(o, "$.inReplyToStatusId", "bigint").alias("in_reply_to_status_id"),
-        field(o, "$.retweetCount", "bigint").alias("retweet_count"),
-        field(o, "$.isFavorited", "boolean").alias("is_favorited"),
-        F.transform(tags, lambda t: t["text"]).alias("hashtags"),
-        field(o, "$.user.id", "bigint").alias("user_id"),
-        field(o, "$.user.name", "string").alias("user_name"),
-        field(o, "$.user.screenName", "string").alias("screen_name"),
-        field(o, "$.user.location", "string").alias("location"),
-        field(o, "$.user.lang", "string").alias("lang"),
-        field(o, "$.user.followersCount", "bigint").alias("followers"),
-        status_time(field(o, "$.user.createdAt", "string")).alias("user_created_at"),
+        value(F.col("o.id"), "bigint").alias("status_id"),
+        status_time(value(F.col("o.createdAt"), "string")).alias("created_at"),
+        value(F.col("o.text"), "string").alias("text"),
+        value(F.col("o.source"), "string").alias("source"),
+        value(F.col("o.inReplyToStatusId"), "bigint").alias("in_reply_to_status_id"),
+        value(F.col("o.retweetCount"), "bigint").alias("retweet_count"),
+        value(F.col("o.isFavorited"), "boolean").alias("is_favorited"),
+        F.transform("o.hashtagEntities", lambda t: t["text"]).alias("hashtags"),
+        value(F.col("o.user.id"), "bigint").alias("user_id"),
+        value(F.col("o.user.name"), "string").alias("user_name"),
+        value(F.col("o.user.screenName"), "string").alias("screen_name"),
+        value(F.col("o.user.location"), "string").alias("location"),
+        value(F.col("o.user.lang"), "string").alias("lang"),
+        value(F.col("o.user.followersCount"), "bigint").alias("followers"),
+        status_time(value(F.col("o.user.createdAt"), "string")).alias("user_created_at"),
     )

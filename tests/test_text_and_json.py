@@ -93,6 +93,16 @@ def test_people_small_cases(spark):
     assert got[0] == ("valid", "a", True) and got[6] == ("valid", "c", True) and got[1][2] is False
 
 
+def test_people_lines_that_lenient_parsers_misread(spark):
+    # Made-up lines: a name that looks like a field, a repeated field, and text that closes a bracket it never opened.
+    lines = ['{name: "Smith, aka: Joe"}', '{"name":"a","name":"b"}', '{"name":"a"}] }', '{"name":"a"},{"name":"b"}',
+             '{"name":"a","x":[{"y":1}]}', '{"name":"a"}}']
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = [(r.status, r.name) for r in classify_people(df).orderBy("line_id").collect()]
+    assert got == [("valid", "Smith, aka: Joe"), ("valid", "b"), ("malformed", None), ("malformed", None),
+                   ("valid", "a"), ("malformed", None)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_people_table_matches_python_rules(spark, scale):
     folder = data_dir(scale)
