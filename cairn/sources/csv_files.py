@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -25,8 +26,9 @@ def parse_csv_text(text: str) -> list[list[str]]:
 
     Records end at LF, CRLF or CR outside quotes; an empty line is a record
     with one empty field; a final line break adds no record; an unclosed
-    quote runs to the end of the text.
+    quote runs to the end of the text.  Fields may have any length.
     """
+    csv.field_size_limit(sys.maxsize)
     return [row if row else [""] for row in csv.reader(io.StringIO(text, newline=""))]
 
 

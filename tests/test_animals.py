@@ -116,3 +116,12 @@ def test_concat_operators_keep_null_and_empty_keys(spark):
     distinct = {r.name: r.favorite_animal
                 for r in concat_distinct_tokens_by_key(df, "name", "favorite_animal", ["path", "record_no"]).collect()}
     assert distinct == {None: "cat\tdog", "": "", "a": "owl"}
+
+
+def test_long_fields_and_unclosed_quotes_are_read_whole(spark):
+    # Made-up files: one field of a million characters, and a quote that never closes.
+    files = [("a", 'ann,"' + "x" * 1_000_000 + '"\nbob,cat\n'), ("b", 'ann,dog\nbob,"' + "y\n" * 100_000)]
+    rows = {(r.path, r.name): r.favorite_animal
+            for r in animals.repaired(spark.createDataFrame(files, "path string, content string")).collect()}
+    assert len(rows[("a", "ann")]) == 1_000_000 and rows[("a", "bob")] == "cat"
+    assert rows[("b", "ann")] == "dog" and len(rows[("b", "bob")]) == 199_999
