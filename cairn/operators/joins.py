@@ -1,4 +1,4 @@
-"""Lookup joins against small dimension tables, broadcast only after a size check."""
+"""Lookup joins against dimension tables; Spark picks the join from the tables' measured sizes."""
 
 from __future__ import annotations
 
@@ -6,17 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.text import strip_control
-from cairn.session import materialize
-
-# Largest dimension (in rows) that lookups copy to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Write ``dim`` once, count it, and mark it for broadcast when it has at most ``max_rows`` rows."""
-    dim = materialize(dim, "dimension")
-    small = dim.count() <= max_rows
-    return (F.broadcast(dim) if small else dim), small
 
 
 def parse_lookup_lines(lines: DataFrame, order_col: str = "line_no", line_col: str = "line") -> DataFrame:
@@ -34,15 +23,12 @@ def parse_lookup_lines(lines: DataFrame, order_col: str = "line_no", line_col: s
     return fields.groupBy("key").agg(F.min_by("label", "_ord").alias("label"))
 
 
-def exact_lookup(facts: DataFrame, fact_key: str, dim: DataFrame, out: str, miss: str = "",
-                 broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def exact_lookup(facts: DataFrame, fact_key: str, dim: DataFrame, out: str, miss: str = "") -> DataFrame:
     """Add column ``out``: the label whose key equals ``fact_key`` exactly, else ``miss``.
 
-    ``dim`` must have unique keys, so every fact row stays exactly once.  A
-    dimension above ``broadcast_max_rows`` rows is joined with a shuffle.
+    ``dim`` must have unique keys, so every fact row stays exactly once.
     """
-    table, _ = bounded_broadcast(dim.select(F.col("key").alias("_key"), F.col("label").alias("_label")),
-                                 broadcast_max_rows)
+    table = dim.select(F.col("key").alias("_key"), F.col("label").alias("_label"))
     joined = facts.join(table, F.col(fact_key) == F.col("_key"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_label"), F.lit(miss))).drop("_key", "_label")
 
@@ -60,31 +46,21 @@ def range_blocks(dim: DataFrame) -> DataFrame:
 
 
 def range_lookup(facts: DataFrame, sign_col: str, dim: DataFrame, out: str,
-                 prefix_len: int = 3, miss: str = "", broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                 prefix_len: int = 3, miss: str = "") -> DataFrame:
     """Add column ``out``: the label of the block holding the first ``prefix_len`` characters of the sign.
 
     The block is the smallest key at least the prefix with the same first
     character (code-point order); a sign with no such key, or a null or empty
     sign, gets ``miss``.  Blocks never overlap, so each fact matches at most one.
 
-    With a small dimension the blocks are broadcast and matched by first
-    character plus the range condition, with no shuffle.  Otherwise the
-    distinct prefixes of the facts are resolved against the blocks first
-    (a small table), and the facts join that mapping on the exact prefix.
+    The distinct prefixes of the facts, a small table, are resolved against the
+    blocks once; the facts then join that mapping on the exact prefix.
     """
     prefix = F.substring(F.col(sign_col), 1, prefix_len)
-    blocks, small = bounded_broadcast(range_blocks(dim), broadcast_max_rows)
-
-    def resolve(rows: DataFrame, p: str) -> DataFrame:
-        cond = ((F.substring(F.col(p), 1, 1) == F.col("_first"))
-                & (F.col("_lo").isNull() | (F.col(p) > F.col("_lo"))) & (F.col(p) <= F.col("_hi")))
-        return rows.join(blocks, cond, "left")
-
-    if small:
-        joined = resolve(facts.withColumn("_p", prefix), "_p")
-        return (joined.withColumn(out, F.coalesce(F.col("_label"), F.lit(miss)))
-                .drop("_p", "_first", "_lo", "_hi", "_label"))
-    prefixes = facts.select(prefix.alias("_p")).distinct()
-    mapping = resolve(prefixes, "_p").select("_p", F.col("_label"))
+    prefixes = facts.select(prefix.alias("_p")).filter("_p != ''").distinct()
+    p = F.col("_p")
+    in_block = ((F.substring(p, 1, 1) == F.col("_first")) & (F.col("_lo").isNull() | (p > F.col("_lo")))
+                & (p <= F.col("_hi")))
+    mapping = prefixes.join(range_blocks(dim), in_block).select("_p", "_label")
     joined = facts.withColumn("_p", prefix).join(mapping, "_p", "left")
     return joined.withColumn(out, F.coalesce(F.col("_label"), F.lit(miss))).drop("_p", "_label")
