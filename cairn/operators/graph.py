@@ -17,9 +17,9 @@ aggregated by receiving page.  The partition count defaults to one per
 million edges (at least one per core) and the rounds use it as their shuffle
 partition count.  A source with very many out-links would put most edges in
 one task, so sources whose out-degree exceeds an average partition are
-*salted*: their edges are spread over one sub-key per partition and their
-rank row is replicated to each sub-key.  At most ``num_partitions`` sources
-can qualify, so the replicated rows stay bounded.  Every ``rounds_per_write``
+*salted*: their edges are spread over as many sub-keys as average partitions
+they would fill, and their rank row is replicated to each sub-key, which makes
+less than two replicas per partition in all.  Every ``rounds_per_write``
 rounds the ranks are written as a table in the shared scratch folder and
 read back (the previous one is then removed), which keeps plans and lineage
 short: a lost executor never recomputes more than those rounds.
@@ -31,7 +31,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cairn.operators.layout import partition_by_key
+from cairn.operators.layout import partition_by_key, remove_layout
 from cairn.session import materialize_at, remove_scratch, session_settings
 
 
@@ -63,39 +63,46 @@ class _Graph:
         cores = edges.sparkSession.sparkContext.defaultParallelism
         self.n = num_partitions = num_partitions or max(cores, -(-total // EDGES_PER_PARTITION))
         limit = max(1, total // num_partitions)
-        # Sources heavier than an average partition; at most num_partitions of them.
-        self.hot = [r["src"] for r in degree.filter(F.col("deg") > limit).select("src").collect()]
-        self.keys = ["src", "salt"] if self.hot else ["src"]
-        weighted = edges.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("share"))
-        if self.hot:
-            salt = F.when(F.col("src").isin(self.hot), F.pmod(F.xxhash64("dst"), F.lit(num_partitions)))
-            weighted = weighted.withColumn("salt", salt.otherwise(F.lit(0)))
+        # Sources heavier than an average partition, with the number of average partitions they fill.
+        fan = F.ceil(F.col("deg") / limit).cast("int")
+        self.hot = degree.filter(F.col("deg") > limit).select("src", fan.alias("fan"))
+        self.salted = not self.hot.isEmpty()
+        self.keys = ["src", "salt"] if self.salted else ["src"]
+        salt = [F.pmod(F.xxhash64("dst"), fan).cast("int").alias("salt")] if self.salted else []
+        weighted = edges.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("share"), *salt)
         # The degree join is written first, planned adaptively (a hot source's join
         # partition can be split); the layout step below then only re-partitions.
         weighted, weighted_path = materialize_at(weighted, "weighted-edges")
         self.edges = partition_by_key(weighted, num_partitions, *self.keys)
         edges.unpersist()
-        # The checkpointed layout now holds the data; the two helper tables go.
-        for path in (degree_path, weighted_path):
-            remove_scratch(edges.sparkSession, path)
+        # The checkpointed layout now holds the edges.
+        remove_scratch(edges.sparkSession, weighted_path)
+        self.degree_path = degree_path
+        self.layouts = [self.edges]
 
     def sources(self) -> DataFrame:
         return self.edges.select(F.col("src").alias("page")).distinct()
 
+    def spread_ranks(self, ranks: DataFrame) -> DataFrame:
+        """Rank rows of ``src``, one for each sub-key that holds edges of a hot source."""
+        if not self.salted:
+            return ranks
+        last = F.coalesce("fan", F.lit(1)) - 1
+        return ranks.join(self.hot, "src", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), last))).drop("fan")
+
     def received(self, ranks: DataFrame) -> DataFrame:
         """Sum of contributions per receiving page: ``page, received``."""
-        r = ranks.withColumnRenamed("page", "src")
-        if self.hot:
-            fan = (F.when(F.col("src").isin(self.hot), F.sequence(F.lit(0), F.lit(self.n - 1)))
-                   .otherwise(F.array(F.lit(0))))
-            r = r.withColumn("salt", F.explode(fan))
+        r = self.spread_ranks(ranks.withColumnRenamed("page", "src"))
         # A merge join against the cached, partitioned and sorted edges: only the
         # rank table moves, and the large edge table is never broadcast.
         contrib = self.edges.hint("merge").join(r, self.keys).select("dst", (F.col("rank") * F.col("share")).alias("c"))
         return contrib.groupBy("dst").agg(F.sum("c").alias("received")).withColumnRenamed("dst", "page")
 
     def release(self) -> None:
-        """Nothing is cached in memory; checkpoint files follow the context's cleanup policy."""
+        """Delete the tables that only the rounds read; the ranks are a table of their own."""
+        remove_scratch(self.edges.sparkSession, self.degree_path)
+        for table in self.layouts:
+            remove_layout(table)
 
 
 def _next(graph: _Graph, ranks: DataFrame, pages: DataFrame | None, damping: float) -> DataFrame:
@@ -112,6 +119,7 @@ def _setup(edges: DataFrame, keep_all: bool, num_partitions: int | None):
     if keep_all:
         pages = partition_by_key(edges.select(F.col("src").alias("page"))
                                  .union(edges.select(F.col("dst").alias("page"))).distinct(), graph.n, "page")
+        graph.layouts.append(pages)
         start = pages
     else:
         pages = None
@@ -159,7 +167,8 @@ def page_rank_converged(edges: DataFrame, damping: float = 0.85, tolerance: floa
     page: once the largest change of a round is at most ``(1 - damping) *
     tolerance``, every rank is within relative error ``tolerance``.  The change
     of the last round of each block is observed while the block's ranks are
-    written, so the test costs no extra pass over the data.
+    written, so the test costs no extra pass over the data.  Ranks that have
+    not settled after ``max_iterations`` rounds are an error.
     """
     spark = edges.sparkSession
     graph, pages, ranks = _setup(edges, True, num_partitions)
@@ -167,7 +176,9 @@ def page_rank_converged(edges: DataFrame, damping: float = 0.85, tolerance: floa
     done = 0
     previous = None
     with session_settings(spark, _rounds_settings(graph)):
-        while done < max_iterations:
+        while True:
+            if done >= max_iterations:
+                raise RuntimeError(f"ranks have not settled after {done} rounds")
             for _ in range(rounds_per_write - 1):
                 ranks = _next(graph, ranks, pages, damping)
             new = _next(graph, ranks, pages, damping)
@@ -184,3 +195,24 @@ def page_rank_converged(edges: DataFrame, damping: float = 0.85, tolerance: floa
                 break
     graph.release()
     return ranks
+
+
+def link_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``(page, depth)``: the fewest links from any page of ``starts`` to every page that links lead to.
+
+    Each round follows the links of the pages found last and keeps the new
+    ones, so a page is expanded once and the rounds end with the graph's depth.
+    """
+    spark = edges.sparkSession
+    found, path = materialize_at(starts.select("page").distinct().withColumn("depth", F.lit(0)), "depths")
+    parts, depth = [path], 0
+    while True:
+        latest = found.filter(F.col("depth") == depth)
+        reached = latest.join(edges, F.col("page") == F.col("src")).select(F.col("dst").alias("page")).distinct()
+        fresh = reached.join(found, "page", "left_anti").withColumn("depth", F.lit(depth + 1))
+        table, path = materialize_at(fresh, "depths")
+        parts.append(path)
+        found = spark.read.schema("page string, depth int").parquet(*parts)
+        if table.isEmpty():
+            return found
+        depth += 1

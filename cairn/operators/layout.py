@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.session import scratch_root, session_settings
+from cairn.session import remove_scratch, scratch_root, session_settings
 
 
 def partition_by_key(df: DataFrame, num_partitions: int, *keys: str) -> DataFrame:
@@ -25,6 +25,13 @@ def partition_by_key(df: DataFrame, num_partitions: int, *keys: str) -> DataFram
         return df.repartition(num_partitions, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
 
 
+def remove_layout(table: DataFrame) -> None:
+    """Delete the checkpoint behind a table made by :func:`partition_by_key`, which can't be read afterwards."""
+    file = table._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+    if file.isDefined():
+        remove_scratch(table.sparkSession, file.get())
+
+
 def write_by_bucket(df: DataFrame, bucket: str, buckets: int, path: str) -> None:
     """Write one folder per bucket value, each bucket held by exactly one task.
 

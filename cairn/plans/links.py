@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.urls import has_host, host_bucket, url_host
-from cairn.operators.graph import distinct_edges, out_degrees, page_rank, page_rank_converged
+from cairn.operators.graph import distinct_edges, link_depths, out_degrees, page_rank, page_rank_converged
 from cairn.operators.layout import write_by_bucket
-from cairn.session import scratch_path
-from cairn.sources.tables import read_table, spread
+from cairn.session import materialize, scratch_path
+from cairn.sources.tables import read_table
 
 HOST_BUCKETS = 100
 
+# scheme://host/ and nothing more.
+FRONT_PAGE = "^[^/]+://[^/]+/$"
+
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    # URL host extraction and hashing are per-row work: use every core.
-    return spread(read_table(spark, data_dir, "page_links"))
+    return read_table(spark, data_dir, "page_links")
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,17 @@ def page_rank_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_rank_converged(_edges(spark, data_dir), tolerance=1e-6)
 
 
+def page_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: links from the nearest front page (null if none leads there), whether it was crawled, pages linking to it."""
+    edges = materialize(_edges(spark, data_dir), "edges")
+    pages = (edges.select(F.col("src").alias("page"), F.lit(1).alias("crawled"), F.lit(0).alias("linked"))
+             .unionByName(edges.select(F.col("dst").alias("page"), F.lit(0).alias("crawled"),
+                                       (F.col("src") != F.col("dst")).cast("int").alias("linked")))
+             .groupBy("page").agg((F.max("crawled") == 1).alias("crawled"), F.sum("linked").alias("linking_pages")))
+    depths = link_depths(edges, pages.filter(F.col("page").rlike(FRONT_PAGE)))
+    return pages.join(depths, "page", "left").select(F.col("page").alias("url"), "depth", "crawled", "linking_pages")
+
+
 def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per linking page: its number of distinct out-links (self-links included).
 
@@ -129,8 +142,6 @@ deg AS (SELECT src, count(*) AS d FROM e GROUP BY src)
 SELECT e.dst AS page, sum(1.0 / deg.d) AS received FROM e JOIN deg USING (src) GROUP BY e.dst
 """
 
-PARTITION_BY_HOST_ROWS_SQL = "SELECT src_url, dst_url, crawled_at FROM page_links"
-
 
 def _rank_sql(edges: str, rounds: int, keep_all: bool, node: str = "page") -> str:
     """Unrolled rounds of the ranking rules as chained CTEs over an edge CTE ``e(src, dst)``."""

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from cairn.functions.urls import has_host, host_bucket, java_string_hash, url_host
 from cairn.operators.aggregates import finish_mean_state, mean_of, mean_state, merge_mean_states
-from cairn.operators.graph import page_rank, page_rank_converged
+from cairn.operators.graph import _Graph, page_rank, page_rank_converged
 from cairn.operators.joins import exact_lookup, parse_lookup_lines, range_lookup
 from cairn.plans import contacts, links
-from cairn.session import scratch_path
+from cairn.session import scratch_path, scratch_root, session_settings
 from oracle import data_dir, duckdb_rows
 
 
@@ -39,13 +39,12 @@ def test_exact_lookup_totals(spark):
     assert got == {"North": (2, 1), "": (7, 3)}
 
 
-@pytest.mark.parametrize("limit", [1000, 0])
-def test_range_lookup(spark, limit):
-    dim = lookup(spark, [("AFZ", "North"), ("AMZ", "South"), ("CZZ", "East")])
+def test_range_lookup(spark):
+    # The lookup's last line has an empty key, which no sign may match.
+    dim = lookup(spark, [("AFZ", "North"), ("AMZ", "South"), ("CZZ", "East"), ("", "West")])
     facts = spark.createDataFrame([(1, "AB1X"), (2, "AFZ"), (3, "AG2"), (4, "B1A"), (5, None), (6, ""), (7, "A"),
                                    (8, "AB1X")], "contact_id long, sign string")
-    got = {r.contact_id: r.country
-           for r in range_lookup(facts, "sign", dim, "country", broadcast_max_rows=limit).collect()}
+    got = {r.contact_id: r.country for r in range_lookup(facts, "sign", dim, "country").collect()}
     assert got == {1: "North", 2: "North", 3: "South", 4: "", 5: "", 6: "", 7: "North", 8: "North"}
 
 
@@ -55,8 +54,8 @@ def test_lookups_without_broadcast_match_table_results(spark):
     dim = parse_lookup_lines(spark.read.parquet(f"{folder}/callsign_lines.parquet"))
     for op in (exact_lookup, range_lookup):
         small = {r.contact_id: r.country for r in op(contacts_df, "sign", dim, "country").collect()}
-        large = {r.contact_id: r.country
-                 for r in op(contacts_df, "sign", dim, "country", broadcast_max_rows=0).collect()}
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            large = {r.contact_id: r.country for r in op(contacts_df, "sign", dim, "country").collect()}
         assert small == large and len(small) == contacts_df.count()
 
 
@@ -143,6 +142,35 @@ def test_page_rank_salts_hot_sources(spark):
     assert salted == pytest.approx(plain, rel=1e-12)
 
 
+def test_hot_sources_are_replicated_as_often_as_they_need(spark):
+    # Seven hot pages among many small ones: less than two rank rows per partition are added, and nothing is left behind.
+    pairs = [(f"hub{h}", f"p{i}") for h in range(7) for i in range(100)] + [(f"p{i}", "hub0") for i in range(100)]
+    def files():
+        return {f for f in glob.glob(f"{scratch_root(spark)}/**/*", recursive=True) if os.path.isfile(f)}
+
+    before = files()
+    graph = _Graph(edges(spark, pairs), 16)
+    sources = graph.sources()
+    added = graph.spread_ranks(sources.select(F.col("page").alias("src"))).count() - sources.count()
+    assert 7 <= added < 2 * 16
+    graph.release()
+    assert files() <= before
+
+
+def test_unsettled_ranks_are_an_error(spark):
+    g = edges(spark, [("A", "B"), ("B", "A"), ("B", "C"), ("C", "A")])
+    with pytest.raises(RuntimeError, match="not settled"):
+        page_rank_converged(g, tolerance=1e-9, max_iterations=5)
+
+
+def test_page_depth(spark, tmp_path):
+    rows = [("https://a/", "x"), ("x", "y"), ("z", "y"), ("z", "z"), ("x", "y"), ("y", "https://b:80/"), ("https://b:80/", "w")]
+    spark.createDataFrame(rows, "src_url string, dst_url string").write.parquet(str(tmp_path / "page_links.parquet"))
+    got = {r.url: (r.depth, r.crawled, r.linking_pages) for r in links.page_depth(spark, str(tmp_path)).collect()}
+    assert got == {"https://a/": (0, True, 0), "x": (1, True, 1), "y": (2, True, 2), "z": (None, True, 0),
+                   "https://b:80/": (0, True, 1), "w": (1, False, 1)}
+
+
 def test_converged_ranks_satisfy_rule(spark):
     g = edges(spark, [("A", "B"), ("A", "C"), ("B", "C"), ("C", "A"), ("D", "C"), ("C", "C"), ("B", "E")])
     ranks = {r.page: r.rank for r in page_rank_converged(g, tolerance=1e-6).collect()}
