@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.text import single_space_tokens
-from cairn.session import materialize
 
 
 def tokens(df: DataFrame, line_col: str) -> DataFrame:
@@ -25,47 +23,17 @@ def word_counts(df: DataFrame, line_col: str, drop_empty: bool = False) -> DataF
     return words.groupBy("word").agg(F.count("*").alias("count"))
 
 
-def _summaries(capacity: int):
-    """Per-partition frequent-item summary (Misra-Gries) over batches of words.
-
-    Each Arrow batch is counted exactly and folded into at most ``capacity``
-    counters; when there are more, the (capacity+1)-th largest count is taken
-    off every counter and counters at or below zero go.  A counter then
-    undercounts its word by at most (partition tokens) / (capacity + 1).  The
-    partition's token total is emitted as a row with a null word.
-    """
-    def run(batches):
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            words = batch["word"]
-            total += len(words)
-            counts = counts.add(words.value_counts(), fill_value=0)
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        out = pd.DataFrame({"word": counts.index.astype(object), "cnt": counts.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "cnt": [total]})], ignore_index=True)
-    return run
-
-
 def frequent_words(words: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Words whose share of all tokens may reach ``support``, with counts within ``error`` * N.
 
     Guarantees, with N the number of tokens: every word with count >= support*N
     is reported; no word below (support - error)*N is; every estimate is within
-    error*N/2 below the exact count.  Memory per task and the shuffled
-    summaries are bounded by the summary capacity, not by the vocabulary.
+    error*N/2 of the exact count.  Tasks keep a summary of fixed size and merge
+    them, whatever the vocabulary.
     """
-    capacity = int(math.ceil(2.0 / error))
-    summary = words.select(F.col("word").cast("string")).mapInPandas(
-        _summaries(capacity), "word string, cnt long")
-    merged = summary.groupBy("word").agg(F.sum("cnt").alias("cnt"))
-    merged = materialize(merged, "frequent-word-summaries")
-    total = merged.filter(F.col("word").isNull()).first()["cnt"] or 0
-    # Estimates undercount by at most N / (capacity + 1) <= error*N/2, so this
-    # cut keeps every word at support*N and none below (support - error)*N.
-    cut = (support - error / 2.0) * total
-    return (merged.filter(F.col("word").isNotNull() & (F.col("cnt") >= F.lit(cut)) & (F.col("cnt") > 0))
-            .select("word", F.col("cnt").alias("est_count")))
+    # A summary that tracks m items is off by at most 3.5 * 0.75 * N / m.
+    tracked = math.ceil(2 * 3.5 * 0.75 / error)
+    top = F.expr(f"approx_top_k(word, {min(tracked, math.ceil(1 / (support - error)))}, {tracked})")
+    summary = words.select(F.col("word").cast("string")).agg(top.alias("top"), F.count("*").alias("n"))
+    return (summary.select("n", F.explode("top").alias("t")).filter(F.col("t.count") >= (support - error / 2) * F.col("n"))
+            .select(F.col("t.item").alias("word"), F.col("t.count").alias("est_count")))
