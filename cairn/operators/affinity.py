@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.operators.activity import subscription_sets
@@ -26,7 +26,11 @@ FEATURES = ["log_visits", "visit_share", "log_dwell", "days", "log_user_visits",
 
 
 def affinity_features(visits: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``user_id, topic, label, visits, <features>`` for every visited or subscribed topic of profiled users."""
+    """``user_id, topic, label, visits, <features>`` for every topic that a user with a profile visited.
+
+    Subscribed topics the user never read are left out: the model scores read
+    topics only, so it learns from such pairs only.
+    """
     distinct = visits.filter(F.col("user_id").isNotNull() & F.col("topic").isNotNull()).dropDuplicates(["visit_id"])
     per_pair = distinct.groupBy("user_id", "topic").agg(
         F.count("*").alias("visits"),
@@ -36,13 +40,13 @@ def affinity_features(visits: DataFrame, profiles: DataFrame) -> DataFrame:
     subs = subscription_sets(profiles)
     subscribed = subs.select("user_id", F.explode(F.array_distinct("_topics")).alias("topic")).withColumn("label", F.lit(1.0))
     users = subs.select("user_id")
-    # One row per distinct topic string, so the whole-table window below is small.
-    popularity = subscribed.groupBy("topic").agg(F.count("*").alias("subs")).withColumn(
-        "topic_popularity", F.col("subs") / F.sum("subs").over(Window.partitionBy()))
+    popularity = (subscribed.groupBy("topic").agg(F.count("*").alias("subs"))
+                  .join(subscribed.agg(F.count("*").alias("all_subs")))
+                  .select("topic", (F.col("subs") / F.col("all_subs")).alias("topic_popularity")))
     candidates = (per_pair.join(users, "user_id")
-                  .join(subscribed, ["user_id", "topic"], "full")
+                  .join(subscribed, ["user_id", "topic"], "left")
                   .join(per_user, "user_id", "left")
-                  .join(popularity.select("topic", "topic_popularity"), "topic", "left"))
+                  .join(popularity, "topic", "left"))
     visits_n = F.coalesce(F.col("visits"), F.lit(0))
     return candidates.select(
         "user_id", "topic",
