@@ -18,12 +18,11 @@ from cairn.operators.text import tokens
 from cairn.plans.activity import VISIT_COLUMNS
 from cairn.plans.animals import repaired
 from cairn.plans.contacts import totals_by_country
-from cairn.session import scratch_path
+from cairn.session import materialize_at, remove_scratch, scratch_path
 from cairn.sources.json_lines import PEOPLE_STATUSES, classify_people
 from cairn.sources.tables import table_path
-from cairn.streaming.combine import collapse_copies
-from cairn.streaming.sinks import (append_table, batch_folder_writer, read_upsert_log, run_until_caught_up,
-                                   upsert_log)
+from cairn.streaming.sinks import (append_table, batch_folder_writer, read_output, read_upsert_log,
+                                   run_until_caught_up, upsert_log, upsert_totals)
 from cairn.streaming.sources import (CONTACTS_SCHEMA, LINES_SCHEMA, VISITS_SCHEMA, read_parquet_stream,
                                      read_whole_file_stream)
 
@@ -44,13 +43,11 @@ def visit_ingest_stream_job(spark: SparkSession, visits_path: str, output_dir: s
 
     The seen visit ids are kept in the streaming state (no watermark: no
     visit is dropped for arriving late), so copies are dropped across
-    micro-batches and restarts.  Copies inside one Arrow batch are dropped
-    before the shuffle, so a much-redelivered visit does not land whole in
-    one task.
+    micro-batches and restarts.
     """
     visits = read_parquet_stream(spark, visits_path, VISITS_SCHEMA, max_files_per_trigger)
-    append_table(collapse_copies(visits, ["visit_id"]).dropDuplicates(["visit_id"]), output_dir, checkpoint_dir)
-    return spark.read.parquet(output_dir).select(*VISIT_COLUMNS)
+    append_table(visits.dropDuplicates(["visit_id"]), output_dir, checkpoint_dir)
+    return read_output(spark, output_dir, VISITS_SCHEMA).select(*VISIT_COLUMNS)
 
 
 def visit_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,25 +56,34 @@ def visit_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------- off-topic by window
+WINDOW_PAIRS_SCHEMA = "window_start timestamp, window_end timestamp, off_topic_pairs bigint"
+
+
+def _visited_pairs(visits: DataFrame) -> DataFrame:
+    """Distinct (window, user, topic) rows of a visit stream, combined map-side, with their number of deliveries."""
+    pairs = visits.groupBy(_five_minutes().alias("w"), "user_id", "topic").agg(F.count("*").alias("deliveries"))
+    return pairs.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_id", "topic",
+                        "deliveries")
+
+
+def _off_topic_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Off-topic pairs per window; a window without any has a row with 0."""
+    return (with_subscription(pairs, profiles, how="left").groupBy("window_start", "window_end")
+            .agg(F.count_if(is_off_topic()).alias("off_topic_pairs")))
+
+
 def off_topic_stream_job(spark: SparkSession, visits_path: str, profiles: DataFrame, output_dir: str,
                          checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct off-topic pairs per five-minute window, updated as visits arrive.
 
-    Each visit is joined to the static profiles; the state keeps one entry per
-    (window, off-topic pair) plus one per window for its non-off-topic rows,
-    so redelivered copies never count twice and windows without off-topic
-    visits report 0.  No watermark: late visits always count.
+    The stream reduces visits to one row per window, user and topic; only such
+    rows meet the static profiles, when a window's row is brought up to date.
+    Redelivered copies never count twice.  No watermark: late visits always count.
     """
     visits = read_parquet_stream(spark, visits_path, VISITS_SCHEMA, max_files_per_trigger)
-    flagged = with_subscription(visits, profiles, how="left")
-    off = is_off_topic()
-    keyed = flagged.select(_five_minutes().alias("w"), F.when(off, F.col("user_id")).alias("u"),
-                           F.when(off, F.col("topic")).alias("t"))
-    counts = (collapse_copies(keyed, ["w", "u", "t"]).dropDuplicates(["w", "u", "t"]).groupBy("w")
-              .agg(F.count("u").alias("off_topic_pairs"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "off_topic_pairs"))
-    upsert_log(counts, output_dir, checkpoint_dir)
-    return read_upsert_log(spark, output_dir, ["window_start"])
+    totals = upsert_totals(_visited_pairs(visits), output_dir, checkpoint_dir, ["window_start", "window_end", "user_id", "topic"],
+                           ["window_start"], lambda pairs: _off_topic_pairs(pairs, profiles))
+    return read_upsert_log(spark, totals, ["window_start"], WINDOW_PAIRS_SCHEMA)
 
 
 def off_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,16 +103,13 @@ def off_topic_watermarked_stream_job(spark: SparkSession, visits_path: str, prof
     windows.  Windows still open when the input ends are emitted by a later run.
     """
     visits = read_parquet_stream(spark, visits_path, VISITS_SCHEMA, max_files_per_trigger)
-    timed = visits.withWatermark("ts", lateness)
-    flagged = with_subscription(timed, profiles, how="left")
-    off = is_off_topic()
-    keyed = flagged.select(_five_minutes().alias("w"), F.when(off, F.col("user_id")).alias("u"),
-                           F.when(off, F.col("topic")).alias("t"))
-    counts = (collapse_copies(keyed, ["w", "u", "t"]).dropDuplicates(["w", "u", "t"]).groupBy("w")
-              .agg(F.count("u").alias("off_topic_pairs"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "off_topic_pairs"))
-    append_table(counts, output_dir, checkpoint_dir)
-    return spark.read.parquet(output_dir)
+    closed = _visited_pairs(visits.withWatermark("ts", lateness))
+    write = batch_folder_writer(output_dir)
+    # All rows of a window close together, so one batch holds them all.
+    writer = closed.writeStream.outputMode("append").foreachBatch(
+        lambda batch, i: write(_off_topic_pairs(batch, profiles), i))
+    run_until_caught_up(spark, writer, checkpoint_dir)
+    return read_output(spark, output_dir, WINDOW_PAIRS_SCHEMA)
 
 
 def off_topic_stream_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +122,19 @@ def off_topic_stream_watermarked(spark: SparkSession, data_dir: str) -> DataFram
 def off_topic_first_seen_stream_job(spark: SparkSession, visits_path: str, profiles: DataFrame,
                                     output_dir: str, checkpoint_dir: str,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """One row per off-topic pair with its earliest visit (smallest ts, then smallest visit id)."""
+    """One row per off-topic pair with its earliest visit (smallest ts, then smallest visit id).
+
+    The stream keeps the earliest visit of every (user, topic); the rows that a
+    micro-batch changes are checked against the static profiles.
+    """
     visits = read_parquet_stream(spark, visits_path, VISITS_SCHEMA, max_files_per_trigger)
-    flagged = with_subscription(visits, profiles, how="inner").filter(is_off_topic())
-    first = (flagged.groupBy("user_id", "topic").agg(F.min(F.struct("ts", "visit_id")).alias("f"))
+    first = (visits.filter(F.col("user_id").isNotNull() & F.col("topic").isNotNull()).groupBy("user_id", "topic")
+             .agg(F.min(F.struct("ts", "visit_id")).alias("f"))
              .select("user_id", "topic", F.col("f.ts").alias("first_ts"), F.col("f.visit_id").alias("first_visit_id")))
-    upsert_log(first, output_dir, checkpoint_dir)
-    return read_upsert_log(spark, output_dir, ["user_id", "topic"])
+    upsert_log(first, output_dir, checkpoint_dir, lambda rows: with_subscription(rows, profiles, how="inner")
+               .filter(is_off_topic()).select("user_id", "topic", "first_ts", "first_visit_id"))
+    return read_upsert_log(spark, output_dir, ["user_id", "topic"],
+                           "user_id string, topic string, first_ts timestamp, first_visit_id bigint")
 
 
 def off_topic_first_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,21 +148,22 @@ def visits_per_topic_stream_job(spark: SparkSession, visits_path: str, output_di
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct visits and visitors per (five-minute window, topic).
 
-    The stream drops redelivered visit ids and keeps running visit counts per
-    (window, topic, user) in an upsert log; the per-(window, topic) report sums
-    visits and counts non-null users over that log.
+    The stream drops redelivered visit ids and counts visits per window, topic
+    and user; the output table has one row per window and topic, replaced when
+    a micro-batch changes it.
     """
     visits = read_parquet_stream(spark, visits_path, VISITS_SCHEMA, max_files_per_trigger)
-    # Only the columns the report needs go through the copy-collapsing step (it cannot prune columns itself).
     needed = visits.select("visit_id", "ts", "topic", "user_id")
-    per_user = (collapse_copies(needed, ["visit_id"]).dropDuplicates(["visit_id"]).filter(F.col("topic").isNotNull())
+    per_user = (needed.dropDuplicates(["visit_id"]).filter(F.col("topic").isNotNull())
                 .groupBy(_five_minutes().alias("w"), "topic", "user_id").agg(F.count("*").alias("visits"))
                 .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                         "topic", "user_id", "visits"))
-    upsert_log(per_user, output_dir, checkpoint_dir)
-    current = read_upsert_log(spark, output_dir, ["window_start", "topic", "user_id"])
-    return current.groupBy("window_start", "window_end", "topic").agg(
-        F.sum("visits").alias("visits"), F.count("user_id").alias("users"))
+    totals = upsert_totals(
+        per_user, output_dir, checkpoint_dir, ["window_start", "window_end", "topic", "user_id"], ["window_start", "topic"],
+        lambda rows: rows.groupBy("window_start", "window_end", "topic").agg(
+            F.sum("visits").alias("visits"), F.count("user_id").alias("users")))
+    return read_upsert_log(spark, totals, ["window_start", "topic"],
+                           "window_start timestamp, window_end timestamp, topic string, visits bigint, users bigint")
 
 
 def visits_per_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +178,7 @@ def word_count_stream_job(spark: SparkSession, lines_path: str, output_dir: str,
     lines = read_parquet_stream(spark, lines_path, LINES_SCHEMA, max_files_per_trigger)
     counts = tokens(lines, "line").groupBy("word").agg(F.count("*").alias("count"))
     upsert_log(counts, output_dir, checkpoint_dir)
-    return read_upsert_log(spark, output_dir, ["word"])
+    return read_upsert_log(spark, output_dir, ["word"], "word string, count bigint")
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +191,12 @@ def lookup_totals_stream_job(spark: SparkSession, contacts_path: str, lookup: Da
                              checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running contact totals per country, looked up against a static ``key, label`` table."""
     contacts = read_parquet_stream(spark, contacts_path, CONTACTS_SCHEMA, max_files_per_trigger)
-    labelled = exact_lookup(contacts.select("sign", "count"), "sign", lookup, "country")
+    # Stored once: every micro-batch reads it, and Spark knows its size when it picks the join.
+    table, table_dir = materialize_at(lookup, "lookup")
+    labelled = exact_lookup(contacts.select("sign", "count"), "sign", table, "country")
     upsert_log(totals_by_country(labelled), output_dir, checkpoint_dir)
-    return read_upsert_log(spark, output_dir, ["country"])
+    remove_scratch(spark, table_dir)
+    return read_upsert_log(spark, output_dir, ["country"], "country string, total bigint, contacts bigint")
 
 
 def lookup_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +228,7 @@ def json_audit_stream_job(spark: SparkSession, lines_path: str, output_dir: str,
 
     run_until_caught_up(spark, lines.writeStream.foreachBatch(per_batch), checkpoint_dir)
     statuses = spark.createDataFrame([(s,) for s in PEOPLE_STATUSES], "status string")
-    counts = spark.read.schema("status string, lines bigint").parquet(counts_dir).groupBy("status").agg(
+    counts = read_output(spark, counts_dir, "status string, lines bigint").groupBy("status").agg(
         F.sum("lines").alias("lines"))
     return statuses.join(counts, "status", "left").select("status", F.coalesce("lines", F.lit(0)).alias("lines"))
 
@@ -238,5 +251,4 @@ def csv_repair_stream_job(spark: SparkSession, landing_dir: str, output_dir: str
     write = batch_folder_writer(output_dir)
     run_until_caught_up(spark, files.writeStream.foreachBatch(lambda batch, i: write(repaired(batch), i)),
                         checkpoint_dir)
-    return (spark.read.schema("path string, record_no int, name string, favorite_animal string")
-            .parquet(output_dir))
+    return read_output(spark, output_dir, "path string, record_no int, name string, favorite_animal string")

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cairn.session import session_settings
+from cairn.session import path_exists, session_settings
 
 
 # State store that keeps state in RocksDB on executor disks (snapshots go to the
@@ -39,6 +39,13 @@ def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, checkpoin
         query.awaitTermination()
 
 
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The parquet table at ``path``; empty as long as no micro-batch has written it."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def batch_folder_writer(output_dir: str, write: Callable[[DataFrame, str], None] | None = None):
     """``foreachBatch`` function writing each micro-batch to ``output_dir/batch_id=N`` (overwrite)."""
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -50,17 +57,48 @@ def batch_folder_writer(output_dir: str, write: Callable[[DataFrame, str], None]
     return run
 
 
-def upsert_log(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
-    """Run an update-mode aggregation into an upsert log until caught up."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(batch_folder_writer(output_dir))
+def upsert_log(stream: DataFrame, output_dir: str, checkpoint_dir: str,
+               change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Run an update-mode aggregation into an upsert log until caught up; ``change`` is applied to each batch's rows."""
+    write = batch_folder_writer(output_dir)
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, i: write(change(batch), i))
     run_until_caught_up(stream.sparkSession, writer, checkpoint_dir)
 
 
-def read_upsert_log(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
-    """Current rows of an upsert log: for each key, the row of the latest micro-batch."""
-    log = spark.read.parquet(output_dir)
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_n", F.row_number().over(latest)).filter("_n = 1").drop("_n", "batch_id")
+def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key of an upsert log, the row of the latest micro-batch; combined map-side."""
+    others = [c for c in log.columns if c not in (*keys, "batch_id")]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_latest"))
+    return latest.select(*keys, *[F.col(f"_latest.{c}") for c in others])
+
+
+def read_upsert_log(spark: SparkSession, output_dir: str, keys: list[str], schema: str) -> DataFrame:
+    """Current rows of an upsert log whose columns are ``schema``; empty before the first micro-batch."""
+    log = read_output(spark, output_dir, f"{schema}, batch_id bigint")
+    columns = [c for c in log.columns if c != "batch_id"]
+    return latest_rows(log, keys).select(*columns)
+
+
+def upsert_totals(stream: DataFrame, output_dir: str, checkpoint_dir: str, keys: list[str], group: list[str],
+                  totals: Callable[[DataFrame], DataFrame]) -> str:
+    """Keep an update-mode aggregation in one upsert log and totals over groups of its rows in another.
+
+    A micro-batch changes a few groups.  Their current rows are read back from
+    the first log and summed up anew, so the totals table always holds complete
+    rows.  Returns the folder of the totals.
+    """
+    spark = stream.sparkSession
+    details, summed = output_dir + "/details", output_dir + "/totals"
+    write_details, write_totals = batch_folder_writer(details), batch_folder_writer(summed)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_details(batch, batch_id)
+        log = batch.sparkSession.read.parquet(details).filter(F.col("batch_id") <= batch_id)
+        touched = log.filter(F.col("batch_id") == batch_id).select(*group).distinct()
+        write_totals(totals(latest_rows(log.join(touched, group, "left_semi"), keys)), batch_id)
+
+    run_until_caught_up(spark, stream.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint_dir)
+    return summed
 
 
 def append_table(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> None:

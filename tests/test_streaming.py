@@ -12,7 +12,6 @@ from cairn.plans import activity, animals, contacts, words
 from cairn.session import session_settings
 from cairn.sources.json_lines import classify_people
 from cairn.streaming import jobs
-from cairn.streaming.combine import first_row_per_key
 from cairn.streaming.sources import micro_batch_bytes
 from oracle import canonical_rows, close, data_dir
 
@@ -157,14 +156,15 @@ def test_backlog_read_in_bounded_micro_batches(spark, tmp_path):
     same(got, activity.dedup_visits(spark.read.parquet(inbox)))
 
 
-def test_first_row_per_key_keeps_first_of_each_key():
-    """Made-up rows: null keys group together, a null window differs from a set one, batch order is kept."""
-    window = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    w = pa.array([{"start": 0, "end": 5}] * 4 + [None, None], window)
-    u = pa.array([None, "a", None, "a", None, "b"])
-    x = pa.array([1, 2, 3, 4, 5, 6])
-    got = first_row_per_key(pa.RecordBatch.from_arrays([w, u, x], names=["w", "u", "x"]), ["w", "u"])
-    assert got.column("x").to_pylist() == [1, 2, 5, 6]
+def test_stream_started_before_its_first_file(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    def folders(name):
+        return str(tmp_path / name), str(tmp_path / (name + "-ck"))
+    assert jobs.word_count_stream_job(spark, str(inbox), *folders("words")).count() == 0
+    assert jobs.visits_per_topic_stream_job(spark, str(inbox), *folders("topics")).count() == 0
+    counts = jobs.json_audit_stream_job(spark, str(inbox), *folders("people")).collect()
+    assert {r.status: r.lines for r in counts} == {"valid": 0, "missing_required": 0, "blank": 0, "malformed": 0}
 
 
 def test_hot_group_of_copies_ingested_once(spark, tmp_path):
