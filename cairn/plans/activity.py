@@ -8,7 +8,9 @@ The ``*_SQL`` constants state the same reports in plain SQL over tables named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.operators.activity import (is_off_topic, off_topic_totals, tumbling_window, visit_summary,
@@ -174,29 +176,38 @@ ARRIVAL_BATCH_COLUMNS = ["batch_start", "batch_end", "off_topic_pairs", "off_top
 
 def run_arrival_batches(visits: DataFrame, profiles: DataFrame, output_dir: str,
                         length: str = "5 minutes", until=None) -> DataFrame:
-    """Append one result row per unfinished arrival batch to the table at ``output_dir``.
+    """Write one result row per arrival batch to the table at ``output_dir`` and return the table.
 
     Batches are tumbling intervals of ``received_at``; each is judged on its
-    own rows only.  Batches already in the output table are skipped, so after
-    a stop the next run resumes at the first unfinished batch and repeats
-    none.  ``until`` (a timestamp) limits the run to batches that have closed
-    by then; by default every batch present in the log is processed.  All
-    pending batches are computed in one distributed job and appended in
-    batch order in a single commit, so a failed run leaves no partial batch.
+    own rows only.  The newest batch of a run may still be filling up, so the
+    next run starts with it again and replaces its row.  ``until`` (a timestamp)
+    limits the run to batches that have closed by then.
+
+    The table has one folder per day, replaced as a whole.  How far a run got
+    is noted beside the table once all its days are written: after a failure
+    the next run starts where the last complete one ended.
     """
     spark = visits.sparkSession
+    progress = output_dir.rstrip("/") + "-progress"
     pending = visits
-    if path_exists(spark, output_dir):
-        done = spark.read.parquet(output_dir).agg(F.max("batch_end").alias("m")).first()["m"]
-        if done is not None:
-            pending = pending.filter(F.col("received_at") >= F.lit(done))
+    if path_exists(spark, progress):
+        newest_day = spark.read.parquet(progress).agg(F.max("newest_day")).first()[0]
+        pending = pending.filter(F.col("received_at") >= F.timestamp_seconds(F.lit(newest_day * 86_400)))
+    if until is not None:
+        pending = pending.filter(F.col("received_at") < F.lit(until))
     report = off_topic_by_window_length(pending, profiles, length, time_col="received_at")
     report = report.select(F.col("window_start").alias("batch_start"), F.col("window_end").alias("batch_end"),
-                           "off_topic_pairs", "off_topic_visits")
+                           "off_topic_pairs", "off_topic_visits",
+                           F.expr("div(unix_seconds(window_start), 86400)").alias("day"))
     if until is not None:
         report = report.filter(F.col("batch_end") <= F.lit(until))
-    report.orderBy("batch_start").write.mode("append").parquet(output_dir)
-    return spark.read.parquet(output_dir).select(*ARRIVAL_BATCH_COLUMNS)
+    newest = Observation()
+    (report.observe(newest, F.max("day").alias("day")).repartition("day").sortWithinPartitions("batch_start")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(output_dir))
+    if newest.get["day"] is not None:
+        spark.range(1).select(F.lit(newest.get["day"]).cast("bigint").alias("newest_day")).write.mode("append").parquet(progress)
+    stored = spark.read.schema("batch_start timestamp, batch_end timestamp, off_topic_pairs bigint, off_topic_visits bigint")
+    return stored.parquet(output_dir).select(*ARRIVAL_BATCH_COLUMNS)
 
 
 def off_topic_by_arrival_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +219,7 @@ def off_topic_by_arrival_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------- visit log tables
 def dedup_visits(visits: DataFrame) -> DataFrame:
     """One row per visit id; redelivered copies are equal in every column."""
-    return visits.dropDuplicates(["visit_id"])
+    return visits.distinct()
 
 
 def visits_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,19 +309,20 @@ def approx_distinct_visitors_by_topic(spark: SparkSession, data_dir: str, lg_k:
 
 
 def approx_off_topic_pairs_by_window(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
-    """Estimated off-topic pairs per five-minute window from per-window HLL sketches."""
+    """Estimated off-topic pairs per five-minute window from per-window HLL sketches.
+
+    Tasks sketch the visits they read, so only sketches of fixed size are
+    shuffled by window, not the pairs.
+    """
     visits, profiles = _inputs(spark, data_dir)
-    summary = (visits.groupBy(tumbling_window("ts", "5 minutes").alias("w"), "user_id", "topic")
-               .agg(F.count("*").alias("rows")))
-    flagged = with_subscription(summary, profiles, how="left")
+    flagged = with_subscription(visits.select("user_id", "topic", "ts"), profiles, how="left")
     pair = F.when(is_off_topic(), F.xxhash64("user_id", "topic"))
-    counts = flagged.groupBy("w").agg(
+    counts = flagged.groupBy(tumbling_window("ts", "5 minutes").alias("w")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_k)).alias("off_topic_pairs_est"))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          "off_topic_pairs_est")
 
 
-
 def topic_affinity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each visited but unsubscribed topic of each profiled user by modelled subscription likelihood.
 
@@ -322,3 +334,127 @@ def topic_affinity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_affinity(features)
     candidates = features.filter((F.col("label") == 0.0) & (F.col("visits") > 0))
     return score(model, candidates).select("user_id", "topic", "visits", "score")
+
+
+# ------------------------------------------------------------- mean dwell time
+def store_daily_states(visits: DataFrame, states_dir: str) -> None:
+    """Store one mergeable dwell-time state per UTC arrival day and topic; days written before are replaced."""
+    day = F.expr("date_from_unix_date(int(div(unix_seconds(received_at), 86400)))")
+    distinct = dedup_visits(visits.select("visit_id", "topic", "received_at", "dwell_ms"))
+    states = mean_state(distinct.withColumn("day", day), ["day", "topic"], "dwell_ms")
+    (states.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(states_dir))
+
+
+def running_means(states: DataFrame) -> DataFrame:
+    """Merge stored daily states into each topic's state and mean up to every day."""
+    so_far = Window.partitionBy("topic").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = states.select("day", "topic", "total", "num", F.sum("total").over(so_far).alias("total_to_date"),
+                           F.sum("num").over(so_far).alias("num_to_date"))
+    return merged.withColumn("mean_to_date", F.when(F.col("num_to_date") > 0, F.col("total_to_date") / F.col("num_to_date")))
+
+
+def daily_mean_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily dwell-time states per topic, and the running means merged from them without reading visits again."""
+    states_dir = scratch_path(spark, "daily-states")
+    store_daily_states(read_table(spark, data_dir, "visits"), states_dir)
+    return running_means(spark.read.schema("topic string, total bigint, num bigint, day date").parquet(states_dir))
+
+
+DAILY_MEAN_STATES_SQL = """
+WITH d AS (SELECT DISTINCT visit_id, topic, received_at, dwell_ms FROM visits),
+s AS (SELECT CAST(received_at AS DATE) AS day, topic, CAST(coalesce(sum(dwell_ms), 0) AS BIGINT) AS total,
+             count(dwell_ms) AS num FROM d GROUP BY 1, 2),
+r AS (SELECT *, CAST(sum(total) OVER w AS BIGINT) AS total_to_date, CAST(sum(num) OVER w AS BIGINT) AS num_to_date
+      FROM s WINDOW w AS (PARTITION BY topic ORDER BY day))
+SELECT *, CASE WHEN num_to_date > 0 THEN total_to_date::DOUBLE / num_to_date END AS mean_to_date FROM r
+"""
+
+
+# ------------------------------------------------------ stored profile layout
+PROFILE_BUCKETS = 64
+
+
+def stored_profiles(spark: SparkSession, profiles: DataFrame, store_dir: str, buckets: int = PROFILE_BUCKETS) -> DataFrame:
+    """The subscription profiles as a table bucketed by user, written on first use and only read afterwards.
+
+    Joins on ``user_id`` leave a bucketed table where it is and move the other side only.
+    """
+    name = "profiles_" + hashlib.sha256(store_dir.encode()).hexdigest()[:16]
+    if not path_exists(spark, store_dir + "/_SUCCESS"):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        (profiles.select("user_id", "topics").repartition(buckets, "user_id").write.mode("overwrite")
+         .bucketBy(buckets, "user_id").sortBy("user_id").option("path", store_dir).saveAsTable(name))
+    elif not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} (user_id STRING, topics ARRAY<STRING>) USING parquet "
+                  f"CLUSTERED BY (user_id) SORTED BY (user_id) INTO {buckets} BUCKETS LOCATION '{store_dir}'")
+    return spark.table(name)
+
+
+def off_topic_arrivals(visits: DataFrame, profiles: DataFrame, length: str = "5 minutes") -> DataFrame:
+    """Distinct visits of every off-topic pair per arrival batch."""
+    summary = visit_summary(visits, tumbling_window("received_at", length).alias("w"))
+    flagged = with_subscription(summary, profiles, how="inner").filter(is_off_topic())
+    return flagged.select(F.col("w.start").alias("batch_start"), "user_id", "topic", "visits")
+
+
+def stored_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Off-topic pairs per five-minute arrival batch, against profiles laid out by user once."""
+    visits, profiles = _inputs(spark, data_dir)
+    return off_topic_arrivals(visits, stored_profiles(spark, profiles, scratch_path(spark, "profile-store")))
+
+
+STORED_PROFILE_REPORT_SQL = """
+SELECT to_timestamp(floor(epoch_us(v.received_at) / 300000000) * 300) AS batch_start, v.user_id, v.topic,
+       count(DISTINCT v.visit_id) AS visits
+FROM visits v JOIN profiles p ON v.user_id = p.user_id
+WHERE v.topic IS NOT NULL AND NOT list_contains(coalesce(p.topics, []::VARCHAR[]), v.topic)
+GROUP BY ALL
+"""
+
+
+# ------------------------------------------------------------------- sessions
+def sessions(visits: DataFrame, profiles: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """Sessions per user, cut at pauses longer than ``pause``, with their visits, topics and off-topic visits.
+
+    Visits are first cut into sessions within six-hour blocks, which spreads
+    even a very active user over many tasks.  What is left of a user, a few
+    rows per block, is then joined up where sessions go on across blocks.
+    """
+    distinct = dedup_visits(visits.filter("user_id is not null").select("visit_id", "user_id", "topic", "ts"))
+    gap = F.expr(f"interval {pause}")
+    blocked = distinct.withColumn("block", F.expr("div(unix_seconds(ts), 21600)"))
+    within = Window.partitionBy("user_id", "block").orderBy("ts", "visit_id")
+    begins = F.when(F.col("ts") > F.lag("ts").over(within) + gap, 1).otherwise(0)
+    parts = (blocked.withColumn("begins", begins).withColumn("part", F.sum("begins").over(within))
+             .groupBy("user_id", "block", "part", "topic")
+             .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count("*").alias("visits")))
+    spans = parts.groupBy("user_id", "block", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    per_user = Window.partitionBy("user_id").orderBy("start", "block", "part")
+    joined = spans.withColumn("fresh", F.when(F.col("start") > F.lag("end").over(per_user) + gap, 1).otherwise(0))
+    numbered = joined.withColumn("session", F.sum("fresh").over(per_user)).select("user_id", "block", "part", "session")
+    per_topic = (parts.join(numbered, ["user_id", "block", "part"]).groupBy("user_id", "session", "topic")
+                 .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("visits").alias("visits")))
+    flagged = with_subscription(per_topic, profiles, how="left")
+    return (flagged.groupBy("user_id", "session")
+            .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("visits").alias("visits"),
+                 F.count("topic").alias("topics"),
+                 F.coalesce(F.sum(F.when(is_off_topic(), F.col("visits"))), F.lit(0)).alias("off_topic_visits"))
+            .drop("session"))
+
+
+def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's sessions and how far they stray from the user's subscriptions."""
+    return sessions(*_inputs(spark, data_dir))
+
+
+VISIT_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT visit_id, user_id, topic, ts FROM visits WHERE user_id IS NOT NULL),
+b AS (SELECT *, CASE WHEN ts > lag(ts) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS fresh
+      FROM d WINDOW w AS (PARTITION BY user_id ORDER BY ts, visit_id)),
+s AS (SELECT *, sum(fresh) OVER (PARTITION BY user_id ORDER BY ts, visit_id ROWS UNBOUNDED PRECEDING) AS session FROM b)
+SELECT s.user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS visits, count(DISTINCT topic) AS topics,
+       count(*) FILTER (p.user_id IS NOT NULL AND topic IS NOT NULL
+                        AND NOT list_contains(coalesce(p.topics, []::VARCHAR[]), topic)) AS off_topic_visits
+FROM s LEFT JOIN profiles p ON s.user_id = p.user_id GROUP BY s.user_id, session
+"""

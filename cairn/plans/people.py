@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cairn.session import scratch_path
 from cairn.sinks.files import write_json_lines
 from cairn.sources.json_lines import classify_people
-from cairn.sources.tables import read_table, spread
+from cairn.sources.tables import read_table
 
 AUDIT_SCHEMA = "line_id bigint, name string, loves_pandas boolean, status string"
 FLAG_SCHEMA = "line_id bigint, name string, loves_pandas boolean"
@@ -37,7 +37,7 @@ def audit_people(lines: DataFrame, output_dir: str) -> dict:
 def json_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the people file; returns the written records (the counts go to a report folder)."""
     out = scratch_path(spark, "people-audit")
-    report = audit_people(spread(read_table(spark, data_dir, "people_lines")), out)
+    report = audit_people(read_table(spark, data_dir, "people_lines"), out)
     spark.createDataFrame([report]).write.json(out + "-report")
     return spark.read.schema(AUDIT_SCHEMA).json(out)
 
@@ -52,13 +52,13 @@ def pandas_lovers(lines: DataFrame) -> DataFrame:
 def json_flag_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the people who love pandas as JSON lines and return them."""
     out = scratch_path(spark, "pandas-lovers")
-    write_json_lines(pandas_lovers(spread(read_table(spark, data_dir, "people_lines"))), out)
+    write_json_lines(pandas_lovers(read_table(spark, data_dir, "people_lines")), out)
     return spark.read.schema(FLAG_SCHEMA).json(out)
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every people line with its status, name and pandas flag (blank and malformed lines included)."""
-    return classify_people(spread(read_table(spark, data_dir, "people_lines")))
+    return classify_people(read_table(spark, data_dir, "people_lines"))
 
 
 def invalid_record_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,20 +10,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the scan yields fewer splits than cores.
-
-    A table stored as one file with one row group is read by a single task;
-    spreading it lets the per-row work after the scan run on every core.  A
-    large table already has many splits and is returned unchanged, so this
-    adds a shuffle only where the input is small.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; Catalyst prunes columns and pushes filters to the scan."""
     return spark.read.parquet(table_path(data_dir, name))

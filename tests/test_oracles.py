@@ -18,6 +18,9 @@ CASES = {
     "off_topic_by_user": (activity.off_topic_by_user, activity.OFF_TOPIC_BY_USER_SQL),
     "off_topic_by_topic": (activity.off_topic_by_topic, activity.OFF_TOPIC_BY_TOPIC_SQL),
     "topic_visit_totals": (activity.topic_visit_totals, activity.TOPIC_VISIT_TOTALS_SQL),
+    "daily_mean_states": (activity.daily_mean_states, activity.DAILY_MEAN_STATES_SQL),
+    "stored_profile_report": (activity.stored_profile_report, activity.STORED_PROFILE_REPORT_SQL),
+    "visit_sessions": (activity.visit_sessions, activity.VISIT_SESSIONS_SQL),
     "visits_dedup": (activity.visits_dedup, activity.VISITS_DEDUP_SQL),
     "visit_subscription_flags": (activity.visit_subscription_flags, activity.VISIT_SUBSCRIPTION_FLAGS_SQL),
     "subscribers_per_topic": (activity.subscribers_per_topic, activity.SUBSCRIBERS_PER_TOPIC_SQL),

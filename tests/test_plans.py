@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cairn.operators.graph import _Graph, _next
 from cairn.operators.joins import exact_lookup
 from cairn.operators.layout import partition_by_key
-from cairn.plans import activity, people
+from cairn.plans import activity, contacts, people
+from cairn.session import session_settings
 from cairn.sources.json_lines import parse_statuses
 from cairn.sources.tables import read_table
 from oracle import data_dir
@@ -17,10 +18,9 @@ def plan(df) -> str:
 
 
 def test_lookup_join_broadcasts(spark):
-    dim = spark.createDataFrame([("AAZ", "North")], "key string, label string")
-    facts = spark.range(1000).select(F.concat(F.lit("AA"), (F.col("id") % 3).cast("string")).alias("sign"),
-                                     F.col("id").cast("int").alias("count"))
-    text = plan(exact_lookup(facts, "sign", dim, "country"))
+    folder = data_dir("sf0.001")
+    facts = read_table(spark, folder, "contacts").select("sign", "count")
+    text = plan(exact_lookup(facts, "sign", contacts.call_signs(spark, folder), "country"))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
@@ -58,6 +58,23 @@ def test_json_filters_stay_above_the_parse(spark):
     # A filter pushed below the parse would inline the parse into its condition and parse each line again.
     folder = data_dir("sf0.001")
     lovers = people.pandas_lovers(read_table(spark, folder, "people_lines"))
-    assert lovers._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2
+    assert lovers._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
     status = parse_statuses(read_table(spark, folder, "status_lines"))
-    assert status._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+    assert status._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
+
+
+def test_stored_profiles_stay_in_place(spark, tmp_path):
+    # The first run stores the profiles by user, the second finds them; joins move visits only, with equal results.
+    folder = data_dir("sf0.001")
+    visits, profiles = read_table(spark, folder, "visits"), read_table(spark, folder, "profiles")
+    store = str(tmp_path / "profiles")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        first = activity.off_topic_arrivals(visits, activity.stored_profiles(spark, profiles, store))
+        rows = sorted(first.collect())
+        for table in [t.name for t in spark.catalog.listTables() if t.name.startswith("profiles_")]:
+            spark.sql(f"DROP TABLE {table}")
+        again = activity.off_topic_arrivals(visits, activity.stored_profiles(spark, profiles.limit(0), store))
+        assert sorted(again.collect()) == rows
+        text = plan(again)
+        profile_side = text[text.index("Bucketed: true") - 900:text.index("Bucketed: true")]
+        assert "Exchange" not in profile_side.split("FileScan")[0].rsplit("+- Sort", 1)[-1]

@@ -122,6 +122,20 @@ def test_arrival_batches_resume(spark, tmp_path):
     assert len({r[0] for r in got}) == len(got)
 
 
+def test_open_arrival_batch_is_completed_by_the_next_run(spark, tmp_path):
+    # Made-up visits at 00:01, 00:03 and 00:07: two runs must report what one run does.
+    profiles = spark.createDataFrame([("u", [])], "user_id string, topics array<string>")
+    times = ["2026-03-02 00:01:00", "2026-03-02 00:03:00", "2026-03-02 00:07:00"]
+    visits = spark.createDataFrame([(i, "u", f"t{i}", t) for i, t in enumerate(times)],
+                                   "visit_id long, user_id string, topic string, at string")
+    visits = visits.select("visit_id", "user_id", "topic", F.to_timestamp("at").alias("received_at"))
+    once = activity.run_arrival_batches(visits, profiles, str(tmp_path / "once"))
+    activity.run_arrival_batches(visits.filter("visit_id = 0"), profiles, str(tmp_path / "twice"))
+    twice = activity.run_arrival_batches(visits, profiles, str(tmp_path / "twice"))
+    rows = sorted(once.collect())
+    assert [r.off_topic_pairs for r in rows] == [2, 1] and sorted(twice.collect()) == rows
+
+
 def test_affinity_model_held_out_accuracy(spark):
     folder = data_dir("sf0.01")
     features = affinity_features(spark.read.parquet(f"{folder}/visits.parquet"),
