@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -162,7 +163,7 @@ class Encoder:
         if ids is None:
             if len(self.remembered) >= REMEMBERED_WORDS:
                 self.remembered.clear()
-            ids = np.array(self.pieces.encode_word(word), np.int32).tobytes()
+            ids = array("i", self.pieces.encode_word(word)).tobytes()
             if len(word) <= LEXICON_WORD_CHARS:
                 self.remembered[word] = ids
         return ids
