@@ -150,20 +150,19 @@ def _shards(vectors: DataFrame) -> DataFrame:
     """``(shard, id, vector, copies, home)``: each distinct vector once per cluster it joins; ``home`` marks the nearest."""
     total = max(vectors.count(), 1)
     rate = max(SHARD_VECTORS, total // MAX_CENTRES + 1)
-    centres: dict[int, list] = {}
+    centres: dict[tuple, list] = {}
     for row in vectors.filter(F.pmod(F.xxhash64("id"), F.lit(rate)) == 0).select("label", "vector").collect():
-        centres.setdefault(row["label"], []).append(row["vector"])
-    centres = {label: _matrix(pd.Series(found)) for label, found in centres.items()}
+        centres.setdefault((row["label"], len(row["vector"])), []).append(row["vector"])
+    centres = {kind: _matrix(pd.Series(found)) for kind, found in centres.items()}
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for label, part in batch.groupby("label"):
-                unit = _matrix(part["vector"])
-                found = [c for c in [centres.get(label)] if c is not None and c.shape[1] == unit.shape[1]]
-                angles = np.arccos(np.clip(unit @ found[0].T, -1, 1)) if found else np.zeros((len(part), 1))
+            for (label, size), part in batch.groupby(["label", "size"]):
+                unit, own = _matrix(part["vector"]), centres.get((label, size))
+                angles = np.zeros((len(part), 1)) if own is None else np.arccos(np.clip(unit @ own.T, -1, 1))
                 row, cluster = np.nonzero(angles <= angles.min(axis=1, keepdims=True) + OVERLAP)
                 dealt = part.iloc[row]
-                yield pd.DataFrame({"shard": [f"{label}/{unit.shape[1]}/{c}" for c in cluster], "id": dealt["id"].values,
+                yield pd.DataFrame({"shard": [f"{label}/{size}/{c}" for c in cluster], "id": dealt["id"].values,
                                     "vector": dealt["vector"].values, "copies": dealt["copies"].values,
                                     "home": cluster == angles.argmin(axis=1)[row]})
 
