@@ -5,7 +5,8 @@ text under its own hash order and keeps them in text order, so two texts agree
 on a sketch only if they share the shingles and their order.  Texts that agree
 on any sketch are candidates.  Their similarity is the number of shingles that
 align in order, divided by all shingles of both texts (an aligned one counts
-once).
+once).  Candidates are compared in two steps: all that share a sketch with the
+smallest and largest id among them, then those not linked yet with each other.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ SIMILARITY = 0.8
 # catch them with probability 0.36, all twelve with 5 in a million.
 SKETCHES = 12
 
+# Texts of one sketch that are all compared with each other; larger groups are dealt into blocks of about this size.
+BLOCK_TEXTS = 16
+
 _ORDERS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -92,33 +96,57 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch[["a", "b"]].assign(similarity=kept)[np.array(kept) > 0]
 
 
+def _compare(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose texts are similar enough."""
+    compared = (pairs.join(rows.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+                .join(rows.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
+    return compared.mapInPandas(_verify, "a bigint, b bigint, similarity double").select("a", "b")
+
+
+def _unlinked_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs of texts in one block of a sketch's texts that are in different components so far."""
+    block = F.pmod(F.xxhash64("first", "sketch"), F.ceil(F.col("size") / BLOCK_TEXTS))
+    blocks = (members.join(components.withColumnRenamed("node", "first"), "first", "left")
+              .groupBy("sketch", "value", block.alias("block"))
+              .agg(F.collect_list(F.struct("first", F.coalesce("component", "first").alias("component"))).alias("texts")))
+    pairs = F.flatten(F.transform("texts", lambda x: F.transform(
+        F.filter("texts", lambda y: (x["first"] < y["first"]) & (x["component"] != y["component"])),
+        lambda y: F.struct(x["first"].alias("a"), y["first"].alias("b")))))
+    return blocks.select(F.explode(pairs).alias("p")).select("p.a", "p.b").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Table ``(id, class_id)``: every id with the smallest id among its near duplicates.
 
     Texts equal but for case, punctuation and spacing are settled by their
     hash.  Of the others, all that agree on a sketch are compared with the
-    smallest and the largest id among them, so a group of any size costs two
-    comparisons a member, and links are followed across sketches.  Null texts
-    and texts without words are alone in their class.  Rows with a null id are
+    smallest and the largest id among them, and links are followed across
+    sketches.  Texts that share a sketch or two but no component after that are
+    compared in blocks of about ``BLOCK_TEXTS``, so the work grows with the size
+    of a group and not with its square.  Null texts and texts without words are
+    alone in their class.  Rows with a null id are
     left out; rows that share an id share a class.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     sketched = settle(rows.mapInPandas(_sketch, "id bigint, key binary, sketches array<bigint>"), "sketches")
     texts = (sketched.filter(F.size("sketches") > 0).groupBy("key")
              .agg(F.min("id").alias("first"), F.any_value("sketches").alias("sketches")))
-    entries = texts.select("first", F.posexplode("sketches").alias("sketch", "value"))
-    centres = (entries.groupBy("sketch", "value").agg(F.min("first").alias("low"), F.max("first").alias("high"))
-               .filter("low < high"))
-    members = entries.join(centres, ["sketch", "value"])
+    # Two neighbouring sketches together make smaller groups, which are more alike.
+    both = F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), lambda i: F.xxhash64(
+        F.get("sketches", i), F.get("sketches", (i + 1) % SKETCHES)))
+    entries = texts.select("first", F.posexplode(F.concat("sketches", both)).alias("sketch", "value"))
+    groups = (entries.groupBy("sketch", "value")
+              .agg(F.min("first").alias("low"), F.max("first").alias("high"), F.count("*").alias("size")).filter("low < high"))
+    members = settle(entries.join(groups, ["sketch", "value"]), "members")
     candidates = (members.select(F.col("low").alias("a"), F.col("first").alias("b"))
                   .unionByName(members.select(F.col("first").alias("a"), F.col("high").alias("b"))))
     candidates = settle(candidates.filter("a < b").distinct(), "candidates")
-    compared = (candidates.join(rows.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-                .join(rows.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
-    links = compared.mapInPandas(_verify, "a bigint, b bigint, similarity double")
+    linked = connected_components(_compare(candidates, rows))
+    others = settle(_unlinked_pairs(members, linked).join(candidates, ["a", "b"], "left_anti"), "candidates")
+    links = linked.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(_compare(others, rows))
     same_text = (sketched.filter(F.size("sketches") > 0).join(texts.select("key", "first"), "key")
                  .filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")))
-    components = connected_components(links.select("a", "b").unionByName(same_text))
+    components = connected_components(links.unionByName(same_text))
     return (sketched.select("id").distinct().join(components.withColumnRenamed("node", "id"), "id", "left")
             .select("id", F.coalesce("component", "id").alias("class_id")))
 
