@@ -66,21 +66,19 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     """Fit on at most ``TEXTS_PER_LANGUAGE`` labelled texts of each of the ``MAX_LANGUAGES`` most common languages.
 
     The sample is picked by a hash of the id, so it doesn't depend on how the
-    rows are stored.  Executors reduce each sampled text to its n-gram bins,
-    2 kB whatever its length; only those reach the driver.  Rows with a null
+    rows are stored: of each language, about twice the texts wanted, then the
+    first ones of these.  Executors reduce each sampled text to its n-gram
+    bins, 2 kB whatever its length; only those reach the driver.  Rows with a null
     text or language are ignored; without any usable row the result is None.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     usable = rows.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    common = [r[0] for r in rows.filter("lang is not null").groupBy("lang").count()
-              .orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
+    common = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
     if not common:
         return None
-    order = F.xxhash64("id")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "id"))
-    chosen = (usable.filter(F.col("lang").isin(common)).select("id", "lang", order.alias("order"))
-              .withColumn("rank", rank).filter(F.col("rank") <= TEXTS_PER_LANGUAGE).select("id", "lang"))
-    picked = usable.join(F.broadcast(chosen), ["id", "lang"], "left_semi")
+    share = F.create_map(*[F.lit(x) for lang, count in common for x in (lang, min(1.0, 2 * TEXTS_PER_LANGUAGE / count))])
+    order = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / (1 << 40)
+    picked = usable.filter(order < F.element_at(share, F.col("lang")))
 
     def bins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -92,8 +90,9 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
             yield pd.DataFrame({"id": batch["id"], "lang": batch["lang"], "bins": packed})
 
     id_type = rows.schema["id"].dataType.simpleString()
-    sample = picked.mapInPandas(bins, f"id {id_type}, lang string, bins binary").collect()
-    sample.sort(key=lambda r: (r["lang"], hash(r["id"]), bytes(r["bins"])))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(order, "id", "bins"))
+    sample = (picked.mapInPandas(bins, f"id {id_type}, lang string, bins binary").withColumn("rank", rank)
+              .filter(F.col("rank") <= TEXTS_PER_LANGUAGE).orderBy("lang", "rank").collect())
     if not sample:
         return None
     return _solve([r["lang"] for r in sample],
