@@ -9,12 +9,14 @@ distance then decides.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.session import materialize
 from cairn.sources.tables import read_table
 
 ERROR_SHARE = 0.05
@@ -22,8 +24,8 @@ ERROR_SHARE = 0.05
 # Items shorter than this many characters are too ordinary to be evidence.
 MIN_ITEM_CHARS = 40
 
-# Characters of benchmark text searched for in one pass over the documents.
-BLOCK_CHARS = 20_000_000
+# Characters of benchmark text searched for in one pass over the documents; a task holds their automaton.
+BLOCK_CHARS = 5_000_000
 
 _MATCHES = "array<struct<item_id:bigint,distance:int,start:int>>"
 
@@ -68,12 +70,12 @@ class ItemFinder:
 
     def __init__(self, items: list[tuple[int, str]], error_share: float = ERROR_SHARE):
         self.automaton = ahocorasick.Automaton()
-        self.items = {item_id: canonical(text) for item_id, text in items}
-        self.budget = {i: int(len(text) * error_share) for i, text in self.items.items()}
+        self.items = [(item_id, canonical(text)) for item_id, text in items]
+        self.budget = [int(len(text) * error_share) for _, text in self.items]
         found: dict[str, list[tuple[int, int]]] = {}
-        for item_id, text in self.items.items():
-            for start, end in pieces(len(text), self.budget[item_id]):
-                found.setdefault(text[start:end], []).append((item_id, end))
+        for number, (_, text) in enumerate(self.items):
+            for start, end in pieces(len(text), self.budget[number]):
+                found.setdefault(text[start:end], []).append((number, end))
         for piece, owners in found.items():
             self.automaton.add_word(piece, owners)
         self.automaton.make_automaton()
@@ -85,11 +87,11 @@ class ItemFinder:
         text = canonical(text)
         places: dict[int, set[int]] = {}
         for last, owners in self.automaton.iter(text):
-            for item_id, end in owners:
-                places.setdefault(item_id, set()).add(last + 1 - end)
+            for number, end in owners:
+                places.setdefault(number, set()).add(last + 1 - end)
         matches = []
-        for item_id, starts in places.items():
-            item, budget, best = self.items[item_id], self.budget[item_id], None
+        for number, starts in places.items():
+            (item_id, item), budget, best = self.items[number], self.budget[number], None
             seen_to = -1
             for start in sorted(starts):
                 if best and best[0] == 0 or start <= seen_to:
@@ -130,20 +132,28 @@ def _search(block: list[tuple[int, str]]) -> Callable[[Column], Column]:
     return search
 
 
-def benchmark_matches(items: DataFrame, text: Column) -> Column:
-    """Array of ``(item_id, distance, start)`` for the items a text holds; empty for a null text.
+def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, item_id, distance, start)`` for every item that a document holds.
 
     ``start`` is the approximate character offset.  Items that are null or
-    shorter than ``MIN_ITEM_CHARS`` are never matched; of several texts under
-    one item id, the last of a block counts.  Documents aren't shuffled.
+    shorter than ``MIN_ITEM_CHARS`` are never matched; an item id with several
+    texts has a row for each one found.  Null texts hold nothing.  Documents
+    aren't shuffled, but read once per block of items.
     """
-    found = [_search(block)(text) for block in item_blocks(items)]
-    return F.concat(*found) if found else F.array().cast(_MATCHES)
+    found = [docs.select(F.col(id_col).alias("id"), F.explode(_search(block)(F.col(text_col))).alias("m")).select("id", "m.*")
+             for block in item_blocks(items)]
+    nothing = docs.select(F.col(id_col).alias("id"), F.explode(F.array().cast(_MATCHES)).alias("m")).select("id", "m.*")
+    return reduce(DataFrame.unionByName, found) if found else nothing
+
+
+def without_benchmark_items(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents that hold no item, by the rules of :func:`benchmark_matches`; those with a null text stay."""
+    for number, block in enumerate(item_blocks(items)):
+        docs = (materialize(docs, "clean") if number else docs).filter(F.size(_search(block)(F.col(text_col))) == 0)
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document and benchmark item found in it, with the edit distance and place."""
-    docs = read_table(spark, data_dir, "documents")
-    matches = benchmark_matches(read_table(spark, data_dir, "benchmark"), F.col("text"))
-    return (docs.select("doc_id", F.explode(matches).alias("m"))
-            .select("doc_id", "m.item_id", "m.distance", "m.start"))
+    found = benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm import decontamination, language_id, license_scan, near_dedup, passage_dedup, sentence_pieces
 from cairn.llm.line_dedup import remove_repeated_runs
+from cairn.llm.words import label_occurrences, text_shingles
 from oracle import data_dir
 
 DOCS = "doc_id bigint, text string, id string, lines int"
@@ -36,8 +37,8 @@ def test_odd_and_empty_tables(spark, rows):
     tokens = sentence_pieces.tokenize(docs).collect()
     assert len(tokens) == len(rows) and all(r.exact for r in tokens)
     items = spark.createDataFrame([(1, None), (None, "x" * 50), (2, "short")], "item_id bigint, text string")
-    found = docs.select(F.size(decontamination.benchmark_matches(items, F.col("text"))).alias("n")).collect()
-    assert all(r.n == 0 for r in found)
+    assert decontamination.benchmark_matches(docs, items).count() == 0
+    assert decontamination.without_benchmark_items(docs, items).count() == len(rows)
     languages = docs.select(language_id.predict_language(None, F.col("text"))["lang"].alias("lang")).collect()
     assert all(r.lang == "und" for r in languages)
 
@@ -96,7 +97,28 @@ def test_near_duplicates(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6}
 
 
-def test_edit_distance_and_leaks(spark):
+def test_no_near_duplicate_is_left_alone(spark):
+    """Copies of copies, each with a few changed words: nearly all groups are those that comparing all pairs gives."""
+    rng = random.Random(6)
+    texts = [[f"w{rng.randint(0, 9999)}" for _ in range(150)]]
+    for i in range(200):
+        text = list(rng.choice(texts))
+        for _ in range(rng.randint(1, 4)):
+            text[rng.randrange(len(text))] = f"x{i}"
+        texts.append(text)
+    shingles = [label_occurrences(text_shingles(" ".join(text))) for text in texts]
+    expected = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if expected[a] != expected[b] and near_dedup.aligned_similarity(shingles[a], shingles[b]):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if group == high else group for group in expected]
+    got = {r.id: r.class_id for r in near_dedup.near_duplicate_classes(table(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()}
+    assert all(expected[i] == expected[group] for i, group in got.items())
+    assert len(set(got.values())) <= len(set(expected)) * 1.05
+
+
+def test_edit_distance_and_leaks(spark, monkeypatch):
     rng = random.Random(4)
     for _ in range(200):
         pattern, text = ("".join(rng.choice("abc") for _ in range(rng.randint(1, n))) for n in (9, 20))
@@ -108,10 +130,15 @@ def test_edit_distance_and_leaks(spark):
             row = following
         assert decontamination.best_substring_distance(pattern, text)[0] == min(row)
     item = "the quick brown fox jumps over the lazy dog while nobody at all is watching it"
-    items = spark.createDataFrame([(7, item)], "item_id bigint, text string")
-    texts = [(1, "before " + item + " after"), (2, item.replace("quick", "quack").upper()), (3, item[:40]), (4, item.replace("o", "0"))]
-    found = table(spark, texts).select("doc_id", F.explode(decontamination.benchmark_matches(items, F.col("text"))).alias("m"))
-    assert {(r.doc_id, r.m.item_id, r.m.distance, r.m.start) for r in found.collect()} == {(1, 7, 0, 7), (2, 7, 1, 0)}
+    # Two texts under one id: both count.
+    items = spark.createDataFrame([(7, item), (7, item[::-1])], "item_id bigint, text string")
+    texts = [(1, "before " + item + " after"), (2, item.replace("quick", "quack").upper()), (3, item[:40]), (4, item.replace("o", "0")), (5, item[::-1]), (6, None)]
+    for block_chars in (decontamination.BLOCK_CHARS, 100):
+        monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
+        found = decontamination.benchmark_matches(table(spark, texts), items).collect()
+        assert sorted(tuple(r) for r in found) == [(1, 7, 0, 7), (2, 7, 1, 0), (5, 7, 0, 0)]
+        clean = decontamination.without_benchmark_items(table(spark, texts), items).collect()
+        assert sorted(r.doc_id for r in clean) == [3, 4, 6]
 
 
 def test_pieces_by_table_equal_pieces_by_word(spark):
