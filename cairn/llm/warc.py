@@ -8,6 +8,7 @@ from which records are put together by their stated length.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +25,8 @@ RECORD_SCHEMA = ("record_id string, type string, uri string, payload_digest stri
 BATCH_BYTES = 8_000_000
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
+_HTTP_LENGTH = re.compile(rb"^content-length:\s*(\d+)\s*$", re.I | re.M)
 
 
 def payload_digest(payload: Column) -> Column:
@@ -42,11 +44,14 @@ def _header(name: str, value: Column) -> Column:
 def write_archives(records: DataFrame, path: str) -> None:
     """Write rows of ``RECORD_SCHEMA`` as WARC files; the digest and length are those of the full payload.
 
-    A record that refers to another is written as a revisit without its payload.
+    A revisit is written without its payload.  The HTTP headers of both kinds
+    state the payload's length.
     """
+    head = F.concat(F.lit(_HTTP_HEAD), F.col("payload_bytes").cast("string"), F.lit("\r\n\r\n"))
     revisit = F.col("type") == "revisit"
-    block = F.when(revisit, F.lit(_HTTP_HEAD)).otherwise(F.concat(F.lit(_HTTP_HEAD), F.col("payload").cast("string")))
-    length = F.when(revisit, F.lit(len(_HTTP_HEAD))).otherwise(F.octet_length("payload") + len(_HTTP_HEAD))
+    stored = F.when(~revisit, F.col("payload"))
+    block = F.concat(head, F.coalesce(stored.cast("string"), F.lit("")))
+    length = F.octet_length(head) + F.coalesce(F.octet_length(stored), F.lit(0))
     record = F.concat(
         F.lit("WARC/1.1\r\n"), _header("WARC-Type", F.col("type")), _header("WARC-Record-ID", F.col("record_id")),
         _header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
@@ -92,8 +97,9 @@ def _records(lines: Iterator[tuple[str, bytes]]) -> Iterator[tuple[dict, bytes]]
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """Rows of ``RECORD_SCHEMA`` from gzip WARC files.
 
-    The length is null for revisits, which hold no payload.  With ``payloads``
-    off, payloads stay behind and only the headers' content is returned.
+    Revisits hold no payload; their length is the one that their HTTP headers
+    state, or null.  With ``payloads`` off, payloads stay behind and only the
+    headers' content is returned.
     """
     names = ["record_id", "type", "uri", "payload_digest", "payload_bytes", "refers_to", "payload"]
     types = [pa.string()] * 4 + [pa.int64(), pa.string(), pa.binary()]
@@ -104,12 +110,14 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                  for file, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
         rows, held = [], 0
         for headers, block in _records(lines):
+            size = None
             if headers.get("content-type", "").startswith("application/http"):
-                block = block.partition(b"\r\n\r\n")[2]
+                head, _, block = block.partition(b"\r\n\r\n")
+                size = _HTTP_LENGTH.search(head)
             response = headers["warc-type"] != "revisit"
             rows.append((headers["warc-record-id"], headers["warc-type"], headers.get("warc-target-uri"),
                          headers.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-                         len(block) if response else None, headers.get("warc-refers-to"),
+                         len(block) if response else size and int(size[1]), headers.get("warc-refers-to"),
                          block if response and payloads else None))
             held += len(block) * payloads + 300
             if held > BATCH_BYTES:
@@ -137,13 +145,15 @@ def resolve_revisits(headers: DataFrame, order: Column, min_bytes: int = 0) -> D
 
 
 def deduplicate_archives(spark: SparkSession, source: str, target: str, order: Column, min_bytes: int = 0) -> None:
-    """Copy archives so that each payload is stored once, with fresh headers; its other captures become revisits."""
+    """Copy archives so that each payload is stored once, with fresh headers; its other captures become revisits.
+
+    Payloads are moved once and never sorted: the small revisit rows that belong to them are hashed instead.
+    """
     revisits = resolve_revisits(read_archives(spark, source, payloads=False), order, min_bytes)
-    revisits = revisits.select("record_id", "payload_digest", "original")
-    records = read_archives(spark, source).join(revisits, ["record_id", "payload_digest"], "left")
+    records = read_archives(spark, source).join(revisits.hint("shuffle_hash"), ["record_id", "payload_digest"], "left")
     repeated = F.col("original").isNotNull()
     write_archives(records.select(
-        "record_id", F.when(repeated, F.lit("revisit")).otherwise(F.col("type")).alias("type"), "uri", "payload_digest",
+        "record_id", F.when(repeated, F.lit("revisit")).otherwise(F.col("type")).alias("type"), "uri", "payload_digest", "payload_bytes",
         F.coalesce("original", "refers_to").alias("refers_to"), F.when(~repeated, F.col("payload")).alias("payload")), target)
 
 
@@ -158,20 +168,14 @@ def capture_records(pages: DataFrame) -> DataFrame:
     return pages.select(
         F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.lit(">")).alias("record_id"),
         F.lit("response").alias("type"), F.col("url").alias("uri"), payload_digest(payload).alias("payload_digest"),
-        F.lit(None).cast("string").alias("refers_to"), payload.alias("payload"))
+        F.octet_length(payload).cast("bigint").alias("payload_bytes"), F.lit(None).cast("string").alias("refers_to"), payload.alias("payload"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, store each payload once, and report every record of the resulting archives.
-
-    A revisit gets the length of the response it refers to.
-    """
+    """Archive all pages, store each payload once, and report every record of the resulting archives."""
     captured, stored = scratch_path(spark, "captures"), scratch_path(spark, "archives")
     write_archives(capture_records(read_table(spark, data_dir, "pages")), captured)
     deduplicate_archives(spark, captured, stored, page_number(F.col("record_id")))
-    records = read_archives(spark, stored, payloads=False)
-    lengths = (records.filter("type = 'response'").groupBy("payload_digest")
-               .agg(F.max("payload_bytes").alias("full_bytes")))
-    return records.join(lengths, "payload_digest", "left").select(
-        page_number(F.col("record_id")).alias("page_id"), F.col("full_bytes").alias("payload_bytes"), "payload_digest",
+    return read_archives(spark, stored, payloads=False).select(
+        page_number(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest",
         F.col("type").alias("record_type"), page_number(F.col("refers_to")).alias("refers_to"))
