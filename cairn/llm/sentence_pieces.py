@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import sentencepiece
@@ -84,8 +85,39 @@ class Pieces:
         starts = {piece[:end]: None for piece in self.table for end in range(1, len(piece))}
         return starts | self.table
 
+    @cached_property
+    def finder(self) -> ahocorasick.Automaton:
+        """Finds all pieces within a word, by their end and then the longest first, as ``(characters, score, id)``."""
+        automaton = ahocorasick.Automaton()
+        for piece, (score, i) in self.table.items():
+            automaton.add_word(piece, (len(piece), score, i))
+        automaton.make_automaton()
+        return automaton
+
+    @cached_property
+    def characters(self) -> set[str]:
+        """The characters that are pieces."""
+        return {piece for piece in self.table if len(piece) == 1}
+
     def encode_word(self, word: str) -> list[int]:
-        """Ids on the best path through one word; of equal paths, the one found first from the left."""
+        """Ids on the best path through one word; of equal paths, the one whose last piece is longest."""
+        if not self.characters.issuperset(word):
+            return self._encode_with_bytes(word)
+        # The last entry is also entry -1: the score before the first character.
+        scores, arrivals = [-math.inf] * len(word) + [0.0], [None] * len(word)
+        for end, piece in self.finder.iter(word):
+            reached = scores[end - piece[0]] + piece[1]
+            if reached > scores[end]:
+                scores[end], arrivals[end] = reached, piece
+        path, end = [], len(word) - 1
+        while end >= 0:
+            size, _, i = arrivals[end]
+            path.append(i)
+            end -= size
+        return path[::-1]
+
+    def _encode_with_bytes(self, word: str) -> list[int]:
+        """:meth:`encode_word` for any word: characters without a piece become bytes."""
         lookup, size = self.beginnings.get, len(word)
         scores, arrivals = [0.0] + [None] * size, [(0, 0)] * (size + 1)
         for start in range(size):
