@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.components import connected_components
@@ -34,6 +34,9 @@ SKETCHES = 12
 # Texts of one sketch that are all compared with each other; larger groups are dealt into blocks of about this size.
 BLOCK_TEXTS = 16
 
+# What a text's row says of its set of shingles.
+OUTLINE = ["shingles", "bits_1", "bits_2"]
+
 _ORDERS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -51,6 +54,23 @@ def order_sketches(shingles: np.ndarray) -> list[int]:
     return found
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """A set of shingles as 128 bits in two integers; every shingle sets one bit."""
+    marked = np.zeros(128, np.uint8)
+    marked[shingles >> np.uint64(57)] = 1
+    return np.packbits(marked).view(np.int64)
+
+
+def may_be_similar(x: Column, y: Column, least: float = SIMILARITY) -> Column:
+    """False only for texts that are surely less similar than ``least``.
+
+    Each bit in which two outlines differ stands for a shingle that one text has
+    and the other lacks, and similar texts have few of those.
+    """
+    unshared = F.bit_count(x["bits_1"].bitwiseXOR(y["bits_1"])) + F.bit_count(x["bits_2"].bitwiseXOR(y["bits_2"]))
+    return unshared * (1 + least) <= (x["shingles"] + y["shingles"]) * (1 - least) + 1e-6
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Similarity of two labelled shingle sequences, or 0 when it is below ``least``.
 
@@ -78,12 +98,15 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        keys, sketches = [], []
+        keys, sketches, sizes, outlines = [], [], [], []
         for text in batch["text"]:
             shingles = label_occurrences(text_shingles(text))
             keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
             sketches.append(order_sketches(shingles))
-        yield pd.DataFrame({"id": batch["id"], "key": keys, "sketches": sketches})
+            sizes.append(len(shingles))
+            outlines.append(outline(shingles))
+        bits = np.array(outlines, np.int64).reshape(-1, 2)
+        yield pd.DataFrame({"id": batch["id"], "key": keys, "sketches": sketches, "shingles": sizes, "bits_1": bits[:, 0], "bits_2": bits[:, 1]})
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,13 +127,13 @@ def _compare(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _unlinked_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of texts in one block of a sketch's texts that are in different components so far."""
+    """Pairs of texts in one block of a sketch's texts that are in different components so far and may be similar."""
     block = F.pmod(F.xxhash64("first", "sketch"), F.ceil(F.col("size") / BLOCK_TEXTS))
     blocks = (members.join(components.withColumnRenamed("node", "first"), "first", "left")
               .groupBy("sketch", "value", block.alias("block"))
-              .agg(F.collect_list(F.struct("first", F.coalesce("component", "first").alias("component"))).alias("texts")))
+              .agg(F.collect_list(F.struct("first", F.coalesce("component", "first").alias("component"), *OUTLINE)).alias("texts")))
     pairs = F.flatten(F.transform("texts", lambda x: F.transform(
-        F.filter("texts", lambda y: (x["first"] < y["first"]) & (x["component"] != y["component"])),
+        F.filter("texts", lambda y: (x["first"] < y["first"]) & (x["component"] != y["component"]) & may_be_similar(x, y)),
         lambda y: F.struct(x["first"].alias("a"), y["first"].alias("b")))))
     return blocks.select(F.explode(pairs).alias("p")).select("p.a", "p.b").distinct()
 
@@ -123,18 +146,20 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     smallest and the largest id among them, and links are followed across
     sketches.  Texts that share a sketch or two but no component after that are
     compared in blocks of about ``BLOCK_TEXTS``, so the work grows with the size
-    of a group and not with its square.  Null texts and texts without words are
+    of a group and not with its square; pairs whose outlines rule out enough
+    similarity are never read again.  Null texts and texts without words are
     alone in their class.  Rows with a null id are
     left out; rows that share an id share a class.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
-    sketched = settle(rows.mapInPandas(_sketch, "id bigint, key binary, sketches array<bigint>"), "sketches")
+    sketched = settle(rows.mapInPandas(_sketch, "id bigint, key binary, sketches array<bigint>, shingles int, bits_1 bigint, bits_2 bigint"),
+                      "sketches")
     texts = (sketched.filter(F.size("sketches") > 0).groupBy("key")
-             .agg(F.min("id").alias("first"), F.any_value("sketches").alias("sketches")))
+             .agg(F.min("id").alias("first"), *[F.any_value(c).alias(c) for c in ["sketches", *OUTLINE]]))
     # Two neighbouring sketches together make smaller groups, which are more alike.
     both = F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), lambda i: F.xxhash64(
         F.get("sketches", i), F.get("sketches", (i + 1) % SKETCHES)))
-    entries = texts.select("first", F.posexplode(F.concat("sketches", both)).alias("sketch", "value"))
+    entries = texts.select("first", *OUTLINE, F.posexplode(F.concat("sketches", both)).alias("sketch", "value"))
     groups = (entries.groupBy("sketch", "value")
               .agg(F.min("first").alias("low"), F.max("first").alias("high"), F.count("*").alias("size")).filter("low < high"))
     members = settle(entries.join(groups, ["sketch", "value"]), "members")

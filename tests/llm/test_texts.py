@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,3 +155,16 @@ def test_license_notices(spark):
              (3, "licensed under nothing in particular")]
     found = {(r.id, r.license) for r in license_scan.license_mentions(table(spark, texts)).collect()}
     assert found == {(1, "CC-BY-NC-4.0"), (2, "MIT")}
+
+
+def test_outlines_never_rule_out_similar_texts(spark):
+    rng, rows = np.random.default_rng(3), []
+    for i in range(600):
+        a = np.unique(rng.integers(0, 2**64, rng.integers(1, 300), dtype=np.uint64))
+        b = np.concatenate([a[rng.random(len(a)) > rng.choice([0, 0.05, 0.1, 0.3])], rng.integers(0, 2**64, len(a) // 10 * (i % 3), dtype=np.uint64)])
+        outlines = [(len(x), *near_dedup.outline(x).tolist()) for x in (a, b)]
+        rows.append((*outlines, near_dedup.aligned_similarity(a, b) > 0))
+    text = "struct<shingles:int,bits_1:bigint,bits_2:bigint>"
+    table = spark.createDataFrame(rows, f"x {text}, y {text}, similar boolean")
+    counts = {tuple(r)[:2]: r["count"] for r in table.groupBy("similar", near_dedup.may_be_similar(F.col("x"), F.col("y"))).count().collect()}
+    assert (True, False) not in counts and {(True, True), (False, False)} <= counts.keys()
