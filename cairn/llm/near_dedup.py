@@ -35,7 +35,8 @@ SKETCHES = 12
 BLOCK_TEXTS = 16
 
 # What a text's row says of its set of shingles.
-OUTLINE = ["shingles", "bits_1", "bits_2"]
+BITS = [f"bits_{i}" for i in range(8)]
+OUTLINE = ["shingles", *BITS]
 
 _ORDERS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -55,9 +56,9 @@ def order_sketches(shingles: np.ndarray) -> list[int]:
 
 
 def outline(shingles: np.ndarray) -> np.ndarray:
-    """A set of shingles as 128 bits in two integers; every shingle sets one bit."""
-    marked = np.zeros(128, np.uint8)
-    marked[shingles >> np.uint64(57)] = 1
+    """A set of shingles as 512 bits in eight integers; every shingle sets one bit."""
+    marked = np.zeros(64 * len(BITS), np.uint8)
+    marked[shingles >> np.uint64(55)] = 1
     return np.packbits(marked).view(np.int64)
 
 
@@ -67,7 +68,7 @@ def may_be_similar(x: Column, y: Column, least: float = SIMILARITY) -> Column:
     Each bit in which two outlines differ stands for a shingle that one text has
     and the other lacks, and similar texts have few of those.
     """
-    unshared = F.bit_count(x["bits_1"].bitwiseXOR(y["bits_1"])) + F.bit_count(x["bits_2"].bitwiseXOR(y["bits_2"]))
+    unshared = sum(F.bit_count(x[bits].bitwiseXOR(y[bits])) for bits in BITS)
     return unshared * (1 + least) <= (x["shingles"] + y["shingles"]) * (1 - least) + 1e-6
 
 
@@ -105,8 +106,8 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sketches.append(order_sketches(shingles))
             sizes.append(len(shingles))
             outlines.append(outline(shingles))
-        bits = np.array(outlines, np.int64).reshape(-1, 2)
-        yield pd.DataFrame({"id": batch["id"], "key": keys, "sketches": sketches, "shingles": sizes, "bits_1": bits[:, 0], "bits_2": bits[:, 1]})
+        bits = np.array(outlines, np.int64).reshape(-1, len(BITS))
+        yield pd.DataFrame({"id": batch["id"], "key": keys, "sketches": sketches, "shingles": sizes, **dict(zip(BITS, bits.T))})
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -152,8 +153,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     left out; rows that share an id share a class.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
-    sketched = settle(rows.mapInPandas(_sketch, "id bigint, key binary, sketches array<bigint>, shingles int, bits_1 bigint, bits_2 bigint"),
-                      "sketches")
+    fields = "id bigint, key binary, sketches array<bigint>, shingles int, " + ", ".join(f"{bits} bigint" for bits in BITS)
+    sketched = settle(rows.mapInPandas(_sketch, fields), "sketches")
     texts = (sketched.filter(F.size("sketches") > 0).groupBy("key")
              .agg(F.min("id").alias("first"), *[F.any_value(c).alias(c) for c in ["sketches", *OUTLINE]]))
     # Two neighbouring sketches together make smaller groups, which are more alike.

@@ -164,7 +164,7 @@ def test_outlines_never_rule_out_similar_texts(spark):
         b = np.concatenate([a[rng.random(len(a)) > rng.choice([0, 0.05, 0.1, 0.3])], rng.integers(0, 2**64, len(a) // 10 * (i % 3), dtype=np.uint64)])
         outlines = [(len(x), *near_dedup.outline(x).tolist()) for x in (a, b)]
         rows.append((*outlines, near_dedup.aligned_similarity(a, b) > 0))
-    text = "struct<shingles:int,bits_1:bigint,bits_2:bigint>"
+    text = "struct<shingles:int," + ",".join(f"{bits}:bigint" for bits in near_dedup.BITS) + ">"
     table = spark.createDataFrame(rows, f"x {text}, y {text}, similar boolean")
     counts = {tuple(r)[:2]: r["count"] for r in table.groupBy("similar", near_dedup.may_be_similar(F.col("x"), F.col("y"))).count().collect()}
     assert (True, False) not in counts and {(True, True), (False, False)} <= counts.keys()
