@@ -6,7 +6,7 @@ on a sketch only if they share the shingles and their order.  Texts that agree
 on any sketch are candidates.  Their similarity is the number of shingles that
 align in order, divided by all shingles of both texts (an aligned one counts
 once).  Candidates are compared in two steps: all that share a sketch with the
-smallest and largest id among them, then those not linked yet with each other.
+smallest and largest id among them, then all pairs not connected by that.
 """
 
 from __future__ import annotations
@@ -31,8 +31,11 @@ SIMILARITY = 0.8
 # catch them with probability 0.36, all twelve with 5 in a million.
 SKETCHES = 12
 
-# Texts of one sketch that are all compared with each other; larger groups are dealt into blocks of about this size.
-BLOCK_TEXTS = 16
+# Texts of one sketch are compared block against block; a task holds two blocks of about this size.
+BLOCK_TEXTS = 512
+
+# Shingles whose occurrences are multiplied at once.
+_COLUMNS = 4096
 
 # What a text's row says of its set of shingles.
 BITS = [f"bits_{i}" for i in range(8)]
@@ -97,12 +100,16 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return similarity if similarity >= least else 0.0
 
 
+def _key(shingles: bytes) -> bytes:
+    return hashlib.blake2b(shingles, digest_size=16).digest()
+
+
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keys, sketches, sizes, outlines = [], [], [], []
         for text in batch["text"]:
             shingles = label_occurrences(text_shingles(text))
-            keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
+            keys.append(_key(shingles.tobytes()))
             sketches.append(order_sketches(shingles))
             sizes.append(len(shingles))
             outlines.append(outline(shingles))
@@ -127,16 +134,93 @@ def _compare(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return compared.mapInPandas(_verify, "a bigint, b bigint, similarity double").select("a", "b")
 
 
-def _unlinked_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of texts in one block of a sketch's texts that are in different components so far and may be similar."""
-    block = F.pmod(F.xxhash64("first", "sketch"), F.ceil(F.col("size") / BLOCK_TEXTS))
-    blocks = (members.join(components.withColumnRenamed("node", "first"), "first", "left")
-              .groupBy("sketch", "value", block.alias("block"))
-              .agg(F.collect_list(F.struct("first", F.coalesce("component", "first").alias("component"), *OUTLINE)).alias("texts")))
-    pairs = F.flatten(F.transform("texts", lambda x: F.transform(
-        F.filter("texts", lambda y: (x["first"] < y["first"]) & (x["component"] != y["component"]) & may_be_similar(x, y)),
-        lambda y: F.struct(x["first"].alias("a"), y["first"].alias("b")))))
-    return blocks.select(F.explode(pairs).alias("p")).select("p.a", "p.b").distinct()
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each text of one list shares with each of another; no text repeats a shingle."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    counts = np.zeros((len(left), len(right)), np.float32)
+    places = []
+    for texts in (left, right):
+        row, flat = np.repeat(np.arange(len(texts)), [len(text) for text in texts]), np.concatenate(texts)
+        column = np.searchsorted(shared, flat)
+        known = column < len(shared)
+        known[known] = shared[column[known]] == flat[known]
+        order = np.argsort(column[known], kind="stable")
+        places.append((row[known][order], column[known][order]))
+    for start in range(0, len(shared), _COLUMNS):
+        width, tables = min(_COLUMNS, len(shared) - start), []
+        for texts, (row, column) in zip((left, right), places):
+            part = slice(*np.searchsorted(column, [start, start + width]))
+            tables.append(np.zeros((len(texts), width), np.float32))
+            tables[-1][row[part], column[part] - start] = 1
+        counts += tables[0] @ tables[1].T
+    return counts
+
+
+def _link_blocks(texts: pd.DataFrame) -> pd.DataFrame:
+    """Links that connect the components of two blocks of a sketch's texts; what is connected already is skipped."""
+    left, right = texts[texts["asks"]], texts[~texts["asks"]]
+    if left.empty or right.empty:
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    a, b = ([np.frombuffer(x, np.uint64) for x in side["words"]] for side in (left, right))
+    ids_a, ids_b = left["first"].to_numpy(), right["first"].to_numpy()
+    common, total = shared_shingles(a, b), np.add.outer([len(x) for x in a], [len(x) for x in b])
+    wanted = (common >= SIMILARITY * (total - common) - 1e-3) & np.not_equal.outer(left["component"].to_numpy(), right["component"].to_numpy())
+    # Two texts that both ask meet twice, and texts that share several sketches meet in each: once is enough.
+    wanted &= ~right["apart"].to_numpy() | np.less.outer(ids_a, ids_b)
+    sketches_a, sketches_b = (np.array(side["sketches"].tolist()) for side in (left, right))
+    for earlier in range(int(texts["sketch"].iloc[0])):
+        wanted &= np.not_equal.outer(sketches_a[:, earlier], sketches_b[:, earlier])
+    x, y = np.nonzero(wanted)
+    order = np.argsort(-common[x, y] / total[x, y], kind="stable")
+    roots: dict[int, int] = {}
+
+    def root(component: int) -> int:
+        while (above := roots.get(component, component)) != component:
+            roots[component] = component = roots.get(above, above)
+        return component
+
+    links, parts_a, parts_b = [], left["component"].tolist(), right["component"].tolist()
+    for i, j in zip(x[order].tolist(), y[order].tolist()):
+        one, other = root(parts_a[i]), root(parts_b[j])
+        if one != other and aligned_similarity(a[i], b[j]):
+            roots[one] = other
+            links.append((ids_a[i], ids_b[j]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        words = [label_occurrences(text_shingles(text)).tobytes() for text in batch["text"]]
+        yield pd.DataFrame({"first": batch["id"], "key": [_key(x) for x in words], "words": words})
+
+
+def _remaining_links(members: DataFrame, components: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between all components that similar texts of a common sketch connect.
+
+    In every group, the texts outside its largest component ask all texts of
+    the group, block against block.
+    """
+    group = ["sketch", "value"]
+    placed = (members.filter((F.col("sketch") < SKETCHES) & (F.col("size") > 2)).select(*group, "first")
+              .join(components.withColumnRenamed("node", "first"), "first", "left")
+              .withColumn("component", F.coalesce("component", "first")))
+    sizes = (placed.groupBy(*group, "component").count().groupBy(*group)
+             .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size")).filter("size > main.count"))
+    blocks, asking = F.ceil(F.col("size") / BLOCK_TEXTS), F.ceil((F.col("size") - F.col("main.count")) / BLOCK_TEXTS)
+    spread = placed.join(sizes, group).select(
+        *group, "first", "component", (F.col("component") != F.col("main.component")).alias("apart"), blocks.alias("blocks"),
+        asking.alias("asking"), F.pmod(F.xxhash64("first", "sketch"), blocks).alias("block"),
+        F.pmod(F.xxhash64("first", "sketch"), asking).alias("asking_block"))
+    spread = settle(spread, "apart")
+    kept = [*group, "first", "component", "apart"]
+    asked = spread.select(*kept, F.lit(False).alias("asks"), "block", F.explode(F.sequence(F.lit(0), F.col("asking") - 1)).alias("asking_block"))
+    asks = spread.filter("apart").select(*kept, F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+                                         "asking_block")
+    needed = rows.join(spread.select(F.col("first").alias("id")), "id", "left_semi").distinct()
+    words = (needed.mapInPandas(_shingle, "first bigint, key binary, words binary")
+             .join(texts.select("first", "key", "sketches"), ["first", "key"]).drop("key"))
+    return (asked.unionByName(asks).join(words, "first").groupBy(*group, "block", "asking_block")
+            .applyInPandas(_link_blocks, "a bigint, b bigint").distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -145,11 +229,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Texts equal but for case, punctuation and spacing are settled by their
     hash.  Of the others, all that agree on a sketch are compared with the
     smallest and the largest id among them, and links are followed across
-    sketches.  Texts that share a sketch or two but no component after that are
-    compared in blocks of about ``BLOCK_TEXTS``, so the work grows with the size
-    of a group and not with its square; pairs whose outlines rule out enough
-    similarity are never read again.  Null texts and texts without words are
-    alone in their class.  Rows with a null id are
+    sketches.  Where texts of a sketch are in several components after that,
+    those outside the largest one are compared with all others, so the classes
+    are the same as if all pairs that share a sketch were compared.  Null texts
+    and texts without words are alone in their class.  Rows with a null id are
     left out; rows that share an id share a class.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
@@ -161,15 +244,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     both = F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), lambda i: F.xxhash64(
         F.get("sketches", i), F.get("sketches", (i + 1) % SKETCHES)))
     entries = texts.select("first", *OUTLINE, F.posexplode(F.concat("sketches", both)).alias("sketch", "value"))
+    text = F.struct("first", *OUTLINE)
     groups = (entries.groupBy("sketch", "value")
-              .agg(F.min("first").alias("low"), F.max("first").alias("high"), F.count("*").alias("size")).filter("low < high"))
-    members = settle(entries.join(groups, ["sketch", "value"]), "members")
-    candidates = (members.select(F.col("low").alias("a"), F.col("first").alias("b"))
-                  .unionByName(members.select(F.col("first").alias("a"), F.col("high").alias("b"))))
-    candidates = settle(candidates.filter("a < b").distinct(), "candidates")
+              .agg(F.min(text).alias("low"), F.max(text).alias("high"), F.count("*").alias("size")).filter("low.first < high.first"))
+    members = settle(entries.join(groups, ["sketch", "value"]).select(
+        "sketch", "value", "size", text.alias("text"), "low", "high"), "members")
+    pairs = members.select(F.col("low").alias("x"), F.col("text").alias("y")).unionByName(
+        members.select(F.col("text").alias("x"), F.col("high").alias("y")))
+    candidates = settle(pairs.filter((F.col("x.first") < F.col("y.first")) & may_be_similar(F.col("x"), F.col("y")))
+                        .select(F.col("x.first").alias("a"), F.col("y.first").alias("b")).distinct(), "candidates")
     linked = connected_components(_compare(candidates, rows))
-    others = settle(_unlinked_pairs(members, linked).join(candidates, ["a", "b"], "left_anti"), "candidates")
-    links = linked.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(_compare(others, rows))
+    others = _remaining_links(members.select("sketch", "value", "size", "text.first"), linked, texts, rows)
+    links = linked.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(others)
     same_text = (sketched.filter(F.size("sketches") > 0).join(texts.select("key", "first"), "key")
                  .filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")))
     components = connected_components(links.unionByName(same_text))

@@ -119,6 +119,19 @@ def test_no_near_duplicate_is_left_alone(spark):
     assert len(set(got.values())) <= len(set(expected)) * 1.05
 
 
+def test_copies_follow_an_original_of_any_id(spark, monkeypatch):
+    """Copies that resemble the original more than each other, and the original has an id in the middle."""
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(150)]
+    texts = [list(original) for _ in range(250)]
+    for i, text in enumerate(texts):
+        for _ in range(rng.choice([2, 3]) if i != 120 else 0):
+            text[rng.randrange(len(text))] = f"x{i}"
+    docs = table(spark, [(i, " ".join(text)) for i, text in enumerate(texts)])
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 60)
+    assert {r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()} == {0}
+
+
 def test_edit_distance_and_leaks(spark, monkeypatch):
     rng = random.Random(4)
     for _ in range(200):
