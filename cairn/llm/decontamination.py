@@ -92,7 +92,8 @@ class ItemFinder:
         matches = []
         for number, starts in places.items():
             (item_id, item), budget, best = self.items[number], self.budget[number], None
-            seen_to = -1
+            # An item that lacks its first characters at the start of a text would start before it.
+            seen_to = -len(item) - 1
             for start in sorted(starts):
                 if best and best[0] == 0 or start <= seen_to:
                     continue

@@ -155,6 +155,14 @@ def test_edit_distance_and_leaks(spark, monkeypatch):
         assert sorted(r.doc_id for r in clean) == [3, 4, 6]
 
 
+def test_items_cut_off_at_the_start_of_a_text():
+    item = "the quick brown fox jumps over the lazy dog while nobody at all is watching it"
+    finder = decontamination.ItemFinder([(7, item)])
+    for missing in range(4):
+        assert finder.find(item[missing:] + " and more") == [{"item_id": 7, "distance": missing, "start": 0}]
+    assert finder.find(item[4:] + " and more") == []
+
+
 def test_pieces_by_table_equal_pieces_by_word(spark):
     pieces = sentence_pieces.Pieces.load(sentence_pieces.default_model())
     words = [" the", " Überraschung", " 漢字x", "\n", "   indented", " a▁b", " zzzzqqq***"]
