@@ -44,6 +44,9 @@ FURNITURE_NAMES = re.compile(
     r"recommend\w*|related|replies|responses|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article\w*|body-?text|entry|main|post|story)(?:$|[\s_-])", re.I)
 
+# Names such as has-sidebar, layout-no-ads or comments-open tell what a page has or lacks, not what the element is.
+_STATES = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*|\S+[_-](?:open|opened|closed|enabled|disabled)(?!\S)", re.I)
+
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>|<[!?][^>]*+>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -52,7 +55,9 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|di
 def _marks(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
     """Whether an element is furniture, and whether it marks the main text."""
     names = " ".join(value.strip("\"'") for value in _NAMES.findall(attributes)) if attributes else ""
-    furniture = (name in FURNITURE or name == "header" and not in_article or bool(names and FURNITURE_NAMES.search(names))
+    names = _STATES.sub(" ", names)
+    furniture = (name in FURNITURE or name == "header" and not in_article
+                 or name not in ARTICLE and bool(names and FURNITURE_NAMES.search(names))
                  or bool(attributes and _HIDDEN.search(attributes)))
     return furniture, name in ARTICLE or not furniture and bool(names and ARTICLE_NAMES.search(names))
 

@@ -21,6 +21,9 @@ BLOCKS = [
     (33, 0.1, 40, 0.0, 5, 1.0, 0, 0, 1), (9, 0.0, 45, 0.0, 52, 0.0, 0, 0, 1), (7, 0.0, 38, 0.0, 41, 0.0, 0, 0, 1),
     (10, 0.0, 64, 0.0, 28, 0.0, 0, 0, 1), (25, 0.0, 30, 0.0, 70, 0.0, 0, 0, 1), (22, 0.05, 6, 0.0, 44, 0.0, 0, 0, 1),
     (8, 0.0, 2, 1.0, 58, 0.0, 0, 0, 1), (6, 0.0, 3, 1.0, 47, 0.05, 0, 0, 1), (18, 0.0, 26, 0.0, 19, 0.0, 0, 0, 1),
+    # within wrappers that only mention furniture (has-sidebar, comments-open), unmarked or marked as main text
+    (11, 0.0, 2, 1.0, 53, 0.0, 0, 0, 1), (53, 0.0, 11, 0.0, 36, 0.05, 0, 0, 1), (36, 0.05, 53, 0.0, 2, 1.0, 0, 0, 1),
+    (7, 0.0, 1, 1.0, 49, 0.0, 0, 1, 1), (49, 0.0, 7, 0.0, 3, 0.0, 0, 1, 1), (3, 0.0, 49, 0.0, 4, 1.0, 0, 1, 1),
     # ... and menus, labels and link lists are short or full of links
     (1, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0), (2, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0), (3, 1.0, 2, 1.0, 8, 0.0, 0, 0, 0),
     (4, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0), (20, 0.9, 50, 0.0, 18, 1.0, 0, 0, 0), (18, 1.0, 20, 0.9, 22, 0.8, 0, 0, 0),

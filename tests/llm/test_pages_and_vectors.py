@@ -21,6 +21,16 @@ def test_main_text(spark):
     assert got[1] == "A & B\nFirst line goes on.\nYes." and got[2] == got[3] == ""
 
 
+def test_wrappers_that_only_mention_furniture(spark):
+    text = "This paragraph is the article, and it is long enough to be told from a menu by its words alone, whatever surrounds it."
+    wrappers = ["div class='has-sidebar'", "div class='content with-sidebar'", "div class=no-sidebar", "div class='layout-no-ads'",
+                "div class='post comments-open'", "main class='sidebar'", "article class='post related'"]
+    pages = [f"<{w}><p>{text}</p><p>{text}</p><div class='sidebar'><p>{text[:60]}</p></div></{w.split()[0]}>" for w in wrappers]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")
+    found = html_text.main_text(html_text.page_blocks(F.col("html")), html_text.article_classifier(spark))
+    assert {r.page_id: r.text for r in rows.select("page_id", found.alias("text")).collect()} == dict.fromkeys(range(len(pages)), f"{text}\n{text}")
+
+
 def test_archives_round_trip(spark, tmp_path):
     # Payloads with line ends of all kinds, text that looks like a record, and copies.
     html = ["a\r\n\r\nb\n", "WARC/1.1\r\nWARC-Type: response\r\n\r\n", "", None, "é" * 1000, "a\r\n\r\nb\n", "\r\n", "a\r\n\r\nb\n"]
