@@ -4,6 +4,7 @@ Every window of consecutive lines is filed under its smallest line hash, its
 fingerprint.  Two equal windows have the same fingerprint, wherever they stand,
 so only windows whose fingerprint occurs in several places need a comparison.
 Comparing all windows around a shared line extends the match both ways.
+Single lines are a run of their own if they are long or stand in many documents.
 """
 
 from __future__ import annotations
@@ -16,6 +17,23 @@ from cairn.sources.tables import read_table
 # Shortest run, in non-blank lines, whose repetitions are removed.
 MIN_RUN = 2
 
+# A single line is removed too if it has this many characters, or letters or digits and a place in this many documents.
+LONE_CHARS = 50
+LONE_DOCUMENTS = 100
+
+
+def _lone_lines(docs: DataFrame, place: list[str]) -> DataFrame:
+    """``(*place, numbers)``: the later places of single lines that are long or common."""
+    lines = docs.select(*place, F.explode("l").alias("l")).select(*place, "l.*").filter("long or worded")
+    spot = F.struct(*place, "line")
+    again = (lines.groupBy("hash").agg(F.min(spot).alias("first"), F.max(spot).alias("last"), F.max("long").alias("enough"), F.count("*").alias("times"))
+             .filter((F.col("first") != F.col("last")) & (F.col("enough") | (F.col("times") >= LONE_DOCUMENTS))))
+    found = lines.select(*place, "line", "hash").join(again.select("hash", "first", "enough"), "hash")
+    common = (found.filter(~F.col("enough")).select("hash", *place).distinct().groupBy("hash").count()
+              .filter(F.col("count") >= LONE_DOCUMENTS).select("hash", F.lit(True).alias("common")))
+    later = found.filter(spot > F.col("first")).join(common, "hash", "left").filter("enough or common")
+    return later.select(*place, F.array("line").alias("numbers"))
+
 
 def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """``(id, text_hash, lines)``: per document, the numbers of its lines within a run seen earlier.
@@ -26,8 +44,11 @@ def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     place = ["id", "text_hash"]
     trimmed = F.transform("lines", lambda line, i: F.struct(i.alias("line"), F.trim(F.regexp_replace(line, "[\t\r]", " ")).alias("text")))
     hashed = F.transform(F.filter(trimmed, lambda x: x["text"] != ""),
-                         lambda x: F.struct(x["line"].alias("line"), F.xxhash64(x["text"]).alias("hash")))
-    full = docs.select(*place, hashed.alias("l")).filter(F.size("l") >= min_run)
+                         lambda x: F.struct(x["line"].alias("line"), F.xxhash64(x["text"]).alias("hash"),
+                                            (F.char_length(x["text"]) >= LONE_CHARS).alias("long"),
+                                            x["text"].rlike(r"[\p{L}\p{N}]").alias("worded")))
+    filled = docs.select(*place, hashed.alias("l"))
+    full = filled.filter(F.size("l") >= min_run)
     shifted = [F.slice("l", F.lit(i + 1), F.size("l") - (min_run - 1)).alias(f"l{i}") for i in range(min_run)]
     steps = [F.col(f"w.l{i}") for i in range(min_run)]
     windows = (full.select(*place, *shifted)
@@ -44,6 +65,7 @@ def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     spot = F.struct(*place, F.col("numbers")[0].alias("line"))
     first = candidates.groupBy("run").agg(F.min(spot).alias("first"), F.max(spot).alias("last")).filter("first != last")
     later = candidates.join(first.select("run", "first"), "run").filter(spot > F.col("first"))
+    later = later.select(*place, "numbers").unionByName(_lone_lines(filled, place))
     return later.groupBy(*place).agg(F.array_distinct(F.flatten(F.collect_list("numbers"))).alias("repeated"))
 
 
@@ -51,6 +73,8 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          min_run: int = MIN_RUN) -> DataFrame:
     """``docs`` without the lines of any run of ``min_run`` lines that occurs earlier, plus ``lines_removed``.
 
+    A single line counts as a run if it has ``LONE_CHARS`` characters or stands
+    in ``LONE_DOCUMENTS`` documents.
     Earlier means in a document with a smaller id, or further up in the same
     one.  Lines are compared without the white space around them; blank lines
     neither count nor go.  A null text stays null with 0 lines removed.  Rows

@@ -69,6 +69,15 @@ def test_repeated_line_runs(spark):
     assert got == expected
 
 
+def test_repeated_single_lines(spark):
+    long, common = "a line that is long enough to be evidence all by itself", "Read more"
+    texts = [(i, f"{common}\nown {i}\n}}\nalso {i}") for i in range(100)]
+    texts += [(200, f"x\n{long}\ny"), (201, f"z\n {long}\nshort"), (202, long), (203, "short")]
+    got = {r.doc_id: (r.lines_removed, r.text) for r in remove_repeated_runs(table(spark, texts)).collect()}
+    assert got[0] == (0, texts[0][1]) and all(got[i] == (1, f"own {i}\n}}\nalso {i}") for i in range(1, 100))
+    assert [got[i] for i in range(200, 204)] == [(0, texts[100][1]), (1, "z\nshort"), (1, ""), (0, "short")]
+
+
 def test_repeated_passages(spark):
     rng = random.Random(2)
     shared = [" ".join(rng.choice("abcdefgh") for _ in range(30)) for _ in range(3)]
