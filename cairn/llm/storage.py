@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cairn.session import materialize
 
@@ -18,3 +18,9 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     table = materialize(df, name)
     df.sparkSession.sparkContext._jvm.System.gc()
     return table
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files in a folder, on any file system that Spark reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
