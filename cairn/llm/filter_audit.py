@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cairn.llm.storage import folder_bytes
-from cairn.session import scratch_path
+from cairn.session import scratch_path, session_settings
 from cairn.sources.tables import read_table, table_path
 from cairn.streaming.sinks import batch_folder_writer, read_output, run_until_caught_up
 from cairn.streaming.sources import read_parquet_stream
@@ -41,6 +41,9 @@ SYMBOLS = b"#$%&*|"
 # Bytes of document files for each slice of the state.
 BYTES_PER_SLICE = 1 << 20
 
+# State stores are many and small here, so none reserves disk space in advance.
+SMALL_STORES = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+
 # A row without an id counts as the last one.
 LAST_ID = 2**63 - 1
 
@@ -114,8 +117,10 @@ def failure_counters(spark: SparkSession, documents_path: str, labels: DataFrame
         _count_texts, COUNTERS_SCHEMA, "originals binary", "update", GroupStateTimeout.NoTimeout)
     counters = ["part", "good", "toxic", "failed"]
     write = batch_folder_writer(output_dir)
-    run_until_caught_up(spark, changes.writeStream.outputMode("update").foreachBatch(
-        lambda batch, i: write(batch.groupBy(*counters).agg(F.sum("documents").alias("documents")), i)), checkpoint_dir)
+    writer = changes.writeStream.outputMode("update").foreachBatch(
+        lambda batch, i: write(batch.groupBy(*counters).agg(F.sum("documents").alias("documents")), i))
+    with session_settings(spark, SMALL_STORES):
+        run_until_caught_up(spark, writer, checkpoint_dir, state_partitions=min(slices, spark.sparkContext.defaultParallelism))
     totals = read_output(spark, output_dir, COUNTERS_SCHEMA).groupBy(*counters).agg(F.sum("documents").alias("documents"))
     return totals.filter("documents > 0")
 
@@ -157,6 +162,6 @@ def filter_interactions(counters: DataFrame) -> DataFrame:
 def document_filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interactions of all filters over the table of documents, in every order."""
     folder, documents = scratch_path(spark, "filter-audit"), table_path(data_dir, "documents")
-    slices = max(spark.sparkContext.defaultParallelism, folder_bytes(spark, documents) // BYTES_PER_SLICE)
+    slices = 1 + folder_bytes(spark, documents) // BYTES_PER_SLICE
     counters = failure_counters(spark, documents, read_table(spark, data_dir, "labels"), f"{folder}/counters", f"{folder}/checkpoint", slices)
     return filter_interactions(counters)
