@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cairn.operators.aggregates import concat_by_key, concat_distinct_tokens_by_key
 from cairn.session import materialize, scratch_path
 from cairn.sinks.files import write_quoted_csv
+from cairn.sources.csv_blocks import block_records, read_blocks
 from cairn.sources.csv_files import csv_line_records, csv_records, repair_records
 from cairn.sources.tables import read_table
 
@@ -17,6 +18,11 @@ def repaired(files: DataFrame) -> DataFrame:
     return repair_records(csv_records(files))
 
 
+def repair_long_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`repaired` for the CSV files at ``path``, of any length: each is read, parsed and repaired by many tasks."""
+    return repair_records(materialize(block_records(read_blocks(spark, path)), "records"), chunked=True)
+
+
 def repair_and_write(files: DataFrame, output_dir: str) -> DataFrame:
     """Repair the files, write headerless fully quoted CSV to ``output_dir``, return the rows."""
     rows = materialize(repaired(files), "repaired-animals")

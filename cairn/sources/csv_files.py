@@ -3,7 +3,8 @@
 Parsing a record is a small per-file (or per-line) helper run inside Arrow
 batches; numbering, repair and grouping are DataFrame window and aggregate
 operations.  A whole file is parsed in one task because a quoted field may
-span lines; parallelism comes from the many files.
+span lines; parallelism comes from the many files.  ``csv_blocks`` reads files
+that are too long for that.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import io
 import sys
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.text import strip_control
@@ -49,7 +50,30 @@ def csv_records(files: DataFrame, path_col: str = "path", content_col: str = "co
             .mapInPandas(_records, RECORD_SCHEMA))
 
 
-def repair_records(records: DataFrame, expected_width: int | None = None) -> DataFrame:
+# Records that one task looks through when a long file is repaired.
+RECORDS_PER_CHUNK = 1_000_000
+
+
+def _running_max(records: DataFrame, value: Column, name: str, chunked: bool) -> DataFrame:
+    """``records`` with the greatest ``value`` of each file so far, the record itself included.
+
+    With ``chunked``, a file's records are looked through in chunks at once, and
+    one row per chunk tells the later ones what came before.
+    """
+    if not chunked:
+        so_far = Window.partitionBy("path").orderBy("record_no")
+        return records.withColumn(name, F.max(value).over(so_far))
+    chunk = F.floor(F.col("record_no") / RECORDS_PER_CHUNK)
+    parts = records.withColumn("_value", value).withColumn("_chunk", chunk)
+    earlier = Window.partitionBy("path").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = (parts.groupBy("path", "_chunk").agg(F.max("_value").alias("_top"))
+              .select("path", "_chunk", F.max("_top").over(earlier).alias("_before")))
+    so_far = F.max("_value").over(Window.partitionBy("path", "_chunk").orderBy("record_no"))
+    return (parts.withColumn("_so_far", so_far).join(before, ["path", "_chunk"])
+            .withColumn(name, F.greatest("_so_far", "_before")).drop("_value", "_chunk", "_so_far", "_before"))
+
+
+def repair_records(records: DataFrame, expected_width: int | None = None, chunked: bool = False) -> DataFrame:
     """Fold records broken across lines back into the record they belong to.
 
     In record order per file, a record is a *head* when it has at least as
@@ -59,19 +83,18 @@ def repair_records(records: DataFrame, expected_width: int | None = None) -> Dat
     empty if absent); any other record appends its field 1 to the latest head.
     Pieces are stripped of characters up to U+0020 and the non-empty ones are
     tab-joined.  Returns ``path, record_no, name, favorite_animal`` per head.
+    ``chunked`` spreads the records of each file over several tasks.
     """
-    w = Window.partitionBy("path").orderBy("record_no")
     width = F.size("fields")
     if expected_width is None:
-        head = width >= F.max(width).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        sized = _running_max(records, width, "_width", chunked)
+        head = width >= F.col("_width")
     else:
-        head = width >= F.lit(expected_width)
-    head = head | (F.col("record_no") == F.min("record_no").over(Window.partitionBy("path")))
-    marked = records.withColumn("_head", head)
-    owner = F.max(F.when(F.col("_head"), F.col("record_no"))).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        sized, head = records, width >= F.lit(expected_width)
+    marked = sized.withColumn("_head", head | (F.col("record_no") == 0))
+    marked = _running_max(marked, F.when(F.col("_head"), F.col("record_no")), "_owner", chunked)
     piece = strip_control(F.when(F.col("_head"), F.get(F.col("fields"), 1)).otherwise(F.col("fields")[0]))
-    pieces = marked.select("path", owner.alias("head_no"), "record_no", "_head",
+    pieces = marked.select("path", F.col("_owner").alias("head_no"), "record_no", "_head",
                            F.when(F.col("_head"), strip_control(F.col("fields")[0])).alias("name"),
                            F.coalesce(piece, F.lit("")).alias("piece"))
     ordered = F.array_sort(F.collect_list(F.when(F.col("piece") != "", F.struct("record_no", "piece"))))
