@@ -21,8 +21,8 @@ from cairn.plans.contacts import totals_by_country
 from cairn.session import materialize_at, remove_scratch, scratch_path
 from cairn.sources.json_lines import PEOPLE_STATUSES, classify_people
 from cairn.sources.tables import table_path
-from cairn.streaming.sinks import (append_table, batch_folder_writer, read_output, read_upsert_log,
-                                   run_until_caught_up, upsert_log, upsert_totals)
+from cairn.streaming.sinks import (append_table, batch_folder_writer, merge_stream, read_output, run_until_caught_up,
+                                   sum_by)
 from cairn.streaming.sources import (CONTACTS_SCHEMA, LINES_SCHEMA, VISITS_SCHEMA, read_parquet_stream,
                                      read_whole_file_stream)
 
@@ -76,14 +76,17 @@ def off_topic_stream_job(spark: SparkSession, visits_path: str, profiles: DataFr
                          checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct off-topic pairs per five-minute window, updated as visits arrive.
 
-    The stream reduces visits to one row per window, user and topic; only such
-    rows meet the static profiles, when a window's row is brought up to date.
-    Redelivered copies never count twice.  No watermark: late visits always count.
+    The state holds the window, user and topic of every visit so far and hands on
+    only new ones, so redelivered copies never count twice.  These meet the
+    static profiles and are counted per micro-batch; the counts add up.  No
+    watermark: late visits always count.
     """
     visits = read_parquet_stream(spark, visits_path, VISITS_SCHEMA, max_files_per_trigger)
-    totals = upsert_totals(_visited_pairs(visits), output_dir, checkpoint_dir, ["window_start", "window_end", "user_id", "topic"],
-                           ["window_start"], lambda pairs: _off_topic_pairs(pairs, profiles))
-    return read_upsert_log(spark, totals, ["window_start"], WINDOW_PAIRS_SCHEMA)
+    pairs = (visits.select(_five_minutes().alias("w"), "user_id", "topic")
+             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_id", "topic")
+             .dropDuplicates())
+    return merge_stream(pairs, output_dir, checkpoint_dir, WINDOW_PAIRS_SCHEMA,
+                        lambda batch: _off_topic_pairs(batch, profiles), sum_by("window_start", "window_end"))
 
 
 def off_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,17 +127,24 @@ def off_topic_first_seen_stream_job(spark: SparkSession, visits_path: str, profi
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per off-topic pair with its earliest visit (smallest ts, then smallest visit id).
 
-    The stream keeps the earliest visit of every (user, topic); the rows that a
-    micro-batch changes are checked against the static profiles.
+    Each micro-batch is reduced to the earliest visit per user and topic before
+    it meets the static profiles; the earliest of these are the result, so the
+    stream needs no state.
     """
     visits = read_parquet_stream(spark, visits_path, VISITS_SCHEMA, max_files_per_trigger)
-    first = (visits.filter(F.col("user_id").isNotNull() & F.col("topic").isNotNull()).groupBy("user_id", "topic")
-             .agg(F.min(F.struct("ts", "visit_id")).alias("f"))
-             .select("user_id", "topic", F.col("f.ts").alias("first_ts"), F.col("f.visit_id").alias("first_visit_id")))
-    upsert_log(first, output_dir, checkpoint_dir, lambda rows: with_subscription(rows, profiles, how="inner")
-               .filter(is_off_topic()).select("user_id", "topic", "first_ts", "first_visit_id"))
-    return read_upsert_log(spark, output_dir, ["user_id", "topic"],
-                           "user_id string, topic string, first_ts timestamp, first_visit_id bigint")
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        first = F.min(F.struct("first_ts", "first_visit_id")).alias("f")
+        return rows.groupBy("user_id", "topic").agg(first).select("user_id", "topic", "f.*")
+
+    def partial(batch: DataFrame) -> DataFrame:
+        visited = batch.filter(F.col("user_id").isNotNull() & F.col("topic").isNotNull()).select(
+            "user_id", "topic", F.col("ts").alias("first_ts"), F.col("visit_id").alias("first_visit_id"))
+        return (with_subscription(earliest(visited), profiles, how="inner").filter(is_off_topic())
+                .select("user_id", "topic", "first_ts", "first_visit_id"))
+
+    return merge_stream(visits, output_dir, checkpoint_dir,
+                        "user_id string, topic string, first_ts timestamp, first_visit_id bigint", partial, earliest)
 
 
 def off_topic_first_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,22 +158,23 @@ def visits_per_topic_stream_job(spark: SparkSession, visits_path: str, output_di
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct visits and visitors per (five-minute window, topic).
 
-    The stream drops redelivered visit ids and counts visits per window, topic
-    and user; the output table has one row per window and topic, replaced when
-    a micro-batch changes it.
+    Every visit is looked at twice: as a visit and as a sign of its user.  The
+    state hands on each visit id and each user of a window and topic once, so a
+    micro-batch only counts what is new and the counts add up.
     """
-    visits = read_parquet_stream(spark, visits_path, VISITS_SCHEMA, max_files_per_trigger)
-    needed = visits.select("visit_id", "ts", "topic", "user_id")
-    per_user = (needed.dropDuplicates(["visit_id"]).filter(F.col("topic").isNotNull())
-                .groupBy(_five_minutes().alias("w"), "topic", "user_id").agg(F.count("*").alias("visits"))
-                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "topic", "user_id", "visits"))
-    totals = upsert_totals(
-        per_user, output_dir, checkpoint_dir, ["window_start", "window_end", "topic", "user_id"], ["window_start", "topic"],
-        lambda rows: rows.groupBy("window_start", "window_end", "topic").agg(
-            F.sum("visits").alias("visits"), F.count("user_id").alias("users")))
-    return read_upsert_log(spark, totals, ["window_start", "topic"],
-                           "window_start timestamp, window_end timestamp, topic string, visits bigint, users bigint")
+    visits = read_parquet_stream(spark, visits_path, VISITS_SCHEMA, max_files_per_trigger).filter(F.col("topic").isNotNull())
+    seen = F.array(F.struct("visit_id", F.lit(None).cast("string").alias("user_id")),
+                   F.struct(F.lit(None).cast("bigint").alias("visit_id"), "user_id"))
+    new = (visits.select(_five_minutes().alias("w"), "topic", F.inline(seen))
+           .filter(F.col("visit_id").isNotNull() | F.col("user_id").isNotNull())
+           .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "topic", "visit_id", "user_id")
+           .dropDuplicates())
+    keys = ["window_start", "window_end", "topic"]
+    return merge_stream(
+        new, output_dir, checkpoint_dir,
+        "window_start timestamp, window_end timestamp, topic string, visits bigint, users bigint",
+        lambda batch: batch.groupBy(*keys).agg(F.count("visit_id").alias("visits"), F.count("user_id").alias("users")),
+        sum_by(*keys))
 
 
 def visits_per_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,9 +187,8 @@ def word_count_stream_job(spark: SparkSession, lines_path: str, output_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Running single-space token counts of streamed text lines."""
     lines = read_parquet_stream(spark, lines_path, LINES_SCHEMA, max_files_per_trigger)
-    counts = tokens(lines, "line").groupBy("word").agg(F.count("*").alias("count"))
-    upsert_log(counts, output_dir, checkpoint_dir)
-    return read_upsert_log(spark, output_dir, ["word"], "word string, count bigint")
+    return merge_stream(lines, output_dir, checkpoint_dir, "word string, count bigint",
+                        lambda batch: tokens(batch, "line").groupBy("word").agg(F.count("*").alias("count")), sum_by("word"))
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,10 +203,11 @@ def lookup_totals_stream_job(spark: SparkSession, contacts_path: str, lookup: Da
     contacts = read_parquet_stream(spark, contacts_path, CONTACTS_SCHEMA, max_files_per_trigger)
     # Stored once: every micro-batch reads it, and Spark knows its size when it picks the join.
     table, table_dir = materialize_at(lookup, "lookup")
-    labelled = exact_lookup(contacts.select("sign", "count"), "sign", table, "country")
-    upsert_log(totals_by_country(labelled), output_dir, checkpoint_dir)
+    totals = merge_stream(contacts.select("sign", "count"), output_dir, checkpoint_dir,
+                          "country string, total bigint, contacts bigint",
+                          lambda batch: totals_by_country(exact_lookup(batch, "sign", table, "country")), sum_by("country"))
     remove_scratch(spark, table_dir)
-    return read_upsert_log(spark, output_dir, ["country"], "country string, total bigint, contacts bigint")
+    return totals
 
 
 def lookup_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,22 @@
 """Exactly-once streaming outputs built on checkpoints and idempotent micro-batch writes.
 
-*Upsert logs* hold the rows an update-mode query emits: each micro-batch is
-written to its own ``batch_id=N`` folder with overwrite, so a batch replayed
-after a failure replaces its earlier attempt instead of duplicating it.  The
-current table is the latest row per key.  *Append tables* use Spark's file
-sink, whose metadata log commits each batch once.
+Each micro-batch is written to its own ``batch_id=N`` folder with overwrite, so
+a batch replayed after a failure replaces its earlier attempt instead of
+duplicating it.  *Merged tables* hold one partial result per micro-batch, such
+as counts or first times; the current table is what they come to together.
+*Append tables* use Spark's file sink, whose metadata log commits each batch once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cairn.session import path_exists, session_settings
+from cairn.session import folder_names, path_exists, session_settings
 
 
 # State store that keeps state in RocksDB on executor disks (snapshots go to the
@@ -57,48 +58,57 @@ def batch_folder_writer(output_dir: str, write: Callable[[DataFrame, str], None]
     return run
 
 
-def upsert_log(stream: DataFrame, output_dir: str, checkpoint_dir: str,
-               change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-    """Run an update-mode aggregation into an upsert log until caught up; ``change`` is applied to each batch's rows."""
-    write = batch_folder_writer(output_dir)
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, i: write(change(batch), i))
-    run_until_caught_up(stream.sparkSession, writer, checkpoint_dir)
+# So many micro-batches after the latest snapshot of a merged table make a run write a new one.
+BATCHES_PER_SNAPSHOT = 20
 
 
-def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key of an upsert log, the row of the latest micro-batch; combined map-side."""
-    others = [c for c in log.columns if c not in (*keys, "batch_id")]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_latest"))
-    return latest.select(*keys, *[F.col(f"_latest.{c}") for c in others])
+def sum_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Merge partial results by adding up all columns but ``keys``."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
 
 
-def read_upsert_log(spark: SparkSession, output_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """Current rows of an upsert log whose columns are ``schema``; empty before the first micro-batch."""
-    log = read_output(spark, output_dir, f"{schema}, batch_id bigint")
-    columns = [c for c in log.columns if c != "batch_id"]
-    return latest_rows(log, keys).select(*columns)
+def _latest_snapshot(spark: SparkSession, output_dir: str) -> tuple[int, str | None]:
+    """Last micro-batch held by the newest complete snapshot, and its folder; ``(-1, None)`` before the first."""
+    names = [name for name in folder_names(spark, output_dir) if name.startswith("snapshot-")]
+    for name in sorted(names, key=lambda name: int(name.split("-")[1]), reverse=True):
+        if path_exists(spark, f"{output_dir}/{name}/_SUCCESS"):
+            return int(name.split("-")[1]), f"{output_dir}/{name}"
+    return -1, None
 
 
-def upsert_totals(stream: DataFrame, output_dir: str, checkpoint_dir: str, keys: list[str], group: list[str],
-                  totals: Callable[[DataFrame], DataFrame]) -> str:
-    """Keep an update-mode aggregation in one upsert log and totals over groups of its rows in another.
+def read_merged_table(spark: SparkSession, output_dir: str, schema: str,
+                      merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Current rows of a merged table: its newest snapshot and the partial results written since."""
+    last, snapshot = _latest_snapshot(spark, output_dir)
+    tail = f"{output_dir}/after-{last}"
+    folders = [folder for folder in (snapshot, tail) if folder and path_exists(spark, folder)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+    return merge(rows).select(*rows.columns)
 
-    A micro-batch changes a few groups.  Their current rows are read back from
-    the first log and summed up anew, so the totals table always holds complete
-    rows.  Returns the folder of the totals.
-    """
-    spark = stream.sparkSession
-    details, summed = output_dir + "/details", output_dir + "/totals"
-    write_details, write_totals = batch_folder_writer(details), batch_folder_writer(summed)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_details(batch, batch_id)
-        log = batch.sparkSession.read.parquet(details).filter(F.col("batch_id") <= batch_id)
-        touched = log.filter(F.col("batch_id") == batch_id).select(*group).distinct()
-        write_totals(totals(latest_rows(log.join(touched, group, "left_semi"), keys)), batch_id)
+def merge_stream(stream: DataFrame, output_dir: str, checkpoint_dir: str, schema: str,
+                 partial: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
+                 batches_per_snapshot: int = BATCHES_PER_SNAPSHOT) -> DataFrame:
+    """Run a stream into a merged table until caught up and return the table's rows.
 
-    run_until_caught_up(spark, stream.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint_dir)
-    return summed
+    ``partial`` turns the rows of one micro-batch into results with the columns
+    of ``schema``; ``merge`` combines any number of such results into one.  A
+    micro-batch writes only its own results and reads none of the earlier ones.
+    A run that leaves ``batches_per_snapshot`` micro-batches or more since the
+    latest snapshot merges them into a new one, from which later readers start.
+    Nothing is deleted, so readers of an older snapshot aren't disturbed.
+    """
+    spark = stream.sparkSession
+    tail = f"{output_dir}/after-{_latest_snapshot(spark, output_dir)[0]}"
+    write = batch_folder_writer(tail)
+    run_until_caught_up(spark, stream.writeStream.foreachBatch(lambda batch, i: write(partial(batch), i)), checkpoint_dir)
+    batches = [int(name.removeprefix("batch_id=")) for name in folder_names(spark, tail)]
+    if len(batches) >= batches_per_snapshot:
+        merged = read_merged_table(spark, output_dir, schema, merge)
+        merged.write.parquet(f"{output_dir}/snapshot-{max(batches)}-{uuid.uuid4().hex[:12]}")
+    return read_merged_table(spark, output_dir, schema, merge)
 
 
 def append_table(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> None:

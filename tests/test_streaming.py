@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cairn.operators.joins import parse_lookup_lines
+from cairn.operators.text import tokens
 from cairn.plans import activity, animals, contacts, words
 from cairn.session import session_settings
 from cairn.sources.json_lines import classify_people
 from cairn.streaming import jobs
-from cairn.streaming.sources import micro_batch_bytes
+from cairn.streaming.sinks import merge_stream, read_merged_table, sum_by
+from cairn.streaming.sources import LINES_SCHEMA, micro_batch_bytes, read_parquet_stream
 from oracle import canonical_rows, close, data_dir
 
 SCALE = "sf0.001"
@@ -52,6 +54,13 @@ def same(a, b):
     assert all(close(x, y) for x, y in zip(ra, rb))
 
 
+def linked_tables(tmp_path, inbox):
+    """A table folder whose status lines are the files delivered so far."""
+    (tmp_path / "tables").mkdir()
+    os.symlink(inbox, tmp_path / "tables" / "status_lines.parquet")
+    return str(tmp_path / "tables")
+
+
 def run_twice(tmp_path, name, job, *args):
     inbox, deliver = staged(tmp_path, name)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
@@ -142,6 +151,32 @@ def test_csv_landing_stream(spark, tmp_path):
     same(got, animals.repaired(table))
 
 
+def test_snapshots_bound_what_readers_read(spark, tmp_path):
+    """Later readers start at the newest complete snapshot; micro-batches and readers leave earlier files alone."""
+    inbox, deliver = staged(tmp_path, "status_lines", parts=9)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    schema, add = "word string, count bigint", sum_by("word")
+
+    def run():
+        lines = read_parquet_stream(spark, inbox, LINES_SCHEMA, 1)
+        return merge_stream(lines, out, ck, schema, lambda batch: tokens(batch, "line").groupBy("word").count(), add, 3)
+
+    deliver(4)
+    run()
+    before = {str(p) for p in (tmp_path / "out").rglob("*.parquet")}
+    # A snapshot whose writing was cut off doesn't count.
+    (tmp_path / "out" / "snapshot-90-cut").mkdir()
+    deliver(6)
+    same(run(), words.word_count(spark, linked_tables(tmp_path, inbox)))
+    assert before <= {str(p) for p in (tmp_path / "out").rglob("*.parquet")}
+    read = read_merged_table(spark, out, schema, add).inputFiles()
+    assert {os.path.relpath(f.removeprefix("file://"), out).split("/")[0][:8] for f in read} == {"snapshot", "after-3"}
+    deliver(9)
+    run()
+    same(read_merged_table(spark, out, schema, add), words.word_count(spark, data_dir(SCALE)))
+    assert len(list((tmp_path / "out").glob("snapshot-8-*"))) == 1
+
+
 def test_backlog_read_in_bounded_micro_batches(spark, tmp_path):
     """Without a file count, a backlog larger than the byte budget spans several micro-batches, same result."""
     inbox, deliver = staged(tmp_path, "visits", parts=6)
