@@ -9,9 +9,9 @@ new rank is ``(1 - damping) + damping * (sum received)``.  Two variants:
 * ``keep_all=True``: every page (source or target) starts at 1.0 and always
   keeps a rank, ``1 - damping`` when it receives nothing.
 
-Execution: the weighted edge table (and, for ``keep_all``, the page table)
-is built once, hash-partitioned and sorted by source and checkpointed with
-that layout.  Ranks produced by a round are already partitioned by page, so
+Execution: the weighted edge table is built once, hash-partitioned and sorted
+by source and checkpointed with that layout.  For ``keep_all`` it also holds a
+link of weight 0 from every page to itself, which keeps the page in each round.  Ranks produced by a round are already partitioned by page, so
 each round has a single shuffle: the contributions, combined map-side and
 aggregated by receiving page.  The partition count defaults to one per
 million edges (at least one per core) and the rounds use it as their shuffle
@@ -27,6 +27,7 @@ short: a lost executor never recomputes more than those rounds.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ EDGES_PER_PARTITION = 1_000_000
 
 
 class _Graph:
-    def __init__(self, edges: DataFrame, num_partitions: int | None):
+    def __init__(self, edges: DataFrame, num_partitions: int | None, keep_all: bool = False):
         # Held only while the layout is built: degrees and weights both read it.
         edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
         degree, degree_path = materialize_at(edges.groupBy("src").agg(F.count("*").alias("deg")), "out-degrees")
@@ -68,8 +69,12 @@ class _Graph:
         self.hot = degree.filter(F.col("deg") > limit).select("src", fan.alias("fan"))
         self.salted = not self.hot.isEmpty()
         self.keys = ["src", "salt"] if self.salted else ["src"]
-        salt = [F.pmod(F.xxhash64("dst"), fan).cast("int").alias("salt")] if self.salted else []
+        salt = [F.coalesce(F.pmod(F.xxhash64("dst"), fan), F.lit(0)).cast("int").alias("salt")] if self.salted else []
         weighted = edges.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("share"), *salt)
+        if keep_all:
+            pages = edges.select("src").union(edges.select("dst")).distinct().withColumn("dst", F.col("src"))
+            weighted = weighted.unionByName(
+                pages.join(degree, "src", "left").select("src", "dst", F.lit(0.0).alias("share"), *salt))
         # The degree join is written first, planned adaptively (a hot source's join
         # partition can be split); the layout step below then only re-partitions.
         weighted, weighted_path = materialize_at(weighted, "weighted-edges")
@@ -78,7 +83,6 @@ class _Graph:
         # The checkpointed layout now holds the edges.
         remove_scratch(edges.sparkSession, weighted_path)
         self.degree_path = degree_path
-        self.layouts = [self.edges]
 
     def sources(self) -> DataFrame:
         return self.edges.select(F.col("src").alias("page")).distinct()
@@ -90,46 +94,32 @@ class _Graph:
         last = F.coalesce("fan", F.lit(1)) - 1
         return ranks.join(self.hot, "src", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), last))).drop("fan")
 
-    def received(self, ranks: DataFrame) -> DataFrame:
-        """Sum of contributions per receiving page: ``page, received``."""
+    def received(self, ranks: DataFrame, kept: list[str]) -> DataFrame:
+        """Sum of contributions per receiving page, with the page's own ``kept`` columns: ``page, received, ...``."""
         r = self.spread_ranks(ranks.withColumnRenamed("page", "src"))
-        # A merge join against the cached, partitioned and sorted edges: only the
+        # A merge join against the stored, partitioned and sorted edges: only the
         # rank table moves, and the large edge table is never broadcast.
-        contrib = self.edges.hint("merge").join(r, self.keys).select("dst", (F.col("rank") * F.col("share")).alias("c"))
-        return contrib.groupBy("dst").agg(F.sum("c").alias("received")).withColumnRenamed("dst", "page")
+        own = [F.when(F.col("share") == 0, F.col(c)).alias(c) for c in kept]
+        contrib = self.edges.hint("merge").join(r, self.keys).select("dst", (F.col("rank") * F.col("share")).alias("c"), *own)
+        return (contrib.groupBy("dst").agg(F.sum("c").alias("received"), *[F.max(c).alias(c) for c in kept])
+                .withColumnRenamed("dst", "page"))
 
     def release(self) -> None:
         """Delete the tables that only the rounds read; the ranks are a table of their own."""
         remove_scratch(self.edges.sparkSession, self.degree_path)
-        for table in self.layouts:
-            remove_layout(table)
+        remove_layout(self.edges)
 
 
-def _next(graph: _Graph, ranks: DataFrame, pages: DataFrame | None, damping: float) -> DataFrame:
-    got = graph.received(ranks)
-    base = 1.0 - damping
-    if pages is None:
-        return got.select("page", (F.lit(base) + F.lit(damping) * F.col("received")).alias("rank"))
-    return (pages.hint("merge").join(got, "page", "left")
-            .select("page", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("received"), F.lit(0.0))).alias("rank")))
-
-
-def _setup(edges: DataFrame, keep_all: bool, num_partitions: int | None):
-    graph = _Graph(edges, num_partitions)
-    if keep_all:
-        pages = partition_by_key(edges.select(F.col("src").alias("page"))
-                                 .union(edges.select(F.col("dst").alias("page"))).distinct(), graph.n, "page")
-        graph.layouts.append(pages)
-        start = pages
-    else:
-        pages = None
-        start = graph.sources()
-    return graph, pages, start.withColumn("rank", F.lit(1.0))
+def _next(graph: _Graph, ranks: DataFrame, damping: float, kept: list[str] | None = None) -> DataFrame:
+    """The ranks after one more round; ``kept`` columns of every page are handed on."""
+    kept = kept or []
+    rank = F.lit(1.0 - damping) + F.lit(damping) * F.col("received")
+    return graph.received(ranks, kept).select("page", rank.alias("rank"), *kept)
 
 
 def _rounds_settings(graph: _Graph) -> dict:
     # Every shuffle of the rounds uses the layout's partition count, so the
-    # rank and page tables meet the edge table without re-partitioning.
+    # rank table meets the edge table without re-partitioning.
     return {"spark.sql.shuffle.partitions": graph.n}
 
 
@@ -141,11 +131,12 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, kee
     least one per core; the rounds run with that shuffle partition count.
     """
     spark = edges.sparkSession
-    graph, pages, ranks = _setup(edges, keep_all, num_partitions)
+    graph = _Graph(edges, num_partitions, keep_all)
+    ranks = graph.sources().withColumn("rank", F.lit(1.0))
     previous = None
     with session_settings(spark, _rounds_settings(graph)):
         for k in range(1, iterations + 1):
-            ranks = _next(graph, ranks, pages, damping)
+            ranks = _next(graph, ranks, damping)
             if k % rounds_per_write == 0 or k == iterations:
                 ranks, path = materialize_at(ranks, "ranks")
                 if previous:
@@ -155,43 +146,67 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, kee
     return ranks
 
 
+def _extrapolation_weights(products: dict, rounds: int) -> list[float]:
+    """Weights, adding up to 1, with which the changes of a block's rounds cancel out best.
+
+    ``products`` holds the inner products of the changes, ``p<i>_<j>`` for ``i <= j``.
+    """
+    gram = np.array([[products[f"p{min(i, j)}_{max(i, j)}"] or 0.0 for j in range(rounds)] for i in range(rounds)])
+    scale = np.sqrt(np.diag(gram))
+    scale[scale == 0] = 1.0
+    weights = np.linalg.lstsq(gram / np.outer(scale, scale), 1 / scale, rcond=1e-14)[0] / scale
+    total = weights.sum()
+    return (weights / total).tolist() if np.isfinite(total) and total else [0.0] * (rounds - 1) + [1.0]
+
+
 def page_rank_converged(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
                         max_iterations: int = 10_000, num_partitions: int | None = None,
-                        rounds_per_write: int = 5) -> DataFrame:
+                        rounds_per_block: int = 5) -> DataFrame:
     """Fixed point of the keep-all rule, each rank within relative error ``tolerance``.
 
+    Rounds run in blocks.  Every page carries its ranks of a block's rounds, and
+    the next block starts from the weighted sum of them whose change is smallest
+    (reduced rank extrapolation), which takes half the rounds or fewer.  The
+    weights follow from the inner products of the rounds' changes, a handful of
+    numbers observed while the block is written.
+
     Stopping rule: with ``A`` the (non-negative) rank-passing matrix and the
     constant base ``b = (1 - damping)``, the error of an iterate is
     ``e = sum_j A^j r`` where ``r`` is the change the next round makes.  So
     ``|e| <= max|r| * (I - A)^-1 1 = max|r| * x* / (1 - damping)`` page by
-    page: once the largest change of a round is at most ``(1 - damping) *
-    tolerance``, every rank is within relative error ``tolerance``.  The change
-    of the last round of each block is observed while the block's ranks are
-    written, so the test costs no extra pass over the data.  Ranks that have
-    not settled after ``max_iterations`` rounds are an error.
+    page: once the largest change is at most ``(1 - damping) * tolerance``,
+    every rank is within relative error ``tolerance``.  This holds for any
+    iterate, and as a round is an affine map, the change of a weighted sum is
+    the weighted sum of the changes.  Ranks that have not settled after
+    ``max_iterations`` rounds are an error.
     """
     spark = edges.sparkSession
-    graph, pages, ranks = _setup(edges, True, num_partitions)
-    base = 1.0 - damping
-    done = 0
-    previous = None
+    graph = _Graph(edges, num_partitions, keep_all=True)
+    ranks = graph.sources().withColumn("rank", F.lit(1.0))
+    rounds = range(rounds_per_block)
+    changes = [F.col(f"r{i + 1}") - F.col(f"r{i}") for i in rounds]
+    products = [F.sum(changes[i] * changes[j]).alias(f"p{i}_{j}") for i in rounds for j in rounds if i <= j]
+    done, previous = 0, None
     with session_settings(spark, _rounds_settings(graph)):
         while True:
             if done >= max_iterations:
                 raise RuntimeError(f"ranks have not settled after {done} rounds")
-            for _ in range(rounds_per_write - 1):
-                ranks = _next(graph, ranks, pages, damping)
-            new = _next(graph, ranks, pages, damping)
-            change = Observation()
-            compared = (new.join(ranks.withColumnRenamed("rank", "_old"), "page")
-                        .observe(change, F.max(F.abs(F.col("rank") - F.col("_old"))).alias("d"))
-                        .drop("_old"))
-            ranks, path = materialize_at(compared, "ranks")
+            for i in rounds:
+                ranks = _next(graph, ranks.withColumn(f"r{i}", F.col("rank")), damping, [f"r{k}" for k in range(i + 1)])
+            observed = Observation()
+            block, path = materialize_at(ranks.withColumnRenamed("rank", f"r{rounds_per_block}").observe(observed, *products),
+                                         "ranks")
             if previous:
                 remove_scratch(spark, previous)
             previous = path
-            done += rounds_per_write
-            if (change.get["d"] or 0.0) <= base * tolerance:
+            done += rounds_per_block
+            weights = _extrapolation_weights(observed.get, rounds_per_block)
+            combined = sum(weight * change for weight, change in zip(weights, changes))
+            extrapolated, plain = (x or 0.0 for x in block.agg(F.max(F.abs(combined)), F.max(F.abs(changes[-1]))).first())
+            if extrapolated > plain:
+                weights = [0.0] * (rounds_per_block - 1) + [1.0]
+            ranks = block.select("page", sum(weight * F.col(f"r{i + 1}") for i, weight in enumerate(weights)).alias("rank"))
+            if min(extrapolated, plain) <= (1.0 - damping) * tolerance:
                 break
     graph.release()
     return ranks

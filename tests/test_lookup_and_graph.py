@@ -5,6 +5,7 @@ import glob
 import os
 import re
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -183,6 +184,23 @@ def test_converged_ranks_satisfy_rule(spark):
     assert set(ranks) == {"A", "B", "C", "D", "E"}
 
 
+def test_extrapolation_halves_the_rounds(spark):
+    """Ranks of a crawled graph settle at the stated accuracy in at most half the rounds that plain iteration needs."""
+    _, pairs = duckdb_rows("SELECT DISTINCT src_url, dst_url FROM page_links", data_dir("sf0.01"), ["page_links"])
+    pages = {page: i for i, page in enumerate(sorted({p for pair in pairs for p in pair}))}
+    src, dst = np.array([[pages[s], pages[d]] for s, d in pairs]).T
+    share = 0.85 / np.bincount(src, minlength=len(pages))[src]
+    exact, rounds = np.ones(len(pages)), None
+    for k in range(1, 400):
+        after = 0.15 + np.bincount(dst, share * exact[src], len(pages))
+        if rounds is None and abs(after - exact).max() <= 0.15e-6:
+            rounds = k
+        exact = after
+    ranks = page_rank_converged(edges(spark, pairs), max_iterations=rounds // 2 + 1).collect()
+    assert len(ranks) == len(pages)
+    assert all(r.rank == pytest.approx(exact[pages[r.page]], rel=1e-6) for r in ranks)
+
+
 def test_partition_by_host_layout(spark):
     folder = data_dir("sf0.001")
     df = links.partition_by_host(spark, folder)

@@ -30,10 +30,9 @@ def test_rank_round_moves_only_ranks(spark):
         pairs = [(f"p{i}", f"p{(i * 7 + k) % 50}") for i in range(50) for k in range(3)]
         edges = spark.createDataFrame(pairs, "src string, dst string")
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        graph = _Graph(edges, n)
-        pages = partition_by_key(edges.select(F.col("src").alias("page")).distinct(), n, "page")
-        ranks = pages.withColumn("rank", F.lit(1.0))
-        text = plan(_next(graph, ranks, pages, 0.85))
+        graph = _Graph(edges, n, keep_all=True)
+        ranks = partition_by_key(graph.sources(), n, "page").withColumn("rank", F.lit(1.0))
+        text = plan(_next(graph, ranks.withColumn("r0", F.col("rank")), 0.85, ["r0"]))
         # One exchange: the contributions aggregated by receiving page.
         assert text.count("Exchange hashpartitioning") == 1
     finally:
