@@ -55,7 +55,12 @@ def out_degrees(edges: DataFrame) -> DataFrame:
 EDGES_PER_PARTITION = 1_000_000
 
 
-class _Graph:
+class LinkLayout:
+    """Distinct links laid out by source for rounds that pass values along them; other columns of ``edges`` stay.
+
+    With ``keep_all`` every page also has a link to itself with ``share`` 0.
+    """
+
     def __init__(self, edges: DataFrame, num_partitions: int | None, keep_all: bool = False):
         # Held only while the layout is built: degrees and weights both read it.
         edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
@@ -70,11 +75,12 @@ class _Graph:
         self.salted = not self.hot.isEmpty()
         self.keys = ["src", "salt"] if self.salted else ["src"]
         salt = [F.coalesce(F.pmod(F.xxhash64("dst"), fan), F.lit(0)).cast("int").alias("salt")] if self.salted else []
-        weighted = edges.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("share"), *salt)
+        weighted = edges.join(degree, "src").select(*edges.columns, (F.lit(1.0) / F.col("deg")).alias("share"), *salt)
         if keep_all:
             pages = edges.select("src").union(edges.select("dst")).distinct().withColumn("dst", F.col("src"))
             weighted = weighted.unionByName(
-                pages.join(degree, "src", "left").select("src", "dst", F.lit(0.0).alias("share"), *salt))
+                pages.join(degree, "src", "left").select("src", "dst", F.lit(0.0).alias("share"), *salt),
+                allowMissingColumns=True)
         # The degree join is written first, planned adaptively (a hot source's join
         # partition can be split); the layout step below then only re-partitions.
         weighted, weighted_path = materialize_at(weighted, "weighted-edges")
@@ -110,14 +116,14 @@ class _Graph:
         remove_layout(self.edges)
 
 
-def _next(graph: _Graph, ranks: DataFrame, damping: float, kept: list[str] | None = None) -> DataFrame:
+def _next(graph: LinkLayout, ranks: DataFrame, damping: float, kept: list[str] | None = None) -> DataFrame:
     """The ranks after one more round; ``kept`` columns of every page are handed on."""
     kept = kept or []
     rank = F.lit(1.0 - damping) + F.lit(damping) * F.col("received")
     return graph.received(ranks, kept).select("page", rank.alias("rank"), *kept)
 
 
-def _rounds_settings(graph: _Graph) -> dict:
+def rounds_settings(graph: LinkLayout) -> dict:
     # Every shuffle of the rounds uses the layout's partition count, so the
     # rank table meets the edge table without re-partitioning.
     return {"spark.sql.shuffle.partitions": graph.n}
@@ -131,10 +137,10 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, kee
     least one per core; the rounds run with that shuffle partition count.
     """
     spark = edges.sparkSession
-    graph = _Graph(edges, num_partitions, keep_all)
+    graph = LinkLayout(edges, num_partitions, keep_all)
     ranks = graph.sources().withColumn("rank", F.lit(1.0))
     previous = None
-    with session_settings(spark, _rounds_settings(graph)):
+    with session_settings(spark, rounds_settings(graph)):
         for k in range(1, iterations + 1):
             ranks = _next(graph, ranks, damping)
             if k % rounds_per_write == 0 or k == iterations:
@@ -181,13 +187,13 @@ def page_rank_converged(edges: DataFrame, damping: float = 0.85, tolerance: floa
     ``max_iterations`` rounds are an error.
     """
     spark = edges.sparkSession
-    graph = _Graph(edges, num_partitions, keep_all=True)
+    graph = LinkLayout(edges, num_partitions, keep_all=True)
     ranks = graph.sources().withColumn("rank", F.lit(1.0))
     rounds = range(rounds_per_block)
     changes = [F.col(f"r{i + 1}") - F.col(f"r{i}") for i in rounds]
     products = [F.sum(changes[i] * changes[j]).alias(f"p{i}_{j}") for i in rounds for j in rounds if i <= j]
     done, previous = 0, None
-    with session_settings(spark, _rounds_settings(graph)):
+    with session_settings(spark, rounds_settings(graph)):
         while True:
             if done >= max_iterations:
                 raise RuntimeError(f"ranks have not settled after {done} rounds")

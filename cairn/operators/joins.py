@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.text import strip_control
@@ -64,3 +64,42 @@ def range_lookup(facts: DataFrame, sign_col: str, dim: DataFrame, out: str,
     mapping = prefixes.join(range_blocks(dim), in_block).select("_p", "_label")
     joined = facts.withColumn("_p", prefix).join(mapping, "_p", "left")
     return joined.withColumn(out, F.coalesce(F.col("_label"), F.lit(miss))).drop("_p", "_label")
+
+
+def _one_shorter(text: str) -> Column:
+    """Hashes of a text and of everything it becomes by deleting one character."""
+    shorter = F.transform(F.sequence(F.lit(0), F.char_length(text)), lambda i: F.xxhash64(
+        F.concat(F.substring(F.col(text), F.lit(1), i), F.substring(F.col(text), i + 2, F.char_length(text)))))
+    return F.explode(F.array_distinct(shorter))
+
+
+def one_edit_matches(words: DataFrame, keys: DataFrame) -> DataFrame:
+    """``(word, key)`` for each distinct word exactly one of whose ``keys`` is one edit away.
+
+    An edit inserts, deletes or replaces one character.  Texts one edit apart
+    agree after deleting at most one character from each, so an equality join
+    on these shorter forms finds every candidate; the edit distance then decides.
+    """
+    near = (words.select("word", _one_shorter("word").alias("form"))
+            .join(keys.select("key", _one_shorter("key").alias("form")), "form")
+            .filter(F.levenshtein("word", "key", 1) == 1))
+    return (near.groupBy("word").agg(F.min("key").alias("key"), F.max("key").alias("_last"))
+            .filter(F.col("key") == F.col("_last")).select("word", "key"))
+
+
+def corrected_lookup(facts: DataFrame, fact_key: str, dim: DataFrame, out: str, miss: str = "") -> DataFrame:
+    """Like :func:`exact_lookup`, also for values one edit away from exactly one key.
+
+    Adds ``matched_key`` (null if there is none), ``out`` and ``corrected``, which
+    is true if the key was found by an edit.  Only the distinct values that equal
+    no key are compared with the keys.
+    """
+    keys = dim.select("key")
+    unknown = facts.select(F.col(fact_key).alias("word")).filter("word is not null").distinct().join(
+        keys.withColumnRenamed("key", "word"), "word", "left_anti")
+    edited = one_edit_matches(unknown, keys).select(F.col("word").alias("_word"), F.col("key").alias("_edited"))
+    exact = dim.select(F.col("key").alias("_exact"))
+    matched = (facts.join(exact, F.col(fact_key) == F.col("_exact"), "left").join(edited, F.col(fact_key) == F.col("_word"), "left")
+               .withColumn("matched_key", F.coalesce("_exact", "_edited")))
+    return (exact_lookup(matched, "matched_key", dim, out, miss).withColumn("corrected", F.col("_edited").isNotNull())
+            .drop("_exact", "_word", "_edited"))

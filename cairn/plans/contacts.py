@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.aggregates import mean_of
-from cairn.operators.joins import exact_lookup, parse_lookup_lines, range_lookup
+from cairn.operators.joins import corrected_lookup, exact_lookup, parse_lookup_lines, range_lookup
 from cairn.session import materialize, scratch_path
 from cairn.sinks.files import key_value_line, write_pair_lines, write_text_lines
 from cairn.sources.tables import read_table
@@ -43,6 +43,13 @@ def join_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return range_lookup(contacts, "sign", call_signs(spark, data_dir), "country")
 
 
+def mistyped_sign_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contact labelled with the country of its call sign, or of the only key that one typing error could have made it."""
+    contacts = read_table(spark, data_dir, "contacts").select("contact_id", "sign")
+    return corrected_lookup(contacts, "sign", call_signs(spark, data_dir), "country").select(
+        "contact_id", "sign", "matched_key", "country", "corrected")
+
+
 def range_lookup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact totals per country with countries found by call-sign block."""
     contacts = read_table(spark, data_dir, "contacts").select("sign", "count")
@@ -89,6 +96,23 @@ SELECT coalesce(d.label, '') AS country, CAST(sum(c.count) AS BIGINT) AS total,
 FROM contacts c LEFT JOIN dim d ON c.sign = d.key GROUP BY 1
 """
 
+MISTYPED_SIGN_LOOKUP_SQL = f"""
+WITH {_LOOKUP_SQL},
+chars AS (SELECT key, label, string_split(key, '') AS k FROM dim),
+signs AS (SELECT DISTINCT sign, string_split(sign, '') AS s FROM contacts
+          WHERE sign IS NOT NULL AND sign NOT IN (SELECT key FROM dim)),
+near AS (SELECT sign, key, label FROM signs, chars WHERE abs(length(sign) - length(key)) <= 1 AND (
+  (length(sign) = length(key) AND length(list_filter(range(1, length(sign) + 1), lambda i: s[i] <> k[i])) = 1)
+  OR (length(sign) = length(key) + 1
+      AND len(list_filter(range(0, length(sign)), lambda i: left(sign, i) || substr(sign, i + 2) = key)) > 0)
+  OR (length(key) = length(sign) + 1
+      AND len(list_filter(range(0, length(key)), lambda i: left(key, i) || substr(key, i + 2) = sign)) > 0))),
+once AS (SELECT sign, any_value(key) AS key, any_value(label) AS label FROM near GROUP BY sign HAVING count(*) = 1)
+SELECT c.contact_id, c.sign, coalesce(d.key, o.key) AS matched_key, coalesce(d.label, o.label, '') AS country,
+       o.key IS NOT NULL AS corrected
+FROM contacts c LEFT JOIN dim d ON c.sign = d.key LEFT JOIN once o ON c.sign = o.sign
+"""
+
 JOIN_RANGE_LOOKUP_SQL = f"""
 WITH {_LOOKUP_SQL},
 c AS (SELECT contact_id, sign, left(sign, 3) AS p FROM contacts)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.urls import has_host, host_bucket, url_host
 from cairn.operators.graph import distinct_edges, link_depths, out_degrees, page_rank, page_rank_converged
+from cairn.operators.groups import mutual_groups
 from cairn.operators.layout import write_by_bucket
 from cairn.session import materialize, scratch_path
 from cairn.sources.tables import read_table
@@ -51,6 +52,11 @@ def page_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.join(depths, "page", "left").select(F.col("page").alias("url"), "depth", "crawled", "linking_pages")
 
 
+def page_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: the smallest URL among the pages that it can reach and that can reach it, and how many they are."""
+    return mutual_groups(_edges(spark, data_dir)).toDF("url", "group_url", "pages")
+
+
 def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per linking page: its number of distinct out-links (self-links included).
 
@@ -136,6 +142,14 @@ ADJACENCY_SQL = """
 SELECT src_url AS page, count(DISTINCT dst_url) AS out_links FROM page_links GROUP BY src_url
 """
 
+PAGE_GROUPS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT src_url AS s, dst_url AS d FROM page_links),
+p AS (SELECT s AS url FROM e UNION SELECT d FROM e),
+r AS (SELECT url AS a, url AS b FROM p UNION SELECT r.a, e.d FROM r JOIN e ON r.b = e.s)
+SELECT x.a AS url, min(x.b) AS group_url, count(*) AS pages
+FROM r x JOIN r y ON x.a = y.b AND x.b = y.a GROUP BY x.a
+"""
+
 RANK_CONTRIBUTIONS_SQL = """
 WITH e AS (SELECT DISTINCT src_url AS src, dst_url AS dst FROM page_links),
 deg AS (SELECT src, count(*) AS d FROM e GROUP BY src)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cairn.functions.json import value, with_json_object
 from cairn.functions.text import split_first_tab
 from cairn.operators.cells import cell_rows, latest_cells
+from cairn.sources.hadoop import read_hadoop_input
 from cairn.sources.tables import read_table
 
 
@@ -44,6 +45,28 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.filter(fits).select(F.col("name").alias("key"), F.col("face_value").cast("int").alias("value"))
 
 
+# ------------------------------------------------------------- wide-column store
+CELL_SCHEMA = "family string, qualifier string, version bigint, value binary"
+
+# How a store written as sequence files is read; another store needs only other names here.
+SEQUENCE_FILE_STORE = {
+    "input_format": "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat",
+    "key_class": "org.apache.hadoop.io.BytesWritable",
+    "value_class": "org.apache.hadoop.io.Text",
+    "conf": {"mapreduce.input.fileinputformat.split.maxsize": str(128 << 20)},
+}
+
+
+def stored_cells(spark: SparkSession, path: str, store: dict = SEQUENCE_FILE_STORE) -> DataFrame:
+    """Every version of every cell of a wide-column store, read in splits by the input format that ``store`` names.
+
+    A record's key is the row key, its value a JSON array of cells whose values
+    are base64 text.  Bytes stay as they are; nothing is decoded as text.
+    """
+    records = read_hadoop_input(spark, path, schema="row_key binary, cells string", **store)
+    return records.select("row_key", F.inline(F.from_json("cells", f"array<struct<{CELL_SCHEMA}>>")))
+
+
 SCAN_KEY_VALUE_TEXT_SQL = """
 SELECT line_id,
        CASE WHEN strpos(line, chr(9)) > 0 THEN left(line, strpos(line, chr(9)) - 1) ELSE line END AS key,

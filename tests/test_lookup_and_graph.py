@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.urls import has_host, host_bucket, java_string_hash, url_host
 from cairn.operators.aggregates import finish_mean_state, mean_of, mean_state, merge_mean_states
-from cairn.operators.graph import _Graph, page_rank, page_rank_converged
+from cairn.operators.graph import LinkLayout, page_rank, page_rank_converged
 from cairn.operators.joins import exact_lookup, parse_lookup_lines, range_lookup
 from cairn.plans import contacts, links
 from cairn.session import scratch_path, scratch_root, session_settings
@@ -150,7 +150,7 @@ def test_hot_sources_are_replicated_as_often_as_they_need(spark):
         return {f for f in glob.glob(f"{scratch_root(spark)}/**/*", recursive=True) if os.path.isfile(f)}
 
     before = files()
-    graph = _Graph(edges(spark, pairs), 16)
+    graph = LinkLayout(edges(spark, pairs), 16)
     sources = graph.sources()
     added = graph.spread_ranks(sources.select(F.col("page").alias("src"))).count() - sources.count()
     assert 7 <= added < 2 * 16

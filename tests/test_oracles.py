@@ -50,6 +50,8 @@ CASES = {
     "word_count_stream": (streams.word_count_stream, words.WORD_COUNT_SQL),
     "lookup_totals_stream": (streams.lookup_totals_stream, contacts.LOOKUP_TOTALS_SQL),
     "scan_lookup_table": (contacts.scan_lookup_table, contacts.SCAN_LOOKUP_TABLE_SQL),
+    "page_groups": (links.page_groups, links.PAGE_GROUPS_SQL),
+    "mistyped_sign_lookup": (contacts.mistyped_sign_lookup, contacts.MISTYPED_SIGN_LOOKUP_SQL),
     "adjacency": (links.adjacency, links.ADJACENCY_SQL),
     "rank_contributions": (links.rank_contributions, links.RANK_CONTRIBUTIONS_SQL),
 }

@@ -3,7 +3,7 @@ scans read only the needed columns."""
 
 from pyspark.sql import functions as F
 
-from cairn.operators.graph import _Graph, _next
+from cairn.operators.graph import LinkLayout, _next
 from cairn.operators.joins import exact_lookup
 from cairn.operators.layout import partition_by_key
 from cairn.plans import activity, contacts, people
@@ -30,7 +30,7 @@ def test_rank_round_moves_only_ranks(spark):
         pairs = [(f"p{i}", f"p{(i * 7 + k) % 50}") for i in range(50) for k in range(3)]
         edges = spark.createDataFrame(pairs, "src string, dst string")
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        graph = _Graph(edges, n, keep_all=True)
+        graph = LinkLayout(edges, n, keep_all=True)
         ranks = partition_by_key(graph.sources(), n, "page").withColumn("rank", F.lit(1.0))
         text = plan(_next(graph, ranks.withColumn("r0", F.col("rank")), 0.85, ["r0"]))
         # One exchange: the contributions aggregated by receiving page.
