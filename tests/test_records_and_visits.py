@@ -161,15 +161,15 @@ def test_hadoop_input_format_reader(spark, tmp_path):
 def test_cell_store_is_read_whole_in_any_splits(spark, tmp_path):
     """Made-up cells with odd bytes come back unchanged, however the store is split for reading."""
     odd = [b"", b"\x00", b"\xff\xfe", b"a\nb\r\n", "é😀".encode()]
-    cells = [(odd[i % 5] + bytes([i % 7]), f" F{i % 3}", "q\u0301\"\\" if i % 2 else "", i - 50, odd[(i // 5) % 5]) for i in range(3000)]
+    cells = [(odd[i % 5] + bytes([i % 7]), f" F{i % 3}", "q\u0301\"\\" if i % 2 else "", i - 50, odd[(i // 5) % 5]) for i in range(20_000)]
     table = spark.createDataFrame(cells, f"row_key binary, {CELL_SCHEMA}").repartition(2)
     path = str(tmp_path / "store")
     (table.select("row_key", F.to_json(F.array(F.struct("family", "qualifier", "version", "value")))).rdd
      .map(lambda r: (bytearray(r[0]), r[1])).saveAsNewAPIHadoopFile(
          path, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
          SEQUENCE_FILE_STORE["key_class"], SEQUENCE_FILE_STORE["value_class"]))
-    for split in (3_000, 128 << 20):
+    for split in (100_000, 128 << 20):
         store = SEQUENCE_FILE_STORE | {"conf": {"mapreduce.input.fileinputformat.split.maxsize": str(split)}}
         found = stored_cells(spark, path, store)
         assert canonical_rows(map(tuple, found.collect())) == canonical_rows(cells)
-        assert found.rdd.getNumPartitions() >= (10 if split == 3_000 else 2)
+        assert found.rdd.getNumPartitions() >= (10 if split == 100_000 else 2)
