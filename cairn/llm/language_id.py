@@ -141,6 +141,17 @@ def predict_language(model: LanguageModel | None, text: Column) -> Column:
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), score(text)).otherwise(nothing)
 
 
+def lowest_score(model: LanguageModel, labelled: DataFrame, below: float = 0.0005, text_col: str = "text",
+                 lang_col: str = "lang") -> float:
+    """Score that all but a share ``below`` of the rightly recognised texts reach; 0 if none is.
+
+    Use labelled texts that the model hasn't learned from.
+    """
+    found = predict_language(model, F.col(text_col))
+    right = F.when(found["lang"] == F.col(lang_col), found["score"])
+    return labelled.filter(F.col(lang_col).isNotNull()).agg(F.percentile_approx(right, below)).first()[0] or 0.0
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """True for the quarter of documents that the classifier never learns from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
