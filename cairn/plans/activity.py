@@ -17,8 +17,8 @@ from cairn.operators.activity import (is_off_topic, off_topic_totals, tumbling_w
                                       with_subscription)
 from cairn.operators.affinity import affinity_features, score, train_affinity
 from cairn.operators.aggregates import finish_mean_state, mean_state
-from cairn.session import materialize, path_exists, scratch_path
-from cairn.sources.tables import read_table
+from cairn.session import materialize, path_exists, scratch_path, scratch_root
+from cairn.sources.tables import read_table, table_version
 
 VISIT_COLUMNS = ["visit_id", "user_id", "topic", "url", "ts", "received_at", "dwell_ms"]
 
@@ -373,6 +373,8 @@ SELECT *, CASE WHEN num_to_date > 0 THEN total_to_date::DOUBLE / num_to_date END
 
 # ------------------------------------------------------ stored profile layout
 PROFILE_BUCKETS = 64
+# Bytes of stored profiles per bucket, beyond the buckets above.
+BUCKET_BYTES = 64 << 20
 
 
 def stored_profiles(spark: SparkSession, profiles: DataFrame, store_dir: str, buckets: int = PROFILE_BUCKETS) -> DataFrame:
@@ -399,9 +401,15 @@ def off_topic_arrivals(visits: DataFrame, profiles: DataFrame, length: str = "5
 
 
 def stored_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Off-topic pairs per five-minute arrival batch, against profiles laid out by user once."""
+    """Off-topic pairs per five-minute arrival batch, against profiles laid out by user once.
+
+    The layout stays in the shared scratch folder.  Later runs find it there
+    and lay out the profiles again only when their table has changed.
+    """
     visits, profiles = _inputs(spark, data_dir)
-    return off_topic_arrivals(visits, stored_profiles(spark, profiles, scratch_path(spark, "profile-store")))
+    version, size = table_version(spark, data_dir, "profiles")
+    store_dir = f"{scratch_root(spark)}/profile-store-{version}"
+    return off_topic_arrivals(visits, stored_profiles(spark, profiles, store_dir, max(PROFILE_BUCKETS, -(-size // BUCKET_BYTES))))
 
 
 STORED_PROFILE_REPORT_SQL = """

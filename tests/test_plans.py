@@ -7,7 +7,7 @@ from cairn.operators.graph import LinkLayout, _next
 from cairn.operators.joins import exact_lookup
 from cairn.operators.layout import partition_by_key
 from cairn.plans import activity, contacts, people
-from cairn.session import session_settings
+from cairn.session import folder_names, scratch_root, session_settings
 from cairn.sources.json_lines import parse_statuses
 from cairn.sources.tables import read_table
 from oracle import data_dir
@@ -77,3 +77,21 @@ def test_stored_profiles_stay_in_place(spark, tmp_path):
         text = plan(again)
         profile_side = text[text.index("Bucketed: true") - 900:text.index("Bucketed: true")]
         assert "Exchange" not in profile_side.split("FileScan")[0].rsplit("+- Sort", 1)[-1]
+
+
+def test_profiles_are_laid_out_again_only_after_a_change(spark, tmp_path):
+    for name in ("visits", "profiles"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    def stores():
+        return {name for name in folder_names(spark, scratch_root(spark)) if name.startswith("profile-store-")}
+
+    before = stores()
+    rows = activity.stored_profile_report(spark, str(tmp_path)).count()
+    first = stores()
+    assert activity.stored_profile_report(spark, str(tmp_path)).count() == rows and stores() == first
+    assert len(first - before) == 1
+    # Made-up profile of a user who never visits.
+    spark.createDataFrame([("nobody", ["none"])], "user_id string, topics array<string>").write.mode("append").parquet(
+        str(tmp_path / "profiles.parquet"))
+    assert activity.stored_profile_report(spark, str(tmp_path)).count() == rows and len(stores() - first) == 1
