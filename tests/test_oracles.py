@@ -2,7 +2,7 @@
 
 import pytest
 
-from cairn.plans import activity, contacts, links, records, statuses, words
+from cairn.plans import activity, contacts, links, records, statuses, topic_moves, words
 from cairn.streaming import jobs as streams
 from oracle import assert_same, data_dir
 
@@ -21,6 +21,7 @@ CASES = {
     "daily_mean_states": (activity.daily_mean_states, activity.DAILY_MEAN_STATES_SQL),
     "stored_profile_report": (activity.stored_profile_report, activity.STORED_PROFILE_REPORT_SQL),
     "visit_sessions": (activity.visit_sessions, activity.VISIT_SESSIONS_SQL),
+    "topic_moves": (topic_moves.topic_moves, topic_moves.TOPIC_MOVES_SQL),
     "visits_dedup": (activity.visits_dedup, activity.VISITS_DEDUP_SQL),
     "visit_subscription_flags": (activity.visit_subscription_flags, activity.VISIT_SUBSCRIPTION_FLAGS_SQL),
     "subscribers_per_topic": (activity.subscribers_per_topic, activity.SUBSCRIBERS_PER_TOPIC_SQL),
@@ -66,7 +67,7 @@ def test_matches_sql(spark, name, scale):
 
 
 @pytest.mark.parametrize("name", ["off_topic_by_window", "off_topic_visits", "page_rank", "lookup_totals",
-                                  "word_count", "visits_per_topic_stream"])
+                                  "word_count", "visits_per_topic_stream", "topic_moves"])
 def test_matches_sql_sf001(spark, name):
     fn, sql = CASES[name]
     folder = data_dir("sf0.01")
