@@ -33,7 +33,14 @@ def parse_csv_text(text: str) -> list[list[str]]:
     return [row if row else [""] for row in csv.reader(io.StringIO(text, newline=""))]
 
 
+# Parsed fields take many times the memory of their text, so records leave a task in groups of about this many.
+RECORDS_AT_ONCE = 10_000
+
+
 def _records(batches):
+    def table() -> pd.DataFrame:
+        return pd.DataFrame({"path": paths, "record_no": pd.Series(numbers, dtype="int32"), "fields": fields})
+
     for batch in batches:
         paths, numbers, fields = [], [], []
         for path, content in zip(batch["path"], batch["content"]):
@@ -41,7 +48,11 @@ def _records(batches):
                 paths.append(path)
                 numbers.append(i)
                 fields.append(row)
-        yield pd.DataFrame({"path": paths, "record_no": pd.Series(numbers, dtype="int32"), "fields": fields})
+                if len(paths) >= RECORDS_AT_ONCE:
+                    yield table()
+                    paths, numbers, fields = [], [], []
+        if paths:
+            yield table()
 
 
 def csv_records(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:

@@ -4,11 +4,13 @@ import csv
 import io
 import re
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from cairn.operators.aggregates import concat_by_key, concat_distinct_tokens_by_key
 from cairn.plans import animals
+from cairn.sources import csv_files
 from cairn.sources.csv_files import csv_line_records, csv_records, repair_records
 from oracle import data_dir
 
@@ -125,3 +127,11 @@ def test_long_fields_and_unclosed_quotes_are_read_whole(spark):
             for r in animals.repaired(spark.createDataFrame(files, "path string, content string")).collect()}
     assert len(rows[("a", "ann")]) == 1_000_000 and rows[("a", "bob")] == "cat"
     assert rows[("b", "ann")] == "dog" and len(rows[("b", "bob")]) == 199_999
+
+
+def test_records_of_many_files_leave_a_task_in_groups():
+    files = pd.DataFrame({"path": ["a", "b", "c"], "content": ["x,y\n" * 9000, None, "x,z\n" * 9000]})
+    tables = list(csv_files._records(iter([files])))
+    assert max(len(table) for table in tables) <= 10_000
+    whole = pd.concat(tables)
+    assert list(zip(whole["path"], whole["record_no"])) == [("a", i) for i in range(9000)] + [("c", i) for i in range(9000)]
