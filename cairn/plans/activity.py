@@ -422,19 +422,29 @@ GROUP BY ALL
 
 
 # ------------------------------------------------------------------- sessions
-def sessions(visits: DataFrame, profiles: DataFrame, pause: str = "30 minutes") -> DataFrame:
+# Stored bytes of visits that one task cuts into sessions, about 300,000 rows.
+SESSION_TASK_BYTES = 8 << 20
+
+
+def sessions(visits: DataFrame, profiles: DataFrame, pause: str = "30 minutes", partitions: int | None = None) -> DataFrame:
     """Sessions per user, cut at pauses longer than ``pause``, with their visits, topics and off-topic visits.
 
     Visits are first cut into sessions within six-hour blocks, which spreads
     even a very active user over many tasks.  What is left of a user, a few
     rows per block, is then joined up where sessions go on across blocks.
+    ``partitions`` says into how many tasks the visits go; by default Spark decides.
     """
-    distinct = dedup_visits(visits.filter("user_id is not null").select("visit_id", "user_id", "topic", "ts"))
+    known = visits.filter("user_id is not null").select("visit_id", "user_id", "topic", "ts")
     gap = F.expr(f"interval {pause}")
-    blocked = distinct.withColumn("block", F.expr("div(unix_seconds(ts), 21600)"))
-    within = Window.partitionBy("user_id", "block").orderBy("ts", "visit_id")
+    blocked = known.withColumn("block", F.expr("div(unix_seconds(ts), 21600)"))
+    if partitions:
+        blocked = blocked.repartition(partitions, "user_id", "block")
+    # Redelivered copies stand next to each other in this order, so they need no table of all visits to be found.
+    within = Window.partitionBy("user_id", "block").orderBy("ts", "visit_id", "topic")
+    visit = F.struct("ts", "visit_id", "topic")
     begins = F.when(F.col("ts") > F.lag("ts").over(within) + gap, 1).otherwise(0)
-    parts = (blocked.withColumn("begins", begins).withColumn("part", F.sum("begins").over(within))
+    parts = (blocked.withColumn("copy", visit.eqNullSafe(F.lag(visit).over(within))).withColumn("begins", begins)
+             .withColumn("part", F.sum("begins").over(within)).filter("not copy")
              .groupBy("user_id", "block", "part", "topic")
              .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count("*").alias("visits")))
     spans = parts.groupBy("user_id", "block", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"))
@@ -453,7 +463,8 @@ def sessions(visits: DataFrame, profiles: DataFrame, pause: str = "30 minutes")
 
 def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's sessions and how far they stray from the user's subscriptions."""
-    return sessions(*_inputs(spark, data_dir))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-table_version(spark, data_dir, "visits")[1] // SESSION_TASK_BYTES))
+    return sessions(*_inputs(spark, data_dir), partitions=tasks)
 
 
 VISIT_SESSIONS_SQL = """

@@ -1,6 +1,7 @@
 """Wide-column cells, key/value lines, scores, sequence files and the off-topic rules on small built rows."""
 
 import datetime as dt
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -173,3 +174,16 @@ def test_cell_store_is_read_whole_in_any_splits(spark, tmp_path):
         found = stored_cells(spark, path, store)
         assert canonical_rows(map(tuple, found.collect())) == canonical_rows(cells)
         assert found.rdd.getNumPartitions() >= (10 if split == 100_000 else 2)
+
+
+def test_more_visits_are_cut_into_sessions_by_more_tasks(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2026, 3, 2, 10)
+    visits = [(i, f"u{i % 50}", "sports", at + dt.timedelta(minutes=i)) for i in range(500)]
+    twice = visits + visits[::7] + [(900, "u1", None, at), (901, "u1", None, at), (900, "u1", None, at)]
+    spark.createDataFrame(twice, "visit_id bigint, user_id string, topic string, ts timestamp").write.parquet(f"{tmp_path}/visits.parquet")
+    spark.createDataFrame([("u1", ["music"])], "user_id string, topics array<string>").write.parquet(f"{tmp_path}/profiles.parquet")
+    monkeypatch.setattr(activity, "SESSION_TASK_BYTES", 200, raising=False)
+    found = activity.visit_sessions(spark, str(tmp_path))
+    assert sum(r.visits for r in found.collect()) == 502
+    tasks = re.findall(r"REPARTITION_BY_NUM|hashpartitioning\(user_id#\d+, block#\d+L?, (\d+)\)", found._jdf.queryExecution().toString())
+    assert max(int(n or 0) for n in tasks) > 8
