@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.aggregates import concat_by_key, concat_distinct_tokens_by_key
-from cairn.session import materialize, scratch_path
+from cairn.session import materialize, scratch_path, session_settings
 from cairn.sinks.files import write_quoted_csv
 from cairn.sources.csv_blocks import block_records, read_blocks
 from cairn.sources.csv_files import csv_line_records, csv_records, repair_records
@@ -18,9 +18,16 @@ def repaired(files: DataFrame) -> DataFrame:
     return repair_records(csv_records(files))
 
 
-def repair_long_files(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`repaired` for the CSV files at ``path``, of any length: each is read, parsed and repaired by many tasks."""
-    return repair_records(materialize(block_records(read_blocks(spark, path)), "records"), chunked=True)
+def repair_long_files(spark: SparkSession, path: str, block_bytes: int | None = None) -> DataFrame:
+    """Like :func:`repaired` for the CSV files at ``path``, of any length: each is read, parsed and repaired by many tasks.
+
+    A task reads ``block_bytes`` at a time (default: the session's split size),
+    be it part of a long file or many short files together.
+    """
+    settings = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": 0} if block_bytes else {}
+    with session_settings(spark, settings):
+        blocks = materialize(read_blocks(spark, path), "blocks")
+    return repair_records(materialize(block_records(blocks), "records"), chunked=True)
 
 
 def repair_and_write(files: DataFrame, output_dir: str) -> DataFrame:

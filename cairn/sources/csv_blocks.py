@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.session import materialize
-from cairn.sources.csv_files import parse_csv_text
+from cairn.sources.csv_files import RECORDS_AT_ONCE, parse_csv_text
 
 # A quote opens a field only where the field starts; two quotes in a quoted field are one character of it.
 _OPENING = re.compile(r'(?:\A|[,\r\n])"')
@@ -90,10 +90,16 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["path", "block", "part", "number", "fields"]
     for batch in batches:
+        rows = []
         for path, block, part, text in zip(batch["path"], batch["block"], batch["part"], batch["content"]):
-            fields = parse_csv_text(text)
-            yield pd.DataFrame({"path": path, "block": block, "part": part, "number": range(len(fields)), "fields": fields})
+            rows += [(path, block, part, number, fields) for number, fields in enumerate(parse_csv_text(text))]
+            if len(rows) >= RECORDS_AT_ONCE:
+                yield pd.DataFrame(rows, columns=columns)
+                rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
 
 
 def block_records(blocks: DataFrame) -> DataFrame:
@@ -120,18 +126,21 @@ def _join_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The lines of each read split as one text; a task reads the lines of a split in order."""
     place, lines = None, []
 
-    def block() -> pd.DataFrame:
-        return pd.DataFrame({"path": [place[0]], "block": [place[1]], "content": ["\n".join([*lines, ""])]})
+    def block() -> tuple[str, int, str]:
+        return *place, "\n".join([*lines, ""])
 
     for batch in batches:
+        blocks = []
         for here, group in batch.groupby(["path", "block"], sort=False):
             if here != place and lines:
-                yield block()
+                blocks.append(block())
                 lines = []
             place = here
             lines += group["value"].tolist()
+        if blocks:
+            yield pd.DataFrame(blocks, columns=["path", "block", "content"])
     if lines:
-        yield block()
+        yield pd.DataFrame([block()], columns=["path", "block", "content"])
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:

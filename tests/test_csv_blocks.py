@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cairn.plans import animals
 from cairn.plans.animals import repair_long_files, repaired
 from cairn.sources import csv_files
 from cairn.sources.csv_blocks import block_records, read_blocks, split_blocks
@@ -56,3 +57,13 @@ def test_one_long_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     whole = repaired(spark.createDataFrame([("x", text)], "path string, content string")).drop("path").collect()
     assert sorted(map(tuple, found)) == sorted(map(tuple, whole))
+
+
+def test_short_files_share_a_task(spark, tmp_path, monkeypatch):
+    for i in range(60):
+        (tmp_path / f"f{i}.csv").write_text(f"name{i},cat\n")
+    tables = []
+    monkeypatch.setattr(animals, "block_records", lambda blocks: tables.append(blocks) or block_records(blocks))
+    found = repair_long_files(spark, str(tmp_path), block_bytes=64 << 10).collect()
+    assert sorted((r.record_no, r.name, r.favorite_animal) for r in found) == sorted((0, f"name{i}", "cat") for i in range(60))
+    assert len(tables[0].inputFiles()) <= 20
