@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.aggregates import concat_by_key, concat_distinct_tokens_by_key
-from cairn.session import materialize, scratch_path, session_settings
+from cairn.session import listing_settings, materialize, scratch_path, session_settings
 from cairn.sinks.files import write_quoted_csv
 from cairn.sources.csv_blocks import block_records, read_blocks
 from cairn.sources.csv_files import csv_line_records, csv_records, repair_records
@@ -25,7 +25,7 @@ def repair_long_files(spark: SparkSession, path: str, block_bytes: int | None =
     be it part of a long file or many short files together.
     """
     settings = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": 0} if block_bytes else {}
-    with session_settings(spark, settings):
+    with session_settings(spark, settings | listing_settings(spark)):
         blocks = materialize(read_blocks(spark, path), "blocks")
     return repair_records(materialize(block_records(blocks), "records"), chunked=True)
 

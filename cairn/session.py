@@ -112,6 +112,11 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def listing_settings(spark: SparkSession) -> dict:
+    """Settings under which a few tasks per core list the folders of a file source; by default each folder takes a task."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 4 * spark.sparkContext.defaultParallelism}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
     """Apply SQL settings for the plans executed inside the block, then restore the previous values.

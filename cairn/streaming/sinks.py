@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cairn.session import folder_names, path_exists, session_settings
+from cairn.session import folder_names, listing_settings, path_exists, session_settings
 
 
 # State store that keeps state in RocksDB on executor disks (snapshots go to the
@@ -34,7 +34,7 @@ def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, checkpoin
     """
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     settings = {"spark.sql.shuffle.partitions": partitions,
-                "spark.sql.streaming.stateStore.providerClass": state_store}
+                "spark.sql.streaming.stateStore.providerClass": state_store, **listing_settings(spark)}
     with session_settings(spark, settings):
         query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
         query.awaitTermination()

@@ -7,6 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from cairn.session import listing_settings, session_settings
+
 VISITS_SCHEMA = ("visit_id bigint, user_id string, topic string, url string, ts timestamp, "
                  "received_at timestamp, dwell_ms int")
 LINES_SCHEMA = "line_id bigint, line string"
@@ -74,5 +76,6 @@ def read_whole_file_stream(spark: SparkSession, folder: str, max_files_per_trigg
     reader = _limit_batches(spark, spark.readStream.option("recursiveFileLookup", "true"), max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.text(folder, wholetext=True)
+    with session_settings(spark, listing_settings(spark)):
+        df = reader.text(folder, wholetext=True)
     return df.selectExpr("_metadata.file_path AS path", "value AS content")

@@ -14,7 +14,7 @@ from cairn.session import session_settings
 from cairn.sources.json_lines import classify_people
 from cairn.streaming import jobs
 from cairn.streaming.sinks import merge_stream, read_merged_table, sum_by
-from cairn.streaming.sources import LINES_SCHEMA, micro_batch_bytes, read_parquet_stream
+from cairn.streaming.sources import LINES_SCHEMA, micro_batch_bytes, read_parquet_stream, read_whole_file_stream
 from oracle import canonical_rows, close, data_dir
 
 SCALE = "sf0.001"
@@ -151,6 +151,20 @@ def test_csv_landing_stream(spark, tmp_path):
     same(got, animals.repaired(table))
 
 
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    """Files that lie in a folder each: the number of listing tasks follows the cores, not the folders."""
+    cores = spark.sparkContext.defaultParallelism
+    for i in range(4 * cores + 40):
+        (tmp_path / f"file={i}").mkdir()
+        (tmp_path / f"file={i}" / "part.csv").write_text("ann,cat\n")
+    spark.sparkContext.setJobGroup("listing", "list folders")
+    read_whole_file_stream(spark, str(tmp_path))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setJobGroup("", "")
+    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 4 * cores
+
+
 def test_snapshots_bound_what_readers_read(spark, tmp_path):
     """Later readers start at the newest complete snapshot; micro-batches and readers leave earlier files alone."""
     inbox, deliver = staged(tmp_path, "status_lines", parts=9)
