@@ -215,7 +215,8 @@ def collapse_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 if total >= WORDS_AT_ONCE:
                     yield search(ids, texts)
                     ids, texts, total = [], [], 0
-            yield search(ids, texts)
+            if ids:
+                yield search(ids, texts)
 
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInPandas(collapse, f"id {id_type}, n_words long, runs array<struct<start:long,length:long,period:long>>, text string")

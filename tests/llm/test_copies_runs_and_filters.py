@@ -98,6 +98,13 @@ def test_collapsed_texts(spark):
     assert best[10] == (1, 1, 8, 2, 4000) and best[4] == (0, None, None, None, None)
 
 
+def test_the_last_text_of_a_batch_may_fill_a_search(spark):
+    """Nothing is left to search for after it."""
+    long = "la " * periodic_runs.WORDS_AT_ONCE
+    rows = periodic_runs.collapse_runs(table(spark, [(1, "a b c"), (2, long)]).coalesce(1)).collect()
+    assert [(r.n_words, r.text) for r in rows] == [(3, "a b c"), (periodic_runs.WORDS_AT_ONCE, "la")]
+
+
 def plain_interactions(docs, labels):
     """All counts by going through every order for every document."""
     counts = {}
