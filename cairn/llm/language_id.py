@@ -95,26 +95,41 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
               .filter(F.col("rank") <= TEXTS_PER_LANGUAGE).orderBy("lang", "rank").collect())
     if not sample:
         return None
-    return _solve([r["lang"] for r in sample],
-                  np.unpackbits(np.array([np.frombuffer(r["bins"], np.uint8) for r in sample]), axis=1))
+    return _solve([r["lang"] for r in sample], np.array([np.frombuffer(r["bins"], np.uint8) for r in sample]))
 
 
-def _solve(labels: list[str], presence: np.ndarray) -> LanguageModel:
-    """Nyström features from the landmarks' kernel matrix, then one-versus-rest ridge regression."""
+def _presence(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Presence rows of packed n-gram bins, and the length of each row as a vector."""
+    presence = np.unpackbits(bins, axis=1).astype(np.float32)
+    return presence, np.sqrt(np.maximum(presence.sum(axis=1, keepdims=True, dtype=float), 1))
+
+
+def _solve(labels: list[str], bins: np.ndarray) -> LanguageModel:
+    """Nyström features from the landmarks' kernel matrix, then one-versus-rest ridge regression.
+
+    The sample stays packed.  One batch at a time is unpacked and added to the
+    sums that the regression needs, so the driver never holds more than the
+    landmarks and a batch as full rows.
+    """
     languages = sorted(set(labels))
     labels = np.array(labels)
-    unit = presence / np.sqrt(np.maximum(presence.sum(axis=1, keepdims=True), 1))
-    marks = unit[np.concatenate([np.flatnonzero(labels == lang)[:LANDMARKS_PER_LANGUAGE] for lang in languages])]
-    values, vectors = np.linalg.eigh(marks @ marks.T)
+    marks, lengths = _presence(bins[np.concatenate([np.flatnonzero(labels == lang)[:LANDMARKS_PER_LANGUAGE] for lang in languages])])
+    values, vectors = np.linalg.eigh(marks @ marks.T / lengths / lengths.T)
     keep = values > 1e-6 * values.max()
     whiten = vectors[:, keep] / np.sqrt(values[keep])
-    features = np.column_stack([unit @ marks.T @ whiten, np.ones(len(unit))])
-    targets = (labels[:, None] == np.array(languages)[None, :]).astype(float)
-    penalty = RIDGE * len(unit) * np.eye(features.shape[1])
+    squares, products = np.zeros((whiten.shape[1] + 1,) * 2), np.zeros((whiten.shape[1] + 1, len(languages)))
+    for start in range(0, len(bins), _BATCH):
+        part = slice(start, start + _BATCH)
+        presence, sizes = _presence(bins[part])
+        features = np.column_stack([(presence @ marks.T / sizes / lengths.T) @ whiten, np.ones(len(presence))])
+        squares += features.T @ features
+        products += features.T @ (labels[part, None] == np.array(languages)[None, :])
+    penalty = RIDGE * len(bins) * np.eye(len(squares))
     penalty[-1, -1] = 0
-    solved = np.linalg.solve(features.T @ features + penalty, features.T @ targets)
+    solved = np.linalg.solve(squares + penalty, products)
     weights = np.vstack([whiten @ solved[:-1], solved[-1:]])
-    return LanguageModel(languages, np.ascontiguousarray(marks.T, np.float32), weights.astype(np.float32))
+    marks *= (1 / lengths).astype(np.float32)
+    return LanguageModel(languages, np.ascontiguousarray(marks.T), weights.astype(np.float32))
 
 
 def predict_language(model: LanguageModel | None, text: Column) -> Column:

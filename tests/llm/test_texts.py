@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -52,6 +53,23 @@ def test_held_out_documents_get_their_language(spark):
     assert right / total > 0.97
 
 
+def test_learning_languages_unpacks_few_texts_at_once(spark):
+    """The n-gram bins of 1,600 made-up texts would take 200 MB as full rows."""
+    rng = random.Random(5)
+    letters = {"ww": "abcdefg", "xx": "hijklmn", "yy": "opqrstu", "zz": "vwxyzäö"}
+    texts = [(i, "".join(rng.choices(letters[lang] + " ", k=80)), lang) for i, lang in enumerate([*letters] * 400)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    tracemalloc.start()
+    try:
+        model = language_id.fit_language_model(docs)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 80e6
+    found = docs.select("lang", language_id.predict_language(model, F.col("text"))["lang"].alias("found"))
+    assert found.filter("lang = found").count() == len(texts)
+
+
 def test_repeated_line_runs(spark):
     rng = random.Random(1)
     texts = [(i, "\n".join(rng.choice(["a", "b ", " c", "d", "", "e"]) for _ in range(rng.randint(0, 9)))) for i in range(60)]
