csv_repair_stream: give each task more of the short files

Symptom: Repairing 4,000 short CSV files took 5,427 CPU seconds per GB, more than half of them in Python workers.
Evidence: Spark counted every file as 4 MB more to read, so a micro-batch of 500 files became 125 tasks; starting a Python task cost far more than parsing its four files.
Fix: The stream counts 256 KB per file, and texts go to Python in batches of 2 MB, so that a task with more files holds no more of them at once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1142 -> 1027 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6657 -> 5242 s, shuffle 1.08 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 140 -> 66 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1754 -> 1088 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -18,7 +18,7 @@ from cairn.operators.text import tokens
 from cairn.plans.activity import VISIT_COLUMNS
 from cairn.plans.animals import repaired
 from cairn.plans.contacts import totals_by_country
-from cairn.session import materialize_at, remove_scratch, scratch_path
+from cairn.session import materialize_at, remove_scratch, scratch_path, session_settings
 from cairn.sources.json_lines import PEOPLE_STATUSES, classify_people
 from cairn.sources.tables import table_path
 from cairn.streaming.sinks import (append_table, batch_folder_writer, merge_stream, read_output, run_until_caught_up,
@@ -250,6 +250,11 @@ def json_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- CSV files
+# By default Spark counts every file as 4 MB more to read, which leaves a task a few short files and makes starting it
+# cost more than parsing them.  As a task then gets more files, they reach Python in smaller batches.
+SHORT_FILES = {"spark.sql.files.openCostInBytes": 256 << 10, "spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20}
+
+
 def csv_repair_stream_job(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Repair each CSV file landing in ``landing_dir`` once, appending its rows to ``output_dir``.
@@ -260,6 +265,7 @@ def csv_repair_stream_job(spark: SparkSession, landing_dir: str, output_dir: str
     """
     files = read_whole_file_stream(spark, landing_dir, max_files_per_trigger)
     write = batch_folder_writer(output_dir)
-    run_until_caught_up(spark, files.writeStream.foreachBatch(lambda batch, i: write(repaired(batch), i)),
-                        checkpoint_dir)
+    with session_settings(spark, SHORT_FILES):
+        run_until_caught_up(spark, files.writeStream.foreachBatch(lambda batch, i: write(repaired(batch), i)),
+                            checkpoint_dir)
     return read_output(spark, output_dir, "path string, record_no int, name string, favorite_animal string")

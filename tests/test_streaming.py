@@ -151,6 +151,24 @@ def test_csv_landing_stream(spark, tmp_path):
     same(got, animals.repaired(table))
 
 
+def test_many_short_csv_files_share_few_tasks(spark, tmp_path, monkeypatch):
+    """Made-up files of one line or none: a core's worth of them goes to one task, and none is lost."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(320):
+        (landing / f"{i}.csv").write_text(f"ann {i},cat\n" if i % 40 else "")
+    tasks = []
+
+    def repaired(batch):
+        tasks.append(batch.rdd.getNumPartitions())
+        return animals.repaired(batch)
+
+    monkeypatch.setattr(jobs, "repaired", repaired)
+    got = jobs.csv_repair_stream_job(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert sorted(r.name for r in got.collect()) == sorted(f"ann {i}" for i in range(320) if i % 40)
+    assert len(tasks) == 1 and tasks[0] <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
     """Files that lie in a folder each: the number of listing tasks follows the cores, not the folders."""
     cores = spark.sparkContext.defaultParallelism
