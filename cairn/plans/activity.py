visit_sessions: move the visits twice instead of up to seven times

Symptom: 71 MB of visits and profiles made 306 MB of shuffle.
Evidence: The visits were read, moved and sorted once for their parts of sessions and once more to number these; both were then joined and added up by other keys, each with a shuffle of its own.
Fix: Sessions are numbered on the per-topic rows themselves, which one shuffle by user brings together. The profile join and the totals keep that layout, and its number of tasks follows the size of the visits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 819 -> 450 s, shuffle 3.20 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.29 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 612 -> 240 MB; at 6 GB of input CPU 3084 -> 1705 s, shuffle 19.61 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 1.73 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 679 -> 390 MB; with hot keys, at 1 GB of input CPU 689 -> 421 s, shuffle 2.85 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.28 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 478 -> 232 MB.

@@ -430,11 +430,12 @@ def sessions(visits: DataFrame, profiles: DataFrame, pause: str = "30 minutes",
     """Sessions per user, cut at pauses longer than ``pause``, with their visits, topics and off-topic visits.
 
     Visits are first cut into sessions within six-hour blocks, which spreads
-    even a very active user over many tasks.  What is left of a user, a few
-    rows per block, is then joined up where sessions go on across blocks.
+    even a very active user over many tasks.  What is left of a user, a row per
+    topic of each such part, then moves once, to be joined up where sessions go
+    on across blocks and to meet the user's subscriptions.
     ``partitions`` says into how many tasks the visits go; by default Spark decides.
     """
-    known = visits.filter("user_id is not null").select("visit_id", "user_id", "topic", "ts")
+    known = visits.filter("user_id is not null and ts is not null").select("visit_id", "user_id", "topic", "ts")
     gap = F.expr(f"interval {pause}")
     blocked = known.withColumn("block", F.expr("div(unix_seconds(ts), 21600)"))
     if partitions:
@@ -447,16 +448,18 @@ def sessions(visits: DataFrame, profiles: DataFrame, pause: str = "30 minutes",
              .withColumn("part", F.sum("begins").over(within)).filter("not copy")
              .groupBy("user_id", "block", "part", "topic")
              .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count("*").alias("visits")))
-    spans = parts.groupBy("user_id", "block", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    per_user = Window.partitionBy("user_id").orderBy("start", "block", "part")
-    joined = spans.withColumn("fresh", F.when(F.col("start") > F.lag("end").over(per_user) + gap, 1).otherwise(0))
-    numbered = joined.withColumn("session", F.sum("fresh").over(per_user)).select("user_id", "block", "part", "session")
-    per_topic = (parts.join(numbered, ["user_id", "block", "part"]).groupBy("user_id", "session", "topic")
-                 .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("visits").alias("visits")))
-    flagged = with_subscription(per_topic, profiles, how="left")
+    if partitions:
+        parts = parts.repartition(partitions, "user_id")
+    # A session goes on as long as some row so far, of any topic, ends within a pause of the next one's start.
+    per_user = Window.partitionBy("user_id").orderBy("start")
+    latest = F.max("end").over(per_user.rowsBetween(Window.unboundedPreceding, -1))
+    joined = parts.withColumn("fresh", F.when(F.col("start") > latest + gap, 1).otherwise(0))
+    numbered = joined.withColumn("session", F.sum("fresh").over(per_user))
+    # The rows are still in the order of users that this join needs.
+    flagged = with_subscription(numbered, profiles, how="left")
     return (flagged.groupBy("user_id", "session")
             .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("visits").alias("visits"),
-                 F.count("topic").alias("topics"),
+                 F.count_distinct("topic").alias("topics"),
                  F.coalesce(F.sum(F.when(is_off_topic(), F.col("visits"))), F.lit(0)).alias("off_topic_visits"))
             .drop("session"))
 

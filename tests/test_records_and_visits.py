@@ -12,6 +12,7 @@ from cairn.operators.affinity import affinity_features, held_out_auc
 from cairn.operators.cells import cell_rows, latest_cells
 from cairn.plans import activity, records
 from cairn.plans.records import CELL_SCHEMA, SEQUENCE_FILE_STORE, stored_cells
+from cairn.session import session_settings
 from cairn.sources.hadoop import read_hadoop_input, read_sequence_file, write_sequence_file
 from oracle import canonical_rows, data_dir
 
@@ -187,3 +188,24 @@ def test_more_visits_are_cut_into_sessions_by_more_tasks(spark, tmp_path, monkey
     assert sum(r.visits for r in found.collect()) == 502
     tasks = re.findall(r"REPARTITION_BY_NUM|hashpartitioning\(user_id#\d+, block#\d+L?, (\d+)\)", found._jdf.queryExecution().toString())
     assert max(int(n or 0) for n in tasks) > 8
+
+
+def test_visits_move_twice_to_be_cut_into_sessions(spark):
+    """Made-up visits: one shuffle cuts them within blocks, one joins them up by user, and the profiles move once."""
+    def at(text):
+        return dt.datetime.fromisoformat(f"2026-03-02 {text}")
+
+    rows = [(1, "u", "a", at("05:50")), (2, "u", "b", at("06:10")), (2, "u", "b", at("06:10")), (3, "u", "a", at("06:40")),
+            (4, "u", None, at("07:11")), (5, "u", "c", at("11:59")), (6, "u", "b", at("12:29")), (7, "u", "c", at("12:29")),
+            (8, "timeless", "a", None), (9, "timeless", "a", at("10:00")), (10, "timeless", "b", at("11:00")), (11, None, "a", at("10:00"))]
+    visits = spark.createDataFrame(rows, "visit_id bigint, user_id string, topic string, ts timestamp")
+    profiles = spark.createDataFrame([("u", ["a", None])], "user_id string, topics array<string>")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = activity.sessions(visits, profiles, partitions=3)
+        got = {(r.user_id, r.session_start, r.session_end, *r[3:]) for r in found.collect()}
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert got == {("u", at("05:50"), at("06:40"), 3, 2, 1), ("u", at("07:11"), at("07:11"), 1, 0, 0),
+                   ("u", at("11:59"), at("12:29"), 3, 2, 3),
+                   # A visit without a time belongs to no session.
+                   ("timeless", at("10:00"), at("10:00"), 1, 1, 0), ("timeless", at("11:00"), at("11:00"), 1, 1, 0)}
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3
