visits_per_topic_stream: write state without counting its rows

Symptom: Counting visits and visitors per topic took 864 CPU seconds per GB, nearly all of it in removing duplicates.
Evidence: Thread samples of the tasks show RocksDB lookups first, then writes. To keep a total of its rows, the store looked up every row a second time before it wrote it.
Fix: All streams leave that total out; their write buffers are 16 MB instead of 64 per state partition. State already stored stays readable: a run resumed from an older checkpoint gave the same table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 993 -> 749 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 71 -> 53 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6268 -> 4877 s, shuffle 4.52 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 520 -> 404 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 884 -> 782 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 64 -> 57 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -24,17 +24,24 @@ from cairn.session import folder_names, listing_settings, path_exists, session_s
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Keeping the total row count up to date would take another lookup for every row written.  Each state partition has
+# write buffers of its own; 16 MB instead of RocksDB's 64 keep their memory low at the same CPU time.
+STATE_WRITES = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+                "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": 16}
+
+
 def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str,
                         state_partitions: int | None = None, state_store: str = ROCKSDB_STATE_STORE) -> None:
     """Process everything available now, then stop; a later run resumes from the checkpoint.
 
     A new query keeps its state in ``state_partitions`` partitions (default:
     one per core of the cluster) using ``state_store``; a restarted query
-    keeps what its checkpoint recorded.
+    keeps what its checkpoint recorded.  Progress reports tell the state rows
+    that a micro-batch wrote, but not their total.
     """
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     settings = {"spark.sql.shuffle.partitions": partitions,
-                "spark.sql.streaming.stateStore.providerClass": state_store, **listing_settings(spark)}
+                "spark.sql.streaming.stateStore.providerClass": state_store, **STATE_WRITES, **listing_settings(spark)}
     with session_settings(spark, settings):
         query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
         query.awaitTermination()

@@ -13,7 +13,7 @@ from cairn.plans import activity, animals, contacts, words
 from cairn.session import session_settings
 from cairn.sources.json_lines import classify_people
 from cairn.streaming import jobs
-from cairn.streaming.sinks import merge_stream, read_merged_table, sum_by
+from cairn.streaming.sinks import merge_stream, read_merged_table, run_until_caught_up, sum_by
 from cairn.streaming.sources import LINES_SCHEMA, micro_batch_bytes, read_parquet_stream, read_whole_file_stream
 from oracle import canonical_rows, close, data_dir
 
@@ -242,3 +242,20 @@ def test_hot_group_of_copies_ingested_once(spark, tmp_path):
     visits.unionByName(hot).write.parquet(inbox)
     got = jobs.visit_ingest_stream_job(spark, inbox, str(tmp_path / "out"), str(tmp_path / "ck"))
     same(got, activity.dedup_visits(visits))
+
+
+def test_state_is_written_without_counting_it(spark, tmp_path):
+    """Made-up lines, "b" twice in a file and once more in the next: each is handed on once, and no total is kept."""
+    inbox, states, new = tmp_path / "inbox", [], []
+    inbox.mkdir()
+    for i, lines in enumerate((["a", "b", "b"], ["b", None], ["c", None])):
+        pq.write_table(pa.table({"line_id": pa.array(range(len(lines)), pa.int64()), "line": pa.array(lines, pa.string())}), inbox / f"{i}.parquet")
+
+    def batch(rows, i):
+        new.extend(r.line for r in rows.collect())
+        states.extend(s for q in spark.streams.active if q.lastProgress for s in q.lastProgress["stateOperators"])
+
+    stream = read_parquet_stream(spark, str(inbox), LINES_SCHEMA, 1).select("line").dropDuplicates()
+    run_until_caught_up(spark, stream.writeStream.foreachBatch(batch), str(tmp_path / "ck"))
+    assert sorted(new, key=str) == [None, "a", "b", "c"]
+    assert states[-1]["numRowsUpdated"] > 0 and states[-1]["numRowsTotal"] == 0
